@@ -8,8 +8,10 @@ cluster job normally receives a session that was configured by its launcher.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -70,17 +72,32 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), *[p.strip("/") for p in parts if p]])
 
 
+def _code_version() -> str:
+    """Digest of this package's source files, computed once per process."""
+    global _CODE_VERSION
+    if _CODE_VERSION is None:
+        digest = hashlib.sha1()
+        root = Path(__file__).parent
+        for path in sorted(root.rglob("*")):
+            if path.suffix in (".py", ".sql"):
+                digest.update(path.read_bytes())
+        _CODE_VERSION = digest.hexdigest()
+    return _CODE_VERSION
+
+
+_CODE_VERSION: str | None = None
+
+
 def input_fingerprint(*paths: str) -> str:
-    """A short stable tag for a set of input paths.
+    """A short stable tag for a set of input paths and this code version.
 
     Jobs that are restartable keep their outputs under this tag, so that a
-    rerun over the same inputs finds its earlier work while a run over other
-    inputs starts fresh.  Local inputs also contribute size and modification
-    time, so that a replaced file is not mistaken for the old one.
+    rerun of the same code over the same inputs finds its earlier work while
+    a run over other inputs, or by changed code, starts fresh.  Local inputs
+    also contribute size and modification time, so that a replaced file is
+    not mistaken for the old one.
     """
-    import hashlib
-
-    digest = hashlib.sha1()
+    digest = hashlib.sha1(_code_version().encode())
     for path in paths:
         digest.update(path.encode())
         local = path[len("file:"):] if path.startswith("file:") else path
