@@ -10,10 +10,14 @@ were left partial.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators.resize import replicate_rows, sample_exact, sample_fraction
+from tarmac.plans.carrier import carrier_report, carrier_report_sql
 from tarmac.plans.extracts import materialize_extract
+from tarmac.plans.ranking import airport_ranking, airport_ranking_sql
 from tarmac.schema import table_path
 from tarmac.session import input_fingerprint, job_dir
 from tarmac.sources.committed import Committed, ensure_committed
@@ -110,3 +114,42 @@ PREPARE_STUDY_INPUTS_DUCKDB = (
     f"SELECT dataset, CAST(num_rows AS BIGINT) AS num_rows FROM (VALUES {_study_rows('route')}, "
     f"{_study_rows('delay')}) AS t(dataset, num_rows)"
 )
+
+
+def scaling_study(spark: SparkSession, raw_path: str, out_root: str) -> DataFrame:
+    """Run both reports on the five sizes through the DataFrame and SQL forms.
+
+    The study inputs are prepared first (restartable).  Each run executes the
+    report to Spark's ``noop`` sink, so the whole plan runs but nothing is
+    written, after one warm-up run per size.  Returns one row per run:
+    report, form, dataset, input rows and elapsed seconds.  Times depend on
+    the cluster and are not repeatable results.
+    """
+    prepare_study_inputs(spark, raw_path, out_root)
+    forms = {
+        ("carrier_report", "route"): {"dataframe": carrier_report,
+                                      "sql": lambda df: carrier_report_sql(spark, df)},
+        ("airport_ranking", "delay"): {"dataframe": airport_ranking,
+                                       "sql": lambda df: airport_ranking_sql(spark, df)},
+    }
+    results = []
+    for (report, kind), by_form in forms.items():
+        extract = materialize_extract(spark, raw_path, kind)
+        sizes = [(kind, extract)]
+        copies = write_resized_copies(spark, extract.data, f"{out_root.rstrip('/')}/{kind}")
+        sizes += [(f"{kind}_{name}", c) for name, c in copies.items()]
+        for dataset, committed in sizes:
+            rows = committed.read(spark)
+            by_form["dataframe"](rows).write.format("noop").mode("overwrite").save()
+            for form, build in by_form.items():
+                start = time.perf_counter()
+                build(rows).write.format("noop").mode("overwrite").save()
+                results.append((report, form, dataset, committed.num_rows,
+                                time.perf_counter() - start))
+    return spark.createDataFrame(
+        results, "report string, form string, dataset string, num_rows bigint, seconds double")
+
+
+def run_scaling_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = table_path(data_dir, "segment_text")
+    return scaling_study(spark, path, job_dir(spark, "study", input_fingerprint(path)))

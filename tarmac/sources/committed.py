@@ -21,7 +21,8 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 _COMMIT_SCHEMA = "data string, num_rows bigint, committed_at timestamp"
 
@@ -73,3 +74,20 @@ def ensure_committed(spark: SparkSession, root: str,
     if found is not None:
         return found, False
     return write_committed(build(), root), True
+
+
+def latest_per_output(spark: SparkSession, parent: str) -> DataFrame:
+    """The newest commit record of every output folder directly below ``parent``.
+
+    Returns one row per committed output: ``output`` (its folder), ``data``
+    and ``num_rows``.  Outputs without a commit record are absent.  The
+    records are small (one per output), so this reads no data files.
+    """
+    try:
+        records = spark.read.schema(_COMMIT_SCHEMA).json(f"{parent.rstrip('/')}/*/commit-*")
+    except AnalysisException:
+        return spark.createDataFrame([], "output string, data string, num_rows bigint")
+    newest = Window.partitionBy("output").orderBy(F.col("committed_at").desc(), F.col("data").desc())
+    return (records.withColumn("output", F.regexp_extract("data", r"^(.*)/data-[^/]+$", 1))
+            .withColumn("_n", F.row_number().over(newest)).where("_n = 1")
+            .select("output", "data", "num_rows"))
