@@ -36,3 +36,15 @@ def field(fields, index: int) -> Column:
     """Zero-based field of a split line, NULL when the line is shorter."""
     fields = F.col(fields) if isinstance(fields, str) else fields
     return F.get(fields, index)
+
+
+def with_fields(df, line: str = "line", name: str = "_f"):
+    """``df`` with the split fields of ``line`` as array column ``name``.
+
+    The array comes from a one-element ``explode``, not a plain projection.
+    Filters on values derived from the fields (such as a validation outcome)
+    are then evaluated on the stored array: the optimizer cannot substitute
+    the split expression into them, which would split each line once per
+    field reference.
+    """
+    return df.select("*", F.explode(F.array(split_fields(line))).alias(name))

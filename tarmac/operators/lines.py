@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.clean import decimal_to_double, empty_to_null, is_decimal, is_integer
-from tarmac.functions.csvline import field, split_fields
+from tarmac.functions.csvline import field, with_fields
 from tarmac.schema import ROUTE_COLUMNS
 
 ACCEPTED = "accepted"
@@ -31,8 +31,7 @@ def split_route_lines(lines: DataFrame) -> DataFrame:
     ``n_fields`` counts all fields (an empty line has none); a field that is
     empty or absent is NULL.  Header lines are kept.
     """
-    fields = split_fields("line")
-    return (lines.select("file_name", "line_no", fields.alias("_f"))
+    return (with_fields(lines.select("file_name", "line_no", "line"))
             .select("file_name", "line_no", F.size("_f").cast("int").alias("n_fields"),
                     *[empty_to_null(field("_f", i)).alias(c) for i, c in enumerate(ROUTE_COLUMNS)]))
 
@@ -72,14 +71,12 @@ def delay_outcome(f: Column) -> Column:
 
 def judge_route_lines(lines: DataFrame) -> DataFrame:
     """Route lines with their split fields (``_f``) and ``outcome``."""
-    return (lines.select("*", split_fields("line").alias("_f"))
-            .withColumn("outcome", route_outcome(F.col("_f"), F.col("line"))))
+    return with_fields(lines).withColumn("outcome", route_outcome(F.col("_f"), F.col("line")))
 
 
 def judge_delay_lines(lines: DataFrame) -> DataFrame:
     """Delay lines with their split fields (``_f``) and ``outcome``."""
-    return (lines.select("*", split_fields("line").alias("_f"))
-            .withColumn("outcome", delay_outcome(F.col("_f"))))
+    return with_fields(lines).withColumn("outcome", delay_outcome(F.col("_f")))
 
 
 def typed_route_rows(judged: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Data-quality operators: shape, NULL and distinct profiles, duplicate keys.
 
-Profiles are one aggregation over the table with one NULL count and one
-distinct count per column; the per-column results are turned into rows
-with ``inline`` on the single aggregated row, so the table is scanned once.
+NULL profiles are one aggregation over the table with one NULL count per
+column; the per-column results are turned into rows with ``inline`` on the
+single aggregated row.  Exact distinct counts group each column separately
+(see :func:`column_profile`).
 Duplicate-key operators aggregate key counts first (partial aggregation
 absorbs hot keys) and join the counts back only when rows must be listed.
 """
@@ -48,25 +49,48 @@ def null_profile(df: DataFrame) -> DataFrame:
                        (F.lit(100.0) * safe_ratio(F.col("null_count"), F.col("_n"))).alias("null_pct"))
 
 
+def _column_counts(df: DataFrame, name: str, missing: Callable[[Column], Column]) -> DataFrame:
+    """One row for one column: rows, missing values and exact distinct values.
+
+    The column alone is grouped by value (a scan of that column only, with
+    map-side combining), then the groups are counted.  Grouping normalises
+    numbers, so values compare by value; text compares by code point.
+    """
+    c = F.col(name)
+    value = F.when(~missing(c), c)
+    groups = df.groupBy(value.alias("v")).agg(F.count(F.lit(1)).alias("rows"))
+    return groups.agg(
+        F.lit(name).alias("column_name"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("_n"),
+        F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("rows"))), F.lit(0))
+        .cast("bigint").alias("null_count"),
+        F.count("v").cast("bigint").alias("unique_values"),
+    )
+
+
 def column_profile(df: DataFrame, approximate: bool = False, rsd: float = 0.02,
                    is_missing: Callable[[Column], Column] | None = None) -> DataFrame:
     """NULL and distinct statistics per column, emptiest columns first.
 
     ``unique_values`` counts distinct non-missing values and ``unique_pct``
     relates it to all rows, not only the non-missing ones.  Percentages are
-    rounded to 2 places, halves to even.  ``approximate`` replaces the exact
-    distinct counts (which shuffle every distinct value) by HyperLogLog++
-    sketches with relative standard deviation ``rsd``; ``is_missing`` widens
-    what counts as missing (for text tables with missing-value tokens).
+    rounded to 2 places, halves to even.  ``is_missing`` widens what counts
+    as missing (for text tables with missing-value tokens).
+
+    Exact counts group each column by value on its own and union the
+    per-column results: every column is read once and only its distinct
+    values are shuffled, instead of expanding each row once per column.
+    ``approximate`` replaces them by HyperLogLog++ sketches with relative
+    standard deviation ``rsd``, computed in a single pass with one small
+    sketch per column and task.
     """
     missing = is_missing or (lambda c: c.isNull())
     if approximate:
-        def distinct(c):
-            return F.approx_count_distinct(F.when(~missing(c), c), rsd)
+        prof = _profile(df, missing,
+                        lambda c: F.approx_count_distinct(F.when(~missing(c), c), rsd))
     else:
-        def distinct(c):
-            return F.count_distinct(F.when(~missing(c), c))
-    prof = _profile(df, missing, distinct)
+        parts = [_column_counts(df, c, missing) for c in df.columns]
+        prof = reduce(lambda a, b: a.unionByName(b), parts)
     null_pct = round_half_even(F.lit(100.0) * safe_ratio(F.col("null_count"), F.col("_n")), 2)
     unique_pct = round_half_even(F.lit(100.0) * safe_ratio(F.col("unique_values"), F.col("_n")), 2)
     return (prof.select("column_name", "null_count", null_pct.alias("null_pct"),
