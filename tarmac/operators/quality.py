@@ -117,8 +117,10 @@ def duplicate_key_rows(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Every row whose key repeats, unchanged, with the size of its key group.
 
     The repeated keys are found by aggregation and joined back with NULL-safe
-    equality.  The join is a shuffle join: the number of repeated keys grows
-    with the data, so it is never broadcast on trust, and adaptive execution
+    equality.  Spark broadcasts the key counts only when its size estimate
+    for them, which is bounded by the size of the key columns it scanned, is
+    under ``spark.sql.autoBroadcastJoinThreshold``; at scale that estimate
+    is large and the join is a sort-merge join, where adaptive execution
     splits a key group that holds a large share of the rows.
     """
     repeated = key_counts(df, key).where(F.col("key_rows") > 1)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.clean import clamp_non_negative, empty_to_null, is_integer
 from tarmac.functions.csvline import field
-from tarmac.operators.aggregate import carrier_airport_sums
+from tarmac.operators.aggregate import carrier_airport_sums, delay_report
 from tarmac.operators.lines import (ACCEPTED, judge_delay_lines, judge_route_lines,
                                     outcome_counts, quarantined, split_route_lines,
                                     typed_delay_rows, typed_route_rows)
@@ -42,14 +42,8 @@ def carrier_report_tolerant(route_lines: DataFrame) -> DataFrame:
                        empty_to_null(field(f, 4)).alias("origin"),
                        clamp_non_negative(arr).alias("d"), flag.alias("flag"),
                        F.when(is_integer(month), month.try_cast("int")).alias("month"))
-    return rows.groupBy("op_unique_carrier", "origin").agg(
-        F.count(F.lit(1)).alias("num_flights"),
-        F.min("d").alias("min_arr_delay"),
-        F.max("d").alias("max_arr_delay"),
-        F.avg("d").alias("avg_arr_delay"),
-        (F.sum("flag") / F.count(F.lit(1))).alias("cancellation_rate"),
-        F.array_sort(F.collect_set("month")).alias("months_active"),
-    )
+    return delay_report(rows, ["op_unique_carrier", "origin"], F.col("d"), F.col("flag"),
+                        F.col("month"), delay_type="double")
 
 
 def airport_ranking_complete(delay_lines: DataFrame) -> DataFrame:

@@ -17,8 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.clean import clamped_whole, safe_ratio
+from tarmac.functions.clean import clamped_whole
+from tarmac.operators.aggregate import delay_state, report_from_state
 from tarmac.operators.rank import rank_against_airport
+from tarmac.plans.carrier import CARRIER_KEY
 from tarmac.schema import LANDED_SCHEMA
 from tarmac.sources.committed import latest_per_output, write_committed
 
@@ -32,21 +34,12 @@ def landed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int =
 
 def carrier_month_state(rows: DataFrame) -> DataFrame:
     """Running sums per (carrier, origin, month): the carrier report's state."""
-    d = clamped_whole("arr_delay")
-    return rows.groupBy("op_unique_carrier", "origin", "month").agg(
-        F.count(F.lit(1)).alias("n"), F.min(d).alias("d_min"), F.max(d).alias("d_max"),
-        F.sum(d).alias("d_sum"), F.sum("cancelled").alias("c_sum"))
+    return delay_state(rows, CARRIER_KEY, clamped_whole("arr_delay"))
 
 
 def carrier_report_from_state(state: DataFrame) -> DataFrame:
     """The carrier report rolled up from per-month state rows."""
-    return state.groupBy("op_unique_carrier", "origin").agg(
-        F.sum("n").alias("num_flights"),
-        F.min("d_min").cast("int").alias("min_arr_delay"),
-        F.max("d_max").cast("int").alias("max_arr_delay"),
-        (F.sum("d_sum") / F.sum("n")).alias("avg_arr_delay"),
-        safe_ratio(F.sum("c_sum"), F.sum("n")).cast("double").alias("cancellation_rate"),
-        F.array_sort(F.collect_set("month")).alias("months_active"))
+    return report_from_state(state, CARRIER_KEY)
 
 
 def airport_pair_state(rows: DataFrame) -> DataFrame:
