@@ -77,3 +77,14 @@ def rank_against_airport(sums: DataFrame, origin: str = "origin",
         columns.append(airport_out.alias("airport_avg_dep_delay"))
     columns += [diff_out.alias("dep_delay_diff"), F.col("rank")]
     return ranked.select(*columns)
+
+
+def join_group_baseline(detail: DataFrame, baseline: DataFrame, key: str | list[str]) -> DataFrame:
+    """Attach each group's baseline to its detail rows (many-to-one inner join).
+
+    Rows whose key is NULL find no baseline and drop out, as in any equi-join.
+    Spark chooses the join strategy from the sizes it measures; a baseline
+    with one row per airport is small and is broadcast by adaptive execution
+    only once its actual size is known.
+    """
+    return detail.join(baseline, on=key, how="inner")

@@ -139,14 +139,14 @@ def _blank_or(field_sql: str, pattern: str) -> str:
     return f"(coalesce({field_sql}, '') = '' OR regexp_full_match({field_sql}, {pattern}))"
 
 
-_ROUTE_JUDGED = (
+ROUTE_JUDGED_DUCKDB = (
     "SELECT *, CASE WHEN starts_with(line, 'fl_date') THEN 'header' "
     "WHEN len(f) < 9 THEN 'short' "
     f"WHEN NOT {_blank_or('f[7]', _DEC)} OR NOT {_blank_or('f[8]', _DEC)} THEN 'bad_delay' "
     f"WHEN NOT {_blank_or('f[9]', _INT)} THEN 'bad_flag' ELSE 'accepted' END AS outcome "
     f"FROM (SELECT *, {_SPLIT} AS f FROM route_lines)"
 )
-_DELAY_JUDGED = (
+DELAY_JUDGED_DUCKDB = (
     "SELECT *, CASE WHEN f[1] IS NOT DISTINCT FROM 'op_unique_carrier' THEN 'header' "
     "WHEN len(f) < 5 THEN 'short' "
     "WHEN coalesce(f[3], '') = '' OR coalesce(f[4], '') = '' OR coalesce(f[5], '') = '' "
@@ -165,11 +165,11 @@ CSV_SCAN_LINES_DUCKDB = (
 )
 ROUTE_LINE_AUDIT_DUCKDB = (
     "SELECT file_name, outcome, CAST(COUNT(*) AS BIGINT) AS num_lines "
-    f"FROM ({_ROUTE_JUDGED}) GROUP BY file_name, outcome"
+    f"FROM ({ROUTE_JUDGED_DUCKDB}) GROUP BY file_name, outcome"
 )
 DELAY_LINE_AUDIT_DUCKDB = (
     "SELECT file_name, outcome, CAST(COUNT(*) AS BIGINT) AS num_lines "
-    f"FROM ({_DELAY_JUDGED}) GROUP BY file_name, outcome"
+    f"FROM ({DELAY_JUDGED_DUCKDB}) GROUP BY file_name, outcome"
 )
 VALIDATE_ROUTE_LINES_DUCKDB = (
     "SELECT file_name, line_no, nullif(f[1], '') AS fl_date, "
@@ -179,12 +179,12 @@ VALIDATE_ROUTE_LINES_DUCKDB = (
     "CAST(nullif(f[7], '') AS DOUBLE) AS dep_delay, CAST(nullif(f[8], '') AS DOUBLE) AS arr_delay, "
     "CAST(nullif(f[9], '') AS INTEGER) AS cancelled, nullif(f[10], '') AS cancellation_code, "
     f"CASE WHEN regexp_full_match(f[11], {_DEC}) THEN CAST(f[11] AS DOUBLE) END AS distance "
-    f"FROM ({_ROUTE_JUDGED}) WHERE outcome = 'accepted'"
+    f"FROM ({ROUTE_JUDGED_DUCKDB}) WHERE outcome = 'accepted'"
 )
 VALIDATE_DELAY_LINES_DUCKDB = (
     "SELECT file_name, line_no, nullif(f[1], '') AS op_unique_carrier, nullif(f[2], '') AS origin, "
     "CAST(f[3] AS DOUBLE) AS dep_delay, CAST(f[4] AS DOUBLE) AS arr_delay, "
-    f"CAST(f[5] AS DOUBLE) AS cancelled FROM ({_DELAY_JUDGED}) WHERE outcome = 'accepted'"
+    f"CAST(f[5] AS DOUBLE) AS cancelled FROM ({DELAY_JUDGED_DUCKDB}) WHERE outcome = 'accepted'"
 )
 CARRIER_REPORT_TOLERANT_DUCKDB = (
     "SELECT op_unique_carrier, origin, CAST(COUNT(*) AS BIGINT) AS num_flights, "
@@ -195,14 +195,14 @@ CARRIER_REPORT_TOLERANT_DUCKDB = (
     "greatest(coalesce(CAST(nullif(f[8], '') AS DOUBLE), 0.0), 0.0) AS d, "
     "coalesce(CAST(nullif(f[9], '') AS INTEGER), 0) AS flag, "
     f"CASE WHEN regexp_full_match(f[2], {_INT}) THEN CAST(f[2] AS INTEGER) END AS month "
-    f"FROM ({_ROUTE_JUDGED}) WHERE outcome = 'accepted') GROUP BY op_unique_carrier, origin"
+    f"FROM ({ROUTE_JUDGED_DUCKDB}) WHERE outcome = 'accepted') GROUP BY op_unique_carrier, origin"
 )
 AIRPORT_RANKING_COMPLETE_DUCKDB = f"""
 WITH s AS (
   SELECT nullif(f[1], '') AS carrier, nullif(f[2], '') AS origin,
          greatest(CAST(f[3] AS DOUBLE), 0.0) AS dep, greatest(CAST(f[4] AS DOUBLE), 0.0) AS arr,
          CAST(f[5] AS DOUBLE) AS flag
-  FROM ({_DELAY_JUDGED}) WHERE outcome = 'accepted'),
+  FROM ({DELAY_JUDGED_DUCKDB}) WHERE outcome = 'accepted'),
 c AS (
   SELECT origin, carrier, CAST(COUNT(*) AS BIGINT) AS num_flights, AVG(dep) AS avg_dep,
          AVG(arr) AS avg_arr, SUM(flag) / COUNT(*) AS rate
