@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import resize
 from tarmac.operators.resize import exact_sample_size, replicate_rows, sample_exact
-from tarmac.plans import study
+from tarmac.plans import carrier, ranking, study
 from tarmac.sources.files import read_with_row_identity
 from tests.compare import duck_tables, rows_of_duck, rows_of_spark
 
@@ -105,3 +105,16 @@ def test_resize_restart_reuses_complete_copies(spark, data_root, scratch):
     assert first == again
     quarter = first["quarter"].read(spark)
     assert quarter.schema == spark.read.parquet(path).schema
+
+
+def test_report_laws_under_replication_and_repartitioning(spark, data_root):
+    seg = spark.read.parquet(_seg_path(data_root, "odd"))
+    base = carrier.carrier_report(seg)
+    tripled = carrier.carrier_report(replicate_rows(seg, 3))
+    scaled = base.withColumn("num_flights", F.col("num_flights") * 3)
+    assert tripled.exceptAll(scaled).count() == 0 and scaled.exceptAll(tripled).count() == 0
+    shuffled = carrier.carrier_report(seg.repartition(7))
+    assert shuffled.exceptAll(base).count() == 0 and base.exceptAll(shuffled).count() == 0
+    rank = ranking.airport_ranking(seg).drop("num_flights")
+    rank3 = ranking.airport_ranking(replicate_rows(seg, 3)).drop("num_flights")
+    assert rank.exceptAll(rank3).count() == 0 and rank3.exceptAll(rank).count() == 0
