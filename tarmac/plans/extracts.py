@@ -9,7 +9,7 @@ stripped from the flight number, delays and distance ('12.9' -> 12,
 Extracts are restartable outputs (see :mod:`tarmac.sources.committed`):
 a rerun over the same input reuses a complete extract and rebuilds a
 missing or partial one.  The end-to-end jobs run a report over the written
-extract, as the study did.
+extract, so the report reads exactly what was published.
 """
 
 from __future__ import annotations

@@ -10,6 +10,7 @@ names and repeats only for true duplicates or re-sent rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.functions.clean import is_missing
 from tarmac.operators.quality import (column_profile, duplicate_key_rows, duplicate_row_count,
@@ -64,6 +65,33 @@ def run_origin_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return value_counts(_segments(spark, data_dir), "origin")
 
 
+def late_rows_per_file(segments: DataFrame) -> DataFrame:
+    """How many rows of each landed file belong to an earlier flight month.
+
+    A monthly file ``..._YYYY_MM...`` carries that month's flights; a row whose
+    flight date falls in an earlier month arrived late (re-sent or delayed
+    delivery).  Per file: its month, rows, late rows, the largest lateness in
+    months, and rows without a flight date.  Streams count late rows in full,
+    so this sizes how far back a landed file reaches.
+    """
+    year = F.regexp_extract("source_file", r"(\d{4})_(\d{2})", 1).try_cast("int")
+    month = F.regexp_extract("source_file", r"(\d{4})_(\d{2})", 2).try_cast("int")
+    file_month = year * 12 + month - 1
+    flight_month = F.year("fl_date") * 12 + F.month("fl_date") - 1
+    lateness = file_month - flight_month
+    return (segments.groupBy("source_file")
+            .agg(F.first(F.make_date(year, month, F.lit(1)), ignorenulls=True).alias("file_month"),
+                 F.count(F.lit(1)).alias("num_rows"),
+                 F.count_if(lateness > 0).alias("late_rows"),
+                 F.coalesce(F.max(F.when(lateness > 0, lateness)), F.lit(0)).cast("int")
+                 .alias("max_months_late"),
+                 F.count_if(F.col("fl_date").isNull()).alias("undated_rows")))
+
+
+def run_late_rows_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return late_rows_per_file(_segments(spark, data_dir))
+
+
 # ------------------------------------------------------- DuckDB oracles
 
 def _profile_duckdb(table: str, columns: list[str], missing: str, rounded: bool = True,
@@ -120,3 +148,20 @@ ORIGIN_VALUE_COUNTS_DUCKDB = (
     "SELECT origin, CAST(COUNT(*) AS BIGINT) AS num_rows FROM flight_segments "
     "WHERE origin IS NOT NULL GROUP BY origin ORDER BY num_rows DESC, origin"
 )
+
+
+LATE_ROWS_PER_FILE_DUCKDB = """
+SELECT source_file,
+       make_date(CAST(regexp_extract(source_file, '(\\d{4})_(\\d{2})', 1) AS INTEGER),
+                 CAST(regexp_extract(source_file, '(\\d{4})_(\\d{2})', 2) AS INTEGER), 1) AS file_month,
+       CAST(COUNT(*) AS BIGINT) AS num_rows,
+       CAST(COUNT(*) FILTER (WHERE lateness > 0) AS BIGINT) AS late_rows,
+       CAST(COALESCE(MAX(lateness) FILTER (WHERE lateness > 0), 0) AS INTEGER) AS max_months_late,
+       CAST(COUNT(*) FILTER (WHERE fl_date IS NULL) AS BIGINT) AS undated_rows
+FROM (
+  SELECT *, (CAST(regexp_extract(source_file, '(\\d{4})_(\\d{2})', 1) AS INTEGER) * 12
+             + CAST(regexp_extract(source_file, '(\\d{4})_(\\d{2})', 2) AS INTEGER) - 1)
+            - (year(fl_date) * 12 + month(fl_date) - 1) AS lateness
+  FROM flight_segments)
+GROUP BY source_file
+"""

@@ -20,6 +20,7 @@ CASES = [
     (quality.run_duplicate_segment_rows, quality.DUPLICATE_SEGMENT_ROWS_DUCKDB, False),
     (quality.run_multi_segment_flights, quality.MULTI_SEGMENT_FLIGHTS_DUCKDB, False),
     (quality.run_origin_value_counts, quality.ORIGIN_VALUE_COUNTS_DUCKDB, True),
+    (quality.run_late_rows_per_file, quality.LATE_ROWS_PER_FILE_DUCKDB, False),
 ]
 
 
