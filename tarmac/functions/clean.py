@@ -29,18 +29,18 @@ def clamped_whole(c) -> Column:
     The fractional part is dropped toward zero and a negative or NULL value
     becomes 0, so early flights cannot offset late ones.  For a positive value
     truncation equals ``floor``, which avoids casting a fractional double.
+    The result is a ``bigint``, so no stored value can overflow it.
     """
     c = _col(c)
-    return F.when(c >= 1, F.floor(c)).otherwise(F.lit(0)).cast("int")
+    return F.when(c >= 1, F.floor(c)).otherwise(F.lit(0).cast("bigint"))
 
 
 def clamped_whole_or_null(c) -> Column:
     """As :func:`clamped_whole`, but a NULL delay stays NULL (it is skipped by means)."""
     c = _col(c)
-    return (F.when(c.isNull(), F.lit(None))
+    return (F.when(c.isNull(), F.lit(None).cast("bigint"))
             .when(c >= 1, F.floor(c))
-            .otherwise(F.lit(0))
-            .cast("int"))
+            .otherwise(F.lit(0).cast("bigint")))
 
 
 def clamp_non_negative(c) -> Column:

@@ -40,8 +40,8 @@ def report_from_state(state: DataFrame, keys: Sequence[str], delay_type: str = "
     """Roll a :func:`delay_state` table up to one report row per key."""
     aggs = [
         F.sum("n").cast("bigint").alias("num_flights"),
-        F.min("d_min").cast(delay_type).alias("min_arr_delay"),
-        F.max("d_max").cast(delay_type).alias("max_arr_delay"),
+        F.min("d_min").try_cast(delay_type).alias("min_arr_delay"),
+        F.max("d_max").try_cast(delay_type).alias("max_arr_delay"),
         safe_ratio(F.sum("d_sum"), F.sum("d_count")).cast("double").alias("avg_arr_delay"),
         safe_ratio(F.sum("c_sum"), F.sum("n")).cast("double").alias("cancellation_rate"),
     ]
@@ -73,8 +73,8 @@ def delay_report(rows: DataFrame, keys: Sequence[str], delay: Column,
     flag = F.col(flag) if isinstance(flag, str) else flag
     return rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("num_flights"),
-        F.min(delay).cast(delay_type).alias("min_arr_delay"),
-        F.max(delay).cast(delay_type).alias("max_arr_delay"),
+        F.min(delay).try_cast(delay_type).alias("min_arr_delay"),
+        F.max(delay).try_cast(delay_type).alias("max_arr_delay"),
         F.avg(delay).alias("avg_arr_delay"),
         safe_ratio(F.sum(flag), F.count(F.lit(1))).cast("double").alias("cancellation_rate"),
     )

@@ -21,8 +21,8 @@ SELECT
   op_unique_carrier,
   origin,
   SUM(n) AS num_flights,
-  CAST(MIN(d_min) AS INT) AS min_arr_delay,
-  CAST(MAX(d_max) AS INT) AS max_arr_delay,
+  TRY_CAST(MIN(d_min) AS INT) AS min_arr_delay,
+  TRY_CAST(MAX(d_max) AS INT) AS max_arr_delay,
   try_divide(SUM(d_sum), SUM(n)) AS avg_arr_delay,
   CAST(try_divide(SUM(c_sum), SUM(n)) AS DOUBLE) AS cancellation_rate,
   array_sort(collect_set(month)) AS months_active
