@@ -83,8 +83,8 @@ def read_landed_file(spark: SparkSession, path: str) -> DataFrame:
 def declared_rows(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split landed rows into declared-table rows and quarantined rows.
 
-    A row is quarantined when the reader marked it malformed, when it repeats
-    the header, or when a numeric field does not convert.
+    A header line repeated inside the file is dropped.  A row is quarantined
+    when the reader marked it malformed or a numeric field does not convert.
     """
     def num(c, t):
         return F.col(c).try_cast(t)
@@ -97,7 +97,8 @@ def declared_rows(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
         num("cancelled", "int").alias("_cancelled"),
         num("distance", "double").cast("float").alias("_distance"),
     )
-    bad = (F.col("_corrupt").isNotNull() | F.col("fl_date").eqNullSafe(F.lit("fl_date"))
+    header = F.col("fl_date").eqNullSafe(F.lit("fl_date"))
+    bad = (header | F.col("_corrupt").isNotNull()
            | (F.col("month").isNotNull() & F.col("_month").isNull())
            | (F.col("dep_delay").isNotNull() & F.col("_dep").isNull())
            | (F.col("arr_delay").isNotNull() & F.col("_arr").isNull())
@@ -109,7 +110,7 @@ def declared_rows(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("_dep").alias("dep_delay"), F.col("_arr").alias("arr_delay"),
         F.col("_cancelled").alias("cancelled"), "cancellation_code",
         F.col("_distance").alias("distance"))
-    quarantine = typed.where(bad).select(*RAW_COLUMNS, "_corrupt")
+    quarantine = typed.where(bad & ~header).select(*RAW_COLUMNS, "_corrupt")
     return good, quarantine
 
 
