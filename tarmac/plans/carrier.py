@@ -100,26 +100,32 @@ def run_carrier_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_carrier_report_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The carrier report computed by one Spark SQL statement over a view of cleaned rows."""
     return carrier_report_sql(spark, read_table(spark, data_dir, "flight_segments"))
 
 
 def run_carrier_report_observed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The carrier report with missing arrival delays skipped, over the declared table's types."""
     return carrier_report_observed(_declared_view(spark, data_dir))
 
 
 def run_carrier_report_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten rows of the observed carrier report in key order, NULLs first."""
     return carrier_report_preview(_declared_view(spark, data_dir))
 
 
 def run_carrier_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flight and delay statistics per carrier over all its airports."""
     return carrier_totals(read_table(spark, data_dir, "flight_segments"))
 
 
 def run_carrier_route_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The carrier report per carrier and route (departure and arrival airport)."""
     return carrier_route_report(read_table(spark, data_dir, "flight_segments"))
 
 
 def run_carrier_airport_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The carrier report per carrier, departure airport and stored month."""
     return carrier_airport_monthly_report(read_table(spark, data_dir, "flight_segments"))
 
 

@@ -73,10 +73,12 @@ def materialize_extract(spark: SparkSession, raw_path: str, kind: str) -> Commit
 # ---------------------------------------------------------------- jobs
 
 def run_prepare_route_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the typed route extract of the raw text rows once; return it."""
     return materialize_extract(spark, table_path(data_dir, "segment_text"), "route").read(spark)
 
 
 def run_prepare_delay_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the typed delay extract of the raw text rows once; return it."""
     return materialize_extract(spark, table_path(data_dir, "segment_text"), "delay").read(spark)
 
 

@@ -79,16 +79,19 @@ def _emit_json(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
 
 
 def run_carrier_report_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The carrier report from raw route lines, written as JSON records and read back."""
     report = carrier_report_tolerant(_lines(spark, data_dir, "route_lines"))
     return _emit_json(spark, report, "carrier_report_tolerant")
 
 
 def run_airport_ranking_complete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete-lines ranking from raw delay lines, written as JSON records and read back."""
     report = airport_ranking_complete(_lines(spark, data_dir, "delay_lines"))
     return _emit_json(spark, report, "airport_ranking_complete")
 
 
 def run_csv_scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every route line split into its positional text fields."""
     return split_route_lines(_lines(spark, data_dir, "route_lines"))
 
 
@@ -105,20 +108,24 @@ def _validate(spark: SparkSession, judged: DataFrame, typed: DataFrame, name: st
 
 
 def run_validate_route_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of the accepted route lines; rejected lines go to a quarantine table."""
     judged = judge_route_lines(_lines(spark, data_dir, "route_lines"))
     return _validate(spark, judged, typed_route_rows, "validate_route_lines")
 
 
 def run_validate_delay_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of the accepted delay lines; rejected lines go to a quarantine table."""
     judged = judge_delay_lines(_lines(spark, data_dir, "delay_lines"))
     return _validate(spark, judged, typed_delay_rows, "validate_delay_lines")
 
 
 def run_route_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route lines per file and outcome (header, accepted or the reject reason)."""
     return outcome_counts(judge_route_lines(_lines(spark, data_dir, "route_lines")))
 
 
 def run_delay_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay lines per file and outcome (header, accepted or the reject reason)."""
     return outcome_counts(judge_delay_lines(_lines(spark, data_dir, "delay_lines")))
 
 

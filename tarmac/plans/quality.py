@@ -24,18 +24,22 @@ def _segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row and column counts of the landed segments."""
     return table_shape(_segments(spark, data_dir))
 
 
 def run_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL count and percentage of every landed column, in one pass."""
     return null_profile(_segments(spark, data_dir))
 
 
 def run_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL and exact distinct statistics per landed column, emptiest first."""
     return column_profile(_segments(spark, data_dir))
 
 
 def run_column_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The column profile with approximate distinct counts (HyperLogLog++)."""
     return column_profile(_segments(spark, data_dir), approximate=True)
 
 
@@ -45,23 +49,28 @@ def run_column_profile_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_duplicate_segment_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose segment key repeats, counted once each."""
     return duplicate_row_count(_segments(spark, data_dir), SEGMENT_KEY)
 
 
 def run_duplicate_flight_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose flight key repeats (two-leg flights included), counted once each."""
     return duplicate_row_count(_segments(spark, data_dir), FLIGHT_KEY)
 
 
 def run_duplicate_segment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed row whose segment key repeats, with the size of its key group."""
     return duplicate_key_rows(_segments(spark, data_dir), SEGMENT_KEY)
 
 
 def run_multi_segment_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flight keys on two or more rows, with their rows and distinct city pairs."""
     return multi_row_keys(_segments(spark, data_dir), FLIGHT_KEY,
                           ["origin_city_name", "dest_city_name"])
 
 
 def run_origin_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per departure airport code, busiest first."""
     return value_counts(_segments(spark, data_dir), "origin")
 
 
@@ -89,6 +98,7 @@ def late_rows_per_file(segments: DataFrame) -> DataFrame:
 
 
 def run_late_rows_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each landed file that belong to an earlier flight month."""
     return late_rows_per_file(_segments(spark, data_dir))
 
 

@@ -93,18 +93,22 @@ def run_airport_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_airport_ranking_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airport ranking computed by one Spark SQL statement over a view of cleaned rows."""
     return airport_ranking_sql(spark, read_table(spark, data_dir, "flight_segments"))
 
 
 def run_airport_ranking_skip_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airport ranking with missing delays left out of the means."""
     return airport_ranking_skip_missing(read_table(spark, data_dir, "flight_segments"))
 
 
 def run_airport_ranking_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete-rows ranking of landed segments with gapless positions, rounded."""
     return airport_ranking_positions(read_table(spark, data_dir, "flight_segments"))
 
 
 def run_airport_delay_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights and mean departure delay per departure airport."""
     return airport_delay_means(read_table(spark, data_dir, "flight_segments"))
 
 

@@ -68,18 +68,22 @@ def run_drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # -------------------------------------------------------- aggregates
 
 def run_group_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights per carrier and departure airport."""
     return _report_columns(spark, data_dir, "num_flights")
 
 
 def run_group_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smallest and largest clamped arrival delay per carrier and airport."""
     return _report_columns(spark, data_dir, "min_arr_delay", "max_arr_delay")
 
 
 def run_group_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancellation rate per carrier and airport."""
     return _report_columns(spark, data_dir, "cancellation_rate")
 
 
 def run_group_distinct_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ascending distinct stored months per carrier and airport."""
     return _report_columns(spark, data_dir, "months_active")
 
 
@@ -117,16 +121,19 @@ def run_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 # -------------------------------------------------------- windows and sorts
 
 def run_rank_in_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carriers ranked by mean departure delay within each airport, ties shared."""
     return rank_against_airport(_pair_sums(spark, data_dir)).select(
         "origin", "op_unique_carrier", "avg_dep_delay", "rank")
 
 
 def run_position_in_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gapless positions by mean departure delay within each airport, ties by carrier."""
     return rank_against_airport(_pair_sums(spark, data_dir), ties="row_number").select(
         "origin", "op_unique_carrier", "avg_dep_delay", "rank")
 
 
 def run_baseline_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's mean departure delay minus its airport's mean."""
     return rank_against_airport(_pair_sums(spark, data_dir)).select(
         "origin", "op_unique_carrier", "dep_delay_diff")
 

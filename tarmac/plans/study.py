@@ -68,26 +68,31 @@ def prepare_study_inputs(spark: SparkSession, raw_path: str, out_root: str) -> D
 # ---------------------------------------------------------------- jobs
 
 def run_replicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed segments with every row repeated four times, from one scan."""
     return replicate_rows(spark.read.parquet(table_path(data_dir, "flight_segments")), 4)
 
 
 def run_sample_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed row kept with probability one quarter, seed 42."""
     rows = read_with_row_identity(spark, table_path(data_dir, "flight_segments"))
     return sample_fraction(rows, 0.25, SEED, ROW_ID)
 
 
 def run_sample_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly a quarter of the landed rows (halves to even), chosen with seed 42."""
     rows = read_with_row_identity(spark, table_path(data_dir, "flight_segments"))
     sample, _ = sample_exact(rows, 0.25, SEED, ROW_ID)
     return sample
 
 
 def run_resize_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write quarter, half, double and quadruple copies of the landed segments; report row counts."""
     path = table_path(data_dir, "flight_segments")
     return resize_dataset(spark, path, job_dir(spark, "resized", input_fingerprint(path)))
 
 
 def run_prepare_study_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write both extracts of the raw rows and four resized copies of each; report row counts."""
     path = table_path(data_dir, "segment_text")
     return prepare_study_inputs(spark, path, job_dir(spark, "study", input_fingerprint(path)))
 
@@ -151,5 +156,6 @@ def scaling_study(spark: SparkSession, raw_path: str, out_root: str) -> DataFram
 
 
 def run_scaling_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time both reports on five sizes of the extracts through the DataFrame and SQL forms."""
     path = table_path(data_dir, "segment_text")
     return scaling_study(spark, path, job_dir(spark, "study", input_fingerprint(path)))
