@@ -96,12 +96,14 @@ def run_airport_ranking_end_to_end(spark: SparkSession, data_dir: str) -> DataFr
 
 # ------------------------------------------------------- DuckDB oracles
 
-_TOKENS = ("'', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan', 'None', "
-           "'<NA>', '#N/A', '#N/A N/A', '#NA', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'")
+# The missing-value tokens as a SQL list, written out independently of the
+# library's own list so that the reference queries check it.
+MISSING_TOKENS_SQL = ("'', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan', 'None', "
+                      "'<NA>', '#N/A', '#N/A N/A', '#NA', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'")
 
 
 def _m(c: str) -> str:
-    return f"(CASE WHEN {c} IS NULL OR {c} IN ({_TOKENS}) THEN NULL ELSE {c} END)"
+    return f"(CASE WHEN {c} IS NULL OR {c} IN ({MISSING_TOKENS_SQL}) THEN NULL ELSE {c} END)"
 
 
 def _int(text: str) -> str:

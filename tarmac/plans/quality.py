@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.clean import is_missing
 from tarmac.operators.quality import (column_profile, duplicate_key_rows, duplicate_row_count,
                                       multi_row_keys, null_profile, table_shape, value_counts)
+from tarmac.plans.extracts import MISSING_TOKENS_SQL
 from tarmac.schema import FLIGHT_KEY, SEGMENT_KEY
 from tarmac.sources.files import read_table
 
@@ -124,9 +125,7 @@ def _profile_duckdb(table: str, columns: list[str], missing: str, rounded: bool
 _LANDED = ["fl_date", "month", "day_of_month", "op_unique_carrier", "op_carrier_fl_num", "origin",
            "origin_city_name", "dest", "dest_city_name", "dep_delay", "arr_delay", "cancelled",
            "cancellation_code", "distance", "source_file", "loaded_at"]
-_TEXT_MISSING = ("{c} IS NULL OR {c} IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', "
-                 "'-NaN', '-nan', 'None', '<NA>', '#N/A', '#N/A N/A', '#NA', '1.#IND', '-1.#IND', "
-                 "'1.#QNAN', '-1.#QNAN')")
+_TEXT_MISSING = "{c} IS NULL OR {c} IN (" + MISSING_TOKENS_SQL + ")"
 
 COLUMN_PROFILE_DUCKDB = _profile_duckdb("flight_segments", _LANDED, "{c} IS NULL")
 COLUMN_PROFILE_TEXT_DUCKDB = _profile_duckdb("segment_text", _LANDED[:14], _TEXT_MISSING)

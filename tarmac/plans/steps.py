@@ -22,6 +22,7 @@ from tarmac.operators.lines import ACCEPTED, HEADER, judge_route_lines
 from tarmac.operators.quality import column_profile
 from tarmac.operators.rank import join_group_baseline, rank_against_airport
 from tarmac.plans.carrier import CARRIER_KEY, carrier_report
+from tarmac.plans.extracts import MISSING_TOKENS_SQL
 from tarmac.plans.lines import ROUTE_JUDGED_DUCKDB
 from tarmac.plans.quality import COLUMN_PROFILE_DUCKDB
 from tarmac.plans.ranking import airport_delay_means
@@ -260,12 +261,8 @@ CLAMP_NON_NEGATIVE_DUCKDB = (
     f"SELECT CAST({_D.format(c='dep_delay')} AS INTEGER) AS dep_delay, "
     f"CAST({_D.format(c='arr_delay')} AS INTEGER) AS arr_delay FROM flight_segments")
 
-_TOKENS = ("'', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan', 'None', "
-           "'<NA>', '#N/A', '#N/A N/A', '#NA', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'")
-
-
 def _m(c: str) -> str:
-    return f"(CASE WHEN {c} IS NULL OR {c} IN ({_TOKENS}) THEN NULL ELSE {c} END)"
+    return f"(CASE WHEN {c} IS NULL OR {c} IN ({MISSING_TOKENS_SQL}) THEN NULL ELSE {c} END)"
 
 
 STRIP_DECIMALS_DUCKDB = "SELECT " + ", ".join(
