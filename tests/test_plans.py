@@ -10,7 +10,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from tarmac.operators.lines import judge_route_lines, typed_route_rows
-from tarmac.operators.quality import column_profile, duplicate_row_count
+from tarmac.operators.quality import column_profile, duplicate_key_rows, duplicate_row_count
 from tarmac.operators.resize import replicate_rows
 from tarmac.plans import carrier, ranking
 from tarmac.schema import SEGMENT_KEY
@@ -80,3 +80,8 @@ def test_lines_are_split_once(spark, small_dir):
     assert "Generate" in tree
     details = [block for block in plan.split("\n\n") if "regexp_extract_all" in block]
     assert len(details) == 1 and "Generate" in details[0]
+
+
+def test_duplicate_rows_join_streams_fact_rows(segments):
+    plan = _plan(duplicate_key_rows(segments, SEGMENT_KEY))
+    assert "ShuffledHashJoin" in plan and "BroadcastExchange" not in plan
