@@ -58,7 +58,7 @@ def prepare_delay_extract(raw: DataFrame) -> DataFrame:
 
 def extract_root(spark: SparkSession, raw_path: str, kind: str) -> str:
     """Output folder of one extract of one raw input."""
-    return job_dir(spark, "extracts", input_fingerprint(raw_path), kind)
+    return job_dir(spark, "extracts", input_fingerprint(spark, raw_path), kind)
 
 
 def materialize_extract(spark: SparkSession, raw_path: str, kind: str) -> Committed:

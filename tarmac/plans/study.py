@@ -88,13 +88,15 @@ def run_sample_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_resize_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write quarter, half, double and quadruple copies of the landed segments; report row counts."""
     path = table_path(data_dir, "flight_segments")
-    return resize_dataset(spark, path, job_dir(spark, "resized", input_fingerprint(path)))
+    out_root = job_dir(spark, "resized", input_fingerprint(spark, path))
+    return resize_dataset(spark, path, out_root)
 
 
 def run_prepare_study_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both extracts of the raw rows and four resized copies of each; report row counts."""
     path = table_path(data_dir, "segment_text")
-    return prepare_study_inputs(spark, path, job_dir(spark, "study", input_fingerprint(path)))
+    out_root = job_dir(spark, "study", input_fingerprint(spark, path))
+    return prepare_study_inputs(spark, path, out_root)
 
 
 # ------------------------------------------------------- DuckDB oracles
@@ -158,4 +160,5 @@ def scaling_study(spark: SparkSession, raw_path: str, out_root: str) -> DataFram
 def run_scaling_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time both reports on five sizes of the extracts through the DataFrame and SQL forms."""
     path = table_path(data_dir, "segment_text")
-    return scaling_study(spark, path, job_dir(spark, "study", input_fingerprint(path)))
+    out_root = job_dir(spark, "study", input_fingerprint(spark, path))
+    return scaling_study(spark, path, out_root)

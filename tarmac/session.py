@@ -9,11 +9,11 @@ cluster job normally receives a session that was configured by its launcher.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 from pathlib import Path
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job of this package relies on; a launcher may override them.
 RECOMMENDED_CONF = {
@@ -88,20 +88,22 @@ def _code_version() -> str:
 _CODE_VERSION: str | None = None
 
 
-def input_fingerprint(*paths: str) -> str:
-    """A short stable tag for a set of input paths and this code version.
+def input_fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A short stable tag for a set of inputs and this code version.
 
     Jobs that are restartable keep their outputs under this tag, so that a
     rerun of the same code over the same inputs finds its earlier work while
-    a run over other inputs, or by changed code, starts fresh.  Local inputs
-    also contribute size and modification time, so that a replaced file is
-    not mistaken for the old one.
+    a run over other inputs, or by changed code, starts fresh.  Each input
+    contributes its path and a summary of its file listing (file count, total
+    bytes, newest modification time), aggregated by Spark from the listing
+    alone, so a rewritten input is not mistaken for the old one on any file
+    system and no file content is read.
     """
     digest = hashlib.sha1(_code_version().encode())
     for path in paths:
         digest.update(path.encode())
-        local = path[len("file:"):] if path.startswith("file:") else path
-        if os.path.exists(local):
-            stat = os.stat(local)
-            digest.update(f"{stat.st_size}:{int(stat.st_mtime)}".encode())
+        listing = (spark.read.format("binaryFile").load(path)
+                   .agg(F.count(F.lit(1)), F.sum("length"), F.max("modificationTime"))
+                   .collect()[0])
+        digest.update(repr(tuple(listing)).encode())
     return digest.hexdigest()[:16]
