@@ -103,3 +103,44 @@ def test_route_edge_lines(spark):
     xa = report[("XA", "AAA")]
     assert xa.num_flights == 4 and xa.min_arr_delay == 0.0 and xa.max_arr_delay == 30.0
     assert xa.months_active == [1]
+
+
+DELAY_CASES = [
+    # Invented delay lines: a header, a float flag, a blank key, blanks and a short line.
+    ("op_unique_carrier,origin,dep_delay,arr_delay,cancelled", "header"),
+    ("XA,AAA,20,30,1.0", "accepted"),
+    ("XA,,20,30,0", "accepted"),
+    ("XA,AAA,,,1", "incomplete"),
+    ("XA,AAA,20,30,", "incomplete"),
+    ("XA,AAA,20", "short"),
+    ("XA,AAA,12,5,30,0", "accepted"),
+    ("XA,AAA,oops,5,0", "bad_number"),
+]
+
+
+def test_delay_edge_lines(spark):
+    df = spark.createDataFrame([("f.csv", i, l) for i, (l, _) in enumerate(DELAY_CASES)],
+                               "file_name string, line_no long, line string")
+    got = [r.outcome for r in judge_delay_lines(df).orderBy("line_no").collect()]
+    assert got == [o for _, o in DELAY_CASES]
+
+
+# The ten invented edge rows as delay-extract lines (decimals already stripped).
+EDGE_DELAY_LINES = ["op_unique_carrier,origin,dep_delay,arr_delay,cancelled",
+                    "XA,AAA,20,30,0", "XA,AAA,-5,-10,0", "XB,AAA,10,5,0", "XB,AAA,10,5,0",
+                    "XC,AAA,60,40,0", "XC,AAA,,,1", "XC,AAA,30,,0", "XA,BBB,8,12,0",
+                    "XB,BBB,,,1", "XA,,4,-0,0"]
+
+
+def test_complete_ranking_golden_table(spark):
+    df = spark.createDataFrame([("d.csv", i + 1, l) for i, l in enumerate(EDGE_DELAY_LINES)],
+                               "file_name string, line_no long, line string")
+    got = sorted((tuple(r) for r in lines.airport_ranking_complete(df).collect()),
+                 key=lambda r: (r[0] or "", r[7]))
+    assert got == [
+        (None, "XA", 1, 4.0, 0.0, 0.0, 0.0, 1),
+        ("AAA", "XA", 2, 10.0, 15.0, 0.0, -10.0, 1),
+        ("AAA", "XB", 2, 10.0, 5.0, 0.0, -10.0, 2),
+        ("AAA", "XC", 1, 60.0, 40.0, 0.0, 40.0, 3),
+        ("BBB", "XA", 1, 8.0, 12.0, 0.0, 0.0, 1),
+    ]
