@@ -18,22 +18,27 @@ from pyspark.sql import functions as F
 _FIELD_WITH_COMMA = r'("(?:[^"]|"")*"|[^,]*),'
 
 
-def split_fields(line) -> Column:
-    """``array<string>`` of the fields of a CSV line, quotes removed."""
+def raw_fields(line) -> Column:
+    """``array<string>`` of the fields of a CSV line with their quotes still on."""
     line = F.col(line) if isinstance(line, str) else line
     raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_WITH_COMMA), 1)
-    unquoted = F.transform(
-        raw,
-        lambda f: F.when(
-            (F.length(f) >= 2) & f.startswith('"') & f.endswith('"'),
-            F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
-        ).otherwise(f),
-    )
-    return F.when(line == "", F.array().cast("array<string>")).otherwise(unquoted)
+    return F.when(line == "", F.array().cast("array<string>")).otherwise(raw)
+
+
+def unquote(f: Column) -> Column:
+    """A raw field without its enclosing quotes, doubled quotes made single."""
+    quoted = (F.length(f) >= 2) & f.startswith('"') & f.endswith('"')
+    return F.when(quoted, F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
+                  ).otherwise(f)
+
+
+def split_fields(line) -> Column:
+    """``array<string>`` of the fields of a CSV line, quotes removed."""
+    return F.transform(raw_fields(line), unquote)
 
 
 def field(fields, index: int) -> Column:
-    """Zero-based field of a split line, NULL when the line is shorter."""
+    """Zero-based field of a split line, NULL when the line has fewer fields."""
     fields = F.col(fields) if isinstance(fields, str) else fields
     return F.get(fields, index)
 
@@ -41,10 +46,11 @@ def field(fields, index: int) -> Column:
 def with_fields(df, line: str = "line", name: str = "_f"):
     """``df`` with the split fields of ``line`` as array column ``name``.
 
-    The array comes from a one-element ``explode``, not a plain projection.
-    Filters on values derived from the fields (such as a validation outcome)
-    are then evaluated on the stored array: the optimizer cannot substitute
-    the split expression into them, which would split each line once per
-    field reference.
+    Each line is split and unquoted once; read single fields with
+    :func:`field`.  The array comes from a one-element ``explode``, not a
+    plain projection.  Filters on values
+    derived from the fields (such as a validation outcome) are then evaluated
+    on the stored array: the optimizer cannot substitute the split expression
+    into them, which would split each line once per field reference.
     """
     return df.select("*", F.explode(F.array(split_fields(line))).alias(name))
