@@ -48,9 +48,10 @@ def with_fields(df, line: str = "line", name: str = "_f"):
 
     Each line is split and unquoted once; read single fields with
     :func:`field`.  The array comes from a one-element ``explode``, not a
-    plain projection.  Filters on values
-    derived from the fields (such as a validation outcome) are then evaluated
-    on the stored array: the optimizer cannot substitute the split expression
-    into them, which would split each line once per field reference.
+    plain projection.  Filters on values derived from the fields (such as a
+    validation outcome) are then evaluated on the stored array: the
+    optimizer cannot substitute the split expression into them, which would
+    split each line once per field reference.  Keeping the unquoted array
+    also keeps the per-field code small enough for the JIT compiler.
     """
     return df.select("*", F.explode(F.array(split_fields(line))).alias(name))
