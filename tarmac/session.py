@@ -48,23 +48,20 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs write their intermediate tables, stream checkpoints and published
     results below this folder, so that every executor and a restarted job see
-    them.  On a local master with no setting, a fresh folder is created and
+    them.  A folder registered with ``SparkContext.setCheckpointDir`` counts
+    too.  On a local master with neither, a fresh folder is created and
     registered once for the session; on a cluster the setting is required,
     because a machine-local folder would not survive a lost executor.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if path:
         return path.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(
             "spark.checkpoint.dir must name a shared folder (for example on HDFS "
             "or object storage) before running tarmac jobs on a cluster")
-    path = tempfile.mkdtemp(prefix="tarmac-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tarmac-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def job_dir(spark: SparkSession, *parts: str) -> str:

@@ -8,9 +8,10 @@ from tarmac.session import input_fingerprint, job_dir, shared_dir
 
 
 def test_shared_dir_follows_the_setting(spark):
-    configured = spark.conf.get("spark.checkpoint.dir")
-    assert shared_dir(spark) == configured.rstrip("/")
-    assert job_dir(spark, "a", "/b/") == f"{configured.rstrip('/')}/a/b"
+    configured = (spark.conf.get("spark.checkpoint.dir", None)
+                  or spark.sparkContext.getCheckpointDir()).rstrip("/")
+    assert shared_dir(spark) == configured
+    assert job_dir(spark, "a", "/b/") == f"{configured}/a/b"
 
 
 def test_fingerprint_changes_with_the_input(spark, scratch):
