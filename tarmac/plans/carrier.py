@@ -9,6 +9,7 @@ instead of zeroing them, or run the same statement through Spark SQL.
 
 from __future__ import annotations
 
+import uuid
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,14 +39,16 @@ def carrier_report(segments: DataFrame, keys=CARRIER_KEY) -> DataFrame:
 
 
 def carrier_report_sql(spark: SparkSession, segments: DataFrame,
-                       view: str = "cleaned_flights") -> DataFrame:
+                       view: str | None = None) -> DataFrame:
     """The carrier report as one Spark SQL statement over a named view.
 
-    The cleaned rows (delays already clamped) are registered under ``view``;
-    the statement lives in ``sql/carrier_report.sql``.
+    The cleaned rows (delays already clamped) are registered under ``view``
+    (a name unique to this call by default); the statement lives in
+    ``sql/carrier_report.sql``.
     """
     cleaned = segments.select("op_unique_carrier", "origin", "month", "cancelled",
                               clamped_whole("arr_delay").alias("arr_delay"))
+    view = view or f"cleaned_flights_{uuid.uuid4().hex[:12]}"
     cleaned.createOrReplaceTempView(view)
     statement = (_SQL_DIR / "carrier_report.sql").read_text().format(view=view)
     return spark.sql(statement)

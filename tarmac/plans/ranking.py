@@ -13,6 +13,7 @@ the aggregation's, after map-side combining.
 
 from __future__ import annotations
 
+import uuid
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,12 +73,13 @@ def airport_delay_means(segments: DataFrame) -> DataFrame:
 
 
 def airport_ranking_sql(spark: SparkSession, segments: DataFrame,
-                        view: str = "cleaned_departures") -> DataFrame:
+                        view: str | None = None) -> DataFrame:
     """The ranking as one Spark SQL statement over a named view of cleaned rows."""
     cleaned = segments.where(F.col("origin").isNotNull()).select(
         "origin", "op_unique_carrier", "cancelled",
         clamped_whole("dep_delay").alias("dep_delay"),
         clamped_whole("arr_delay").alias("arr_delay"))
+    view = view or f"cleaned_departures_{uuid.uuid4().hex[:12]}"
     cleaned.createOrReplaceTempView(view)
     statement = (_SQL_DIR / "airport_ranking.sql").read_text().format(view=view)
     return spark.sql(statement)
