@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.clean import clamped_whole
-from tarmac.operators.aggregate import delay_state, report_from_state
+from tarmac.operators.aggregate import carrier_airport_sums, delay_state, report_from_state
 from tarmac.operators.rank import rank_against_airport
 from tarmac.plans.carrier import CARRIER_KEY
 from tarmac.schema import LANDED_SCHEMA
@@ -44,13 +44,9 @@ def carrier_report_from_state(state: DataFrame) -> DataFrame:
 
 def airport_pair_state(rows: DataFrame) -> DataFrame:
     """Running sums per (origin, carrier): the airport ranking's state."""
-    dep, arr = clamped_whole("dep_delay"), clamped_whole("arr_delay")
-    return (rows.where(F.col("origin").isNotNull())
-            .groupBy("origin", "op_unique_carrier").agg(
-                F.count(F.lit(1)).alias("num_flights"),
-                F.sum(dep).alias("dep_sum"), F.count(dep).alias("dep_count"),
-                F.sum(arr).alias("arr_sum"), F.count(arr).alias("arr_count"),
-                F.sum("cancelled").alias("flag_sum")))
+    return carrier_airport_sums(rows.where(F.col("origin").isNotNull()),
+                                clamped_whole("dep_delay"), clamped_whole("arr_delay"),
+                                F.col("cancelled"))
 
 
 def _run_published(state: DataFrame, report_of_state, publish_dir: str,
@@ -71,17 +67,25 @@ def latest_published(spark: SparkSession, publish_dir: str) -> DataFrame | None:
     return spark.read.parquet(outputs[0]["data"])
 
 
+def _current(spark: SparkSession, publish_dir: str, state_of, report_of_state) -> DataFrame:
+    """The latest published report, or an empty report before any file landed."""
+    published = latest_published(spark, publish_dir)
+    if published is not None:
+        return published
+    return report_of_state(state_of(spark.createDataFrame([], LANDED_SCHEMA)))
+
+
 def run_carrier_report_stream(spark: SparkSession, landing_dir: str, publish_dir: str,
-                              checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame | None:
+                              checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Consume every landed file not yet consumed and return the current report."""
     state = carrier_month_state(landed_stream(spark, landing_dir, files_per_batch))
     _run_published(state, carrier_report_from_state, publish_dir, checkpoint_dir)
-    return latest_published(spark, publish_dir)
+    return _current(spark, publish_dir, carrier_month_state, carrier_report_from_state)
 
 
 def run_airport_ranking_stream(spark: SparkSession, landing_dir: str, publish_dir: str,
-                               checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame | None:
+                               checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Consume every landed file not yet consumed and return the current ranking."""
     state = airport_pair_state(landed_stream(spark, landing_dir, files_per_batch))
     _run_published(state, rank_against_airport, publish_dir, checkpoint_dir)
-    return latest_published(spark, publish_dir)
+    return _current(spark, publish_dir, airport_pair_state, rank_against_airport)

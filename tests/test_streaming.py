@@ -100,3 +100,12 @@ def test_ingest_lands_each_line_once(spark, base):
         LINES_SCHEMA)
     assert _bag(table) == _bag(typed_route_rows(judge_route_lines(everything)))
     assert table.count() == 2
+
+
+def test_empty_landing_gives_empty_reports(spark, base):
+    landing = os.path.join(base, "empty")
+    os.makedirs(landing, exist_ok=True)
+    report = run_carrier_report_stream(spark, landing, f"{base}/p", f"{base}/c")
+    assert report.count() == 0 and "months_active" in report.columns
+    ranked = run_airport_ranking_stream(spark, landing, f"{base}/p2", f"{base}/c2")
+    assert ranked.count() == 0 and "rank" in ranked.columns
