@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.clean import (clamped_whole, decimal_to_double, empty_to_null,
-                                    missing_to_null, round_half_even, strip_decimals, text_to_int)
+                                    missing_to_null, strip_decimals, text_to_int)
 from tarmac.functions.csvline import field
 from tarmac.operators.aggregate import carrier_airport_sums
 from tarmac.operators.lines import ACCEPTED, HEADER, judge_route_lines
