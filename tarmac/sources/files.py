@@ -62,8 +62,7 @@ def read_csv_strings(spark: SparkSession, path: str, columns: Sequence[str] | No
     strings in file order.
     """
     reader = (spark.read.option("header", True).option("escape", '"')
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("nullValue", None).option("emptyValue", ""))
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if columns is not None:
         reader = reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in columns]))
     df = reader.csv(path)
