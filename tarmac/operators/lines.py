@@ -79,35 +79,60 @@ def judge_delay_lines(lines: DataFrame) -> DataFrame:
     return with_fields(lines).withColumn("outcome", delay_outcome(F.col("_f")))
 
 
-def typed_route_rows(judged: DataFrame) -> DataFrame:
-    """Accepted route lines as typed rows (no clamping or rounding)."""
-    f = F.col("_f")
+def route_row_columns(f: Column) -> list[tuple[str, Column]]:
+    """Names and typed values of a route line's fields (no clamping or rounding)."""
     month = field(f, 1)
+    return [("fl_date", empty_to_null(field(f, 0))),
+            ("month", F.when(is_integer(month), month.try_cast("int"))),
+            ("op_unique_carrier", empty_to_null(field(f, 2))),
+            ("op_carrier_fl_num", empty_to_null(field(f, 3))),
+            ("origin", empty_to_null(field(f, 4))),
+            ("dest", empty_to_null(field(f, 5))),
+            ("dep_delay", decimal_to_double(field(f, 6))),
+            ("arr_delay", decimal_to_double(field(f, 7))),
+            ("cancelled", F.when(is_integer(field(f, 8)), field(f, 8).try_cast("int"))),
+            ("cancellation_code", empty_to_null(field(f, 9))),
+            ("distance", decimal_to_double(field(f, 10)))]
+
+
+def delay_row_columns(f: Column) -> list[tuple[str, Column]]:
+    """Names and typed values of a delay line's fields (no clamping or rounding)."""
+    return [("op_unique_carrier", empty_to_null(field(f, 0))),
+            ("origin", empty_to_null(field(f, 1))),
+            ("dep_delay", decimal_to_double(field(f, 2))),
+            ("arr_delay", decimal_to_double(field(f, 3))),
+            ("cancelled", decimal_to_double(field(f, 4)))]
+
+
+def _typed(judged: DataFrame, row_columns) -> DataFrame:
     return (judged.where(F.col("outcome") == ACCEPTED)
             .select("file_name", "line_no",
-                    empty_to_null(field(f, 0)).alias("fl_date"),
-                    F.when(is_integer(month), month.try_cast("int")).alias("month"),
-                    empty_to_null(field(f, 2)).alias("op_unique_carrier"),
-                    empty_to_null(field(f, 3)).alias("op_carrier_fl_num"),
-                    empty_to_null(field(f, 4)).alias("origin"),
-                    empty_to_null(field(f, 5)).alias("dest"),
-                    decimal_to_double(field(f, 6)).alias("dep_delay"),
-                    decimal_to_double(field(f, 7)).alias("arr_delay"),
-                    F.when(is_integer(field(f, 8)), field(f, 8).try_cast("int")).alias("cancelled"),
-                    empty_to_null(field(f, 9)).alias("cancellation_code"),
-                    decimal_to_double(field(f, 10)).alias("distance")))
+                    *[value.alias(name) for name, value in row_columns(F.col("_f"))]))
+
+
+def typed_route_rows(judged: DataFrame) -> DataFrame:
+    """Accepted route lines as typed rows."""
+    return _typed(judged, route_row_columns)
 
 
 def typed_delay_rows(judged: DataFrame) -> DataFrame:
-    """Accepted delay lines as typed rows (no clamping or rounding)."""
-    f = F.col("_f")
-    return (judged.where(F.col("outcome") == ACCEPTED)
+    """Accepted delay lines as typed rows."""
+    return _typed(judged, delay_row_columns)
+
+
+def validated_lines(judged: DataFrame, row_columns) -> DataFrame:
+    """Every non-header line with its outcome, typed values and raw text.
+
+    Accepted lines carry their typed values, rejected ones their raw line.
+    Written partitioned by ``outcome``, one pass over the lines yields both
+    the accepted table and the quarantine.
+    """
+    accepted = F.col("outcome") == ACCEPTED
+    return (judged.where(F.col("outcome") != HEADER)
             .select("file_name", "line_no",
-                    empty_to_null(field(f, 0)).alias("op_unique_carrier"),
-                    empty_to_null(field(f, 1)).alias("origin"),
-                    decimal_to_double(field(f, 2)).alias("dep_delay"),
-                    decimal_to_double(field(f, 3)).alias("arr_delay"),
-                    decimal_to_double(field(f, 4)).alias("cancelled")))
+                    *[F.when(accepted, value).alias(name)
+                      for name, value in row_columns(F.col("_f"))],
+                    F.when(~accepted, F.col("line")).alias("line"), "outcome"))
 
 
 def quarantined(judged: DataFrame) -> DataFrame:

@@ -9,15 +9,17 @@ record per result row.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.clean import clamp_non_negative, empty_to_null, is_integer
 from tarmac.functions.csvline import field
 from tarmac.operators.aggregate import carrier_airport_sums, delay_report
-from tarmac.operators.lines import (ACCEPTED, judge_delay_lines, judge_route_lines,
-                                    outcome_counts, quarantined, split_route_lines,
-                                    typed_delay_rows, typed_route_rows)
+from tarmac.operators.lines import (ACCEPTED, delay_row_columns, judge_delay_lines,
+                                    judge_route_lines, outcome_counts, route_row_columns,
+                                    split_route_lines, validated_lines)
 from tarmac.operators.rank import rank_against_airport
 from tarmac.session import job_dir
 from tarmac.sources.files import read_table, write_fresh_table
@@ -95,28 +97,49 @@ def run_csv_scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_route_lines(_lines(spark, data_dir, "route_lines"))
 
 
-def _validate(spark: SparkSession, judged: DataFrame, typed: DataFrame, name: str) -> DataFrame:
-    """Write accepted rows and quarantined lines as tables; return the accepted table.
+def _validate(spark: SparkSession, judged: DataFrame, row_columns, name: str) -> DataFrame:
+    """Write accepted rows and quarantined lines in one pass; return the accepted table.
 
-    Each output re-reads the lines: a second narrow scan costs less than
-    materialising the split lines and reading them twice.
+    The lines are written once as a table partitioned by outcome: the
+    ``outcome=accepted`` partition is the accepted table, the other
+    partitions hold the quarantined lines with their reason.  Reading the
+    accepted table back prunes the other partitions.
     """
-    base = job_dir(spark, name)
-    accepted_path = write_fresh_table(typed(judged), f"{base}/accepted")
-    write_fresh_table(quarantined(judged), f"{base}/quarantine")
-    return spark.read.parquet(accepted_path)
+    rows = validated_lines(judged, row_columns)
+    path = write_validated(rows, job_dir(spark, name))
+    return read_accepted(spark, path, row_columns, rows.schema)
+
+
+def write_validated(rows: DataFrame, base: str) -> str:
+    """Write validated lines partitioned by outcome in a new folder below ``base``."""
+    path = f"{base.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
+    rows.write.partitionBy("outcome").parquet(path)
+    return path
+
+
+def read_accepted(spark: SparkSession, path: str, row_columns, schema) -> DataFrame:
+    """The accepted table of a validated-lines folder written with ``schema``."""
+    names = [name for name, _ in row_columns(F.col("_f"))]
+    return (spark.read.schema(schema).parquet(path).where(F.col("outcome") == ACCEPTED)
+            .select("file_name", "line_no", *names))
+
+
+def read_quarantine(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The quarantined lines of a validated-lines folder, with their reason."""
+    return (spark.read.schema(schema).parquet(path).where(F.col("outcome") != ACCEPTED)
+            .select("file_name", "line_no", "line", F.col("outcome").alias("reason")))
 
 
 def run_validate_route_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed rows of the accepted route lines; rejected lines go to a quarantine table."""
+    """Typed rows of the accepted route lines; rejected lines go to a quarantine partition."""
     judged = judge_route_lines(_lines(spark, data_dir, "route_lines"))
-    return _validate(spark, judged, typed_route_rows, "validate_route_lines")
+    return _validate(spark, judged, route_row_columns, "validate_route_lines")
 
 
 def run_validate_delay_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed rows of the accepted delay lines; rejected lines go to a quarantine table."""
+    """Typed rows of the accepted delay lines; rejected lines go to a quarantine partition."""
     judged = judge_delay_lines(_lines(spark, data_dir, "delay_lines"))
-    return _validate(spark, judged, typed_delay_rows, "validate_delay_lines")
+    return _validate(spark, judged, delay_row_columns, "validate_delay_lines")
 
 
 def run_route_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:

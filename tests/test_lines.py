@@ -12,7 +12,8 @@ import re
 
 import pytest
 
-from tarmac.operators.lines import judge_delay_lines, judge_route_lines
+from tarmac.operators.lines import (judge_delay_lines, judge_route_lines, route_row_columns,
+                                    validated_lines)
 from tarmac.plans import lines
 from tests.compare import assert_same_bag, duck_tables, rows_of_duck, rows_of_spark
 
@@ -144,3 +145,19 @@ def test_complete_ranking_golden_table(spark):
         ("AAA", "XC", 1, 60.0, 40.0, 0.0, 40.0, 3),
         ("BBB", "XA", 1, 8.0, 12.0, 0.0, 0.0, 1),
     ]
+
+
+def test_validation_writes_accepted_and_quarantine_in_one_table(spark, scratch):
+    df = spark.createDataFrame([("f.csv", i, l) for i, (l, _) in enumerate(LINE_CASES)],
+                               "file_name string, line_no long, line string")
+    rows = validated_lines(judge_route_lines(df), route_row_columns)
+    path = lines.write_validated(rows, scratch)
+    accepted = lines.read_accepted(spark, path, route_row_columns, rows.schema)
+    rejected = lines.read_quarantine(spark, path, rows.schema)
+    expected_rejects = {(i, o) for i, (_, o) in enumerate(LINE_CASES) if o not in ("accepted", "header")}
+    assert {(r.line_no, r.reason) for r in rejected.collect()} == expected_rejects
+    assert accepted.count() == sum(o == "accepted" for _, o in LINE_CASES)
+    headers_only = spark.createDataFrame([("h.csv", 1, "fl_date,month")], df.schema)
+    empty_rows = validated_lines(judge_route_lines(headers_only), route_row_columns)
+    empty_path = lines.write_validated(empty_rows, scratch)
+    assert lines.read_accepted(spark, empty_path, route_row_columns, empty_rows.schema).count() == 0
