@@ -26,13 +26,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_with_row_identity(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table with two extra columns that identify each stored row.
 
-    ``_row_file`` is the name of the file holding the row and ``_row_index``
-    its position in that file.  Unlike a generated id they do not depend on
-    how the scan is split into partitions, so seeded per-row choices made
-    from them repeat exactly on any cluster.
+    ``_row_file`` is the path of the file holding the row (a full path, since
+    partition folders may hold files of the same name) and ``_row_index`` its
+    position in that file.  Unlike a generated id they do not depend on how
+    the scan is split into partitions, so seeded per-row choices made from
+    them repeat exactly on any cluster.
     """
     df = spark.read.parquet(path)
-    return df.select("*", F.col("_metadata.file_name").alias("_row_file"),
+    return df.select("*", F.col("_metadata.file_path").alias("_row_file"),
                      F.col("_metadata.row_index").alias("_row_index"))
 
 

@@ -118,3 +118,13 @@ def test_report_laws_under_replication_and_repartitioning(spark, data_root):
     rank = ranking.airport_ranking(seg).drop("num_flights")
     rank3 = ranking.airport_ranking(replicate_rows(seg, 3)).drop("num_flights")
     assert rank.exceptAll(rank3).count() == 0 and rank3.exceptAll(rank).count() == 0
+
+
+def test_row_identity_is_unique_across_partition_folders(spark, scratch):
+    path = os.path.join(scratch, "parted")
+    # Two partition folders whose part files share a name.
+    spark.range(40).select((F.col("id") % 2).alias("p"), "id").write.partitionBy("p").parquet(path)
+    rows = read_with_row_identity(spark, path)
+    assert rows.select("_row_file", "_row_index").distinct().count() == 40
+    sample, size = sample_exact(rows, 0.5, 42, study.ROW_ID)
+    assert size == 20 == sample.count()
