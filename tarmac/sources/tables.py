@@ -36,13 +36,17 @@ _LANDED_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in RA
                                    + [T.StructField("_corrupt", T.StringType())])
 
 
+def _quoted(text: str) -> str:
+    return text.replace("\\", "\\\\").replace("'", "\\'")
+
+
 def create_flights_table(spark: SparkSession, table: str, location: str) -> None:
     """Create the declared table at ``location`` unless the catalog has it."""
     if not _NAME_PATTERN.match(table):
         raise ValueError(f"not a plain table name: {table!r}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({DECLARED_TABLE_DDL}, {LOAD_COLUMN} STRING) "
-        f"USING parquet PARTITIONED BY ({LOAD_COLUMN}) LOCATION '{location}'")
+        f"USING parquet PARTITIONED BY ({LOAD_COLUMN}) LOCATION '{_quoted(location)}'")
     try:
         # A catalog that forgot the table (a new session) re-registers the
         # partitions already present at the location.
@@ -115,10 +119,6 @@ def declared_rows(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, quarantine
 
 
-def _quoted(text: str) -> str:
-    return text.replace("\\", "\\\\").replace("'", "\\'")
-
-
 def load_flights_table(spark: SparkSession, table: str, location: str, landing_dir: str,
                        glob: str = "*.csv") -> DataFrame:
     """Create the table if absent, load every landed file not yet loaded, one
