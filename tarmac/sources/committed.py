@@ -21,7 +21,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 _COMMIT_SCHEMA = "data string, num_rows bigint, committed_at timestamp"
@@ -55,8 +55,10 @@ def write_committed(df: DataFrame, root: str) -> Committed:
     spark = df.sparkSession
     run = uuid.uuid4().hex[:12]
     data = f"{root.rstrip('/')}/data-{run}"
-    df.write.parquet(data)
-    num_rows = spark.read.parquet(data).count()
+    # The row count is observed while writing, so no second job reads it back.
+    written = Observation(f"written_{run}")
+    df.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(data)
+    num_rows = int(written.get["rows"])
     record = spark.createDataFrame(
         [(data, num_rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], _COMMIT_SCHEMA)
     record.coalesce(1).write.json(f"{root.rstrip('/')}/commit-{run}")

@@ -26,3 +26,8 @@ def test_replayed_batch_resolves_to_its_newest_attempt(spark, scratch):
 
 def test_no_commits_yet(spark, scratch):
     assert latest_per_output(spark, os.path.join(scratch, "nothing")).count() == 0
+
+
+def test_empty_output_commits_zero_rows(spark, scratch):
+    done = write_committed(spark.range(0), os.path.join(scratch, "empty"))
+    assert done.num_rows == 0 and done.read(spark).count() == 0
