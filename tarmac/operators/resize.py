@@ -16,7 +16,6 @@ size is capped, is ordered.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -120,8 +119,3 @@ def sample_exact(df: DataFrame, fraction: float, seed: int,
     cut_values = [cut["_h"]] + [cut[c] for c in ids]
     chosen = df.where(_lexicographic_le([h] + [F.col(c) for c in ids], cut_values))
     return chosen.drop(*ids), target
-
-
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    """Bag union of frames with the same columns."""
-    return reduce(lambda a, b: a.unionByName(b), frames)

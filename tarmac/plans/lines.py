@@ -22,7 +22,7 @@ from tarmac.operators.lines import (ACCEPTED, delay_row_columns, judge_delay_lin
                                     split_route_lines, validated_lines)
 from tarmac.operators.rank import rank_against_airport
 from tarmac.session import job_dir
-from tarmac.sources.files import read_table, write_fresh_table
+from tarmac.sources.files import read_table, write_json_records
 
 # Exact decimal type for delay sums, so that equal means tie exactly.
 _EXACT = "decimal(20,6)"
@@ -76,7 +76,8 @@ def _lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def _emit_json(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
     """Write one JSON record per row (NULLs kept) and read the records back."""
-    path = write_fresh_table(report, job_dir(spark, name), fmt="json")
+    path = f"{job_dir(spark, name)}/run-{uuid.uuid4().hex[:12]}"
+    write_json_records(report, path)
     return spark.read.schema(report.schema).json(path)
 
 
