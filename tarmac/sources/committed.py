@@ -50,14 +50,20 @@ def find_committed(spark: SparkSession, root: str) -> Committed | None:
     return Committed(records[0]["data"], int(records[0]["num_rows"]))
 
 
-def write_committed(df: DataFrame, root: str) -> Committed:
-    """Write ``df`` as a new attempt below ``root`` and commit it."""
+def write_committed(df: DataFrame, root: str, partition_by: list[str] | None = None) -> Committed:
+    """Write ``df`` as a new attempt below ``root`` and commit it.
+
+    ``partition_by`` writes the attempt as a partitioned folder.
+    """
     spark = df.sparkSession
     run = uuid.uuid4().hex[:12]
     data = f"{root.rstrip('/')}/data-{run}"
     # The row count is observed while writing, so no second job reads it back.
     written = Observation(f"written_{run}")
-    df.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(data)
+    writer = df.observe(written, F.count(F.lit(1)).alias("rows")).write
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(data)
     num_rows = int(written.get["rows"])
     record = spark.createDataFrame(
         [(data, num_rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], _COMMIT_SCHEMA)

@@ -2,32 +2,29 @@
 
 Each landed file of raw lines (columns file_name, line_no, line) is one
 micro-batch, in arrival order.  Every line is judged alone by the same
-validators as the batch jobs; accepted lines are appended to the table and
-rejected non-header lines to the quarantine, each batch as a committed
-output named after the batch.  Readers take the newest commit of each
-batch, so a batch replayed after a failure is counted once, and the stream
-checkpoint makes a restart continue with the next file.
+validators as the batch jobs, and each batch is written once as a committed
+output with an ``outcome`` column: accepted rows form the table, the others
+the quarantine (raw line and reason).  Readers take the newest commit of
+each batch, so a batch replayed after a failure is counted once, and the
+stream checkpoint makes a restart continue with the next file.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tarmac.operators.lines import (judge_delay_lines, judge_route_lines, quarantined,
-                                    typed_delay_rows, typed_route_rows)
+from tarmac.operators.lines import (ACCEPTED, delay_row_columns, judge_delay_lines,
+                                    judge_route_lines, route_row_columns, validated_lines)
 from tarmac.schema import LINES_SCHEMA
 from tarmac.sources.committed import latest_per_output, write_committed
 
 
-def _ingest(spark: SparkSession, landing_dir: str, table_dir: str, quarantine_dir: str,
-            checkpoint_dir: str, judge, typed, files_per_batch: int) -> None:
+def _ingest(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
+            judge, row_columns, files_per_batch: int) -> None:
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        judged = judge(batch).persist()
-        try:
-            write_committed(typed(judged), f"{table_dir.rstrip('/')}/batch={batch_id:010d}")
-            write_committed(quarantined(judged), f"{quarantine_dir.rstrip('/')}/batch={batch_id:010d}")
-        finally:
-            judged.unpersist()
+        write_committed(validated_lines(judge(batch), row_columns),
+                        f"{table_dir.rstrip('/')}/batch-{batch_id:010d}")
 
     stream = (spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
               .parquet(landing_dir))
@@ -36,29 +33,40 @@ def _ingest(spark: SparkSession, landing_dir: str, table_dir: str, quarantine_di
     query.awaitTermination()
 
 
-def read_ingested(spark: SparkSession, table_dir: str, schema) -> DataFrame:
-    """All committed batches of an ingested table."""
+def _batches(spark: SparkSession, table_dir: str, judge, row_columns) -> DataFrame:
+    """Every committed batch of an ingest, all outcomes."""
+    schema = validated_lines(judge(spark.createDataFrame([], LINES_SCHEMA)), row_columns).schema
     paths = [r["data"] for r in latest_per_output(spark, table_dir).collect()]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
 
 
+def read_ingested(spark: SparkSession, table_dir: str, judge, row_columns) -> DataFrame:
+    """The accepted rows of every committed batch."""
+    names = [name for name, _ in row_columns(F.col("_f"))]
+    return (_batches(spark, table_dir, judge, row_columns)
+            .where(F.col("outcome") == ACCEPTED).select("file_name", "line_no", *names))
+
+
+def read_ingest_quarantine(spark: SparkSession, table_dir: str, judge, row_columns) -> DataFrame:
+    """The rejected non-header lines of every committed batch, with their reason."""
+    return (_batches(spark, table_dir, judge, row_columns)
+            .where(F.col("outcome") != ACCEPTED)
+            .select("file_name", "line_no", "line", F.col("outcome").alias("reason")))
+
+
 def run_route_lines_ingest(spark: SparkSession, landing_dir: str, table_dir: str,
-                           quarantine_dir: str, checkpoint_dir: str,
-                           files_per_batch: int = 1) -> DataFrame:
+                           checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Ingest every route-extract file not yet ingested; return the whole table."""
-    _ingest(spark, landing_dir, table_dir, quarantine_dir, checkpoint_dir,
-            judge_route_lines, typed_route_rows, files_per_batch)
-    empty = typed_route_rows(judge_route_lines(spark.createDataFrame([], LINES_SCHEMA)))
-    return read_ingested(spark, table_dir, empty.schema)
+    _ingest(spark, landing_dir, table_dir, checkpoint_dir, judge_route_lines,
+            route_row_columns, files_per_batch)
+    return read_ingested(spark, table_dir, judge_route_lines, route_row_columns)
 
 
 def run_delay_lines_ingest(spark: SparkSession, landing_dir: str, table_dir: str,
-                           quarantine_dir: str, checkpoint_dir: str,
-                           files_per_batch: int = 1) -> DataFrame:
+                           checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Ingest every delay-extract file not yet ingested; return the whole table."""
-    _ingest(spark, landing_dir, table_dir, quarantine_dir, checkpoint_dir,
-            judge_delay_lines, typed_delay_rows, files_per_batch)
-    empty = typed_delay_rows(judge_delay_lines(spark.createDataFrame([], LINES_SCHEMA)))
-    return read_ingested(spark, table_dir, empty.schema)
+    _ingest(spark, landing_dir, table_dir, checkpoint_dir, judge_delay_lines,
+            delay_row_columns, files_per_batch)
+    return read_ingested(spark, table_dir, judge_delay_lines, delay_row_columns)

@@ -52,7 +52,7 @@ def airport_pair_state(rows: DataFrame) -> DataFrame:
 def _run_published(state: DataFrame, report_of_state, publish_dir: str,
                    checkpoint_dir: str) -> None:
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_committed(report_of_state(batch), f"{publish_dir.rstrip('/')}/batch={batch_id:010d}")
+        write_committed(report_of_state(batch), f"{publish_dir.rstrip('/')}/batch-{batch_id:010d}")
 
     query = (state.writeStream.outputMode("complete").foreachBatch(publish)
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())

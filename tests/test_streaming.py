@@ -14,11 +14,11 @@ import uuid
 import pyarrow.parquet as pq
 import pytest
 
-from tarmac.operators.lines import judge_route_lines, typed_route_rows
+from tarmac.operators.lines import judge_route_lines, route_row_columns, typed_route_rows
 from tarmac.plans import carrier, ranking
 from tarmac.schema import LANDED_SCHEMA, LINES_SCHEMA
 from tarmac.session import job_dir
-from tarmac.streaming.ingest import run_route_lines_ingest
+from tarmac.streaming.ingest import read_ingest_quarantine, run_route_lines_ingest
 from tarmac.streaming.reports import (latest_published, run_airport_ranking_stream,
                                       run_carrier_report_stream)
 
@@ -94,12 +94,14 @@ def test_ingest_lands_each_line_once(spark, base):
         path = os.path.join(landing, f"{name}.parquet")
         pq.write_table(spark.createDataFrame(rows, LINES_SCHEMA).toArrow(), path)
         os.utime(path, (1_700_000_000 + 60 * i, 1_700_000_000 + 60 * i))
-        table = run_route_lines_ingest(spark, landing, f"{base}/t", f"{base}/q", f"{base}/c")
+        table = run_route_lines_ingest(spark, landing, f"{base}/t", f"{base}/c")
     everything = spark.createDataFrame(
         [(name, n + 1, line) for name, lines in files.items() for n, line in enumerate(lines)],
         LINES_SCHEMA)
     assert _bag(table) == _bag(typed_route_rows(judge_route_lines(everything)))
     assert table.count() == 2
+    rejected = read_ingest_quarantine(spark, f"{base}/t", judge_route_lines, route_row_columns)
+    assert sorted((r.line_no, r.reason) for r in rejected.collect()) == [(1, "bad_delay"), (3, "short")]
 
 
 def test_empty_landing_gives_empty_reports(spark, base):
