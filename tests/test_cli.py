@@ -40,3 +40,10 @@ def test_empty_input_shapes(spark):
     ids = empty.select("*", empty.fl_date.cast("string").alias("_a"), empty.month.alias("_b"))
     sample, size = sample_exact(ids, 0.25, 42, ["_a", "_b"])
     assert size == 0 and sample.count() == 0
+
+
+def test_writes_csv_with_header(spark, data_root, scratch):
+    out = os.path.join(scratch, "csv")
+    cli.main(["table_shape", os.path.join(data_root, "sf0.001"), out, "--format", "csv"])
+    back = spark.read.option("header", True).csv(out).collect()
+    assert len(back) == 1 and back[0].num_columns == "16"
