@@ -3,8 +3,9 @@
 The package turns landed flight-segment records and raw delimited extracts
 into carrier and airport punctuality reports, data-quality profiles and
 resized copies for scaling runs.  Every step is a DataFrame transformation
-planned by Catalyst; nothing is collected to the Spark driver except
-results whose size is bounded by a fixed parameter.
+planned by Catalyst; the Spark driver receives only small metadata:
+fixed-size sampling histograms, one row per landed file or stream batch,
+and the row counts of written outputs.
 
 Layout:
 
