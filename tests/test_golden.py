@@ -8,6 +8,7 @@ import pytest
 
 from tarmac.operators.quality import column_profile, duplicate_row_count
 from tarmac.operators.resize import replicate_rows, sample_exact
+from tarmac.plans.quality import late_rows_per_file
 from tarmac.schema import FLIGHT_KEY, RAW_COLUMNS, SEGMENT_KEY
 
 D = dt.date
@@ -55,3 +56,14 @@ def test_resized_sizes(spark, edge):
     sizes = [sample_exact(ids, f, 42, ["row_id"])[1] for f in (0.25, 0.5)]
     assert sizes == [2, 5]
     assert [replicate_rows(edge, k).count() for k in (2, 4)] == [20, 40]
+
+
+def test_late_rows_per_file(spark):
+    # Invented landed rows: on time, one and three months late, undated.
+    rows = [(D(2024, 3, 2), "ontime_2024_03.csv"), (D(2024, 2, 28), "ontime_2024_03.csv"),
+            (D(2023, 12, 31), "ontime_2024_03.csv"), (None, "ontime_2024_03.csv"),
+            (D(2024, 4, 1), "ontime_2024_04.csv")]
+    got = {r.source_file: tuple(r)[1:] for r in
+           late_rows_per_file(spark.createDataFrame(rows, "fl_date date, source_file string")).collect()}
+    assert got["ontime_2024_03.csv"] == (D(2024, 3, 1), 4, 2, 3, 1)
+    assert got["ontime_2024_04.csv"] == (D(2024, 4, 1), 1, 0, 0, 0)
