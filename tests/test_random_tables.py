@@ -33,6 +33,9 @@ JOBS = [
     (quality.run_duplicate_segment_rows, quality.DUPLICATE_SEGMENT_ROWS_DUCKDB, 1e-9),
     (quality.run_multi_segment_flights, quality.MULTI_SEGMENT_FLIGHTS_DUCKDB, 1e-9),
     (steps.run_position_in_group, steps.POSITION_IN_GROUP_DUCKDB, 1e-9),
+    (ranking.run_airport_delay_means, ranking.AIRPORT_DELAY_MEANS_DUCKDB, 1e-9),
+    (carrier.run_carrier_report_preview, carrier.CARRIER_REPORT_PREVIEW_DUCKDB, 1e-9),
+    (quality.run_late_rows_per_file, quality.LATE_ROWS_PER_FILE_DUCKDB, 1e-9),
 ]
 
 
