@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from tarmac.schema import MISSING_TOKENS
 
 # Optional sign, digits, optional fraction: what counts as a decimal number.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Optional sign and digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c) -> Column:

@@ -117,17 +117,15 @@ def duplicate_key_rows(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Every row whose key repeats, unchanged, with the size of its key group.
 
     The repeated keys are found by aggregation and joined back with NULL-safe
-    equality as a shuffled hash join whose build side is the key counts: one
-    row per repeated key, so a key holding a third of the rows adds one
-    entry, not a third of the table, and the fact rows stream through
-    without being sorted.  Each task holds the counts of its share of the
-    repeated keys (their number divided by the shuffle partitions); adaptive
-    execution splits a probe partition that a hot key makes large.  Nothing
+    equality to the key counts: one row per repeated key, so a key holding a
+    third of the rows adds one entry, not a third of the table.  Adaptive
+    execution joins by hash where the counts of every partition are measured
+    to be small, otherwise by sorting, which can spill, and splits a
+    partition that a hot key makes large.  Nothing
     is broadcast, since the number of repeated keys grows with the data.
     """
     repeated = key_counts(df, key).where(F.col("key_rows") > 1)
-    renamed = (repeated.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(key)], "key_rows")
-               .hint("shuffle_hash"))
+    renamed = repeated.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(key)], "key_rows")
     condition = reduce(lambda a, b: a & b,
                        [df[k].eqNullSafe(renamed[f"_k{i}"]) for i, k in enumerate(key)])
     return df.join(renamed, condition, "inner").select(*df.columns, "key_rows")

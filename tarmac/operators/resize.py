@@ -9,8 +9,8 @@ hash does not depend on partitioning or row order, so the same input and
 seed select the same rows on any cluster, and identical copies of a row are
 sampled independently.  The exact sampler finds the n-th smallest hash with
 count histograms over successive 16-bit digits of the hash: each pass
-shuffles at most 65,536 small rows and only the final boundary group, whose
-size is capped, is ordered.
+shuffles at most 65,536 small rows, and only rows with an equal hash are left
+to order.
 """
 
 from __future__ import annotations
@@ -20,8 +20,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest boundary group that is ordered in one task by the exact sampler.
-EXACT_SAMPLE_GROUP_LIMIT = 2_000_000
 _DIGIT_BITS = 16
 
 
@@ -111,7 +109,7 @@ def sample_exact(df: DataFrame, fraction: float, seed: int,
                 break
             below += row["count"]
         prefix_filter = digit == F.lit(boundary["d"])
-        if boundary["count"] <= EXACT_SAMPLE_GROUP_LIMIT or shift == 0:
+        if shift == 0:
             break
     order = [F.col("_h")] + [F.col(c) for c in ids]
     cut = (keyed.where(prefix_filter).orderBy(*order)

@@ -24,8 +24,9 @@ from tarmac.operators.rank import rank_against_airport
 from tarmac.session import job_dir
 from tarmac.sources.files import read_table, write_json_records
 
-# Exact decimal type for delay sums, so that equal means tie exactly.
-_EXACT = "decimal(20,6)"
+# Exact decimal types, so that equal means tie exactly.  A value that does not
+# fit stops the job.  The sizes of sums and counts leave a mean 18 decimals.
+_EXACT, _EXACT_SUM, _EXACT_COUNT = "decimal(28,10)", "decimal(30,10)", "decimal(12,0)"
 
 
 def carrier_report_tolerant(route_lines: DataFrame) -> DataFrame:
@@ -59,11 +60,13 @@ def airport_ranking_complete(delay_lines: DataFrame) -> DataFrame:
     kept = judge_delay_lines(delay_lines).where(F.col("outcome") == ACCEPTED)
     rows = kept.select(empty_to_null(field(f, 0)).alias("carrier"),
                        empty_to_null(field(f, 1)).alias("origin"),
-                       clamp_non_negative(field(f, 2).try_cast(_EXACT)).alias("dep"),
-                       clamp_non_negative(field(f, 3).try_cast(_EXACT)).alias("arr"),
-                       field(f, 4).try_cast(_EXACT).alias("flag"))
+                       clamp_non_negative(field(f, 2).cast(_EXACT)).alias("dep"),
+                       clamp_non_negative(field(f, 3).cast(_EXACT)).alias("arr"),
+                       field(f, 4).cast(_EXACT).alias("flag"))
     sums = carrier_airport_sums(rows, F.col("dep"), F.col("arr"), F.col("flag"),
                                 carrier="carrier")
+    sums = sums.withColumns({f"{name}_{part}": F.col(f"{name}_{part}").cast(kind) for name in ("dep", "arr")
+                             for part, kind in (("sum", _EXACT_SUM), ("count", _EXACT_COUNT))})
     return rank_against_airport(sums, carrier="carrier", ties="row_number",
                                 keep_airport_mean=False, rounded=True)
 

@@ -90,7 +90,7 @@ def late_rows_per_file(segments: DataFrame) -> DataFrame:
     flight_month = F.year("fl_date") * 12 + F.month("fl_date") - 1
     lateness = file_month - flight_month
     return (segments.groupBy("source_file")
-            .agg(F.first(F.make_date(year, month, F.lit(1)), ignorenulls=True).alias("file_month"),
+            .agg(F.first(F.when(month.between(1, 12), F.make_date(year, month, F.lit(1))), ignorenulls=True).alias("file_month"),
                  F.count(F.lit(1)).alias("num_rows"),
                  F.count_if(lateness > 0).alias("late_rows"),
                  F.coalesce(F.max(F.when(lateness > 0, lateness)), F.lit(0)).cast("int")

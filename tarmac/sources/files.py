@@ -26,26 +26,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_with_row_identity(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table with two extra columns that identify each stored row.
 
-    ``_row_file`` is the path of the file holding the row (a full path, since
-    partition folders may hold files of the same name) and ``_row_index`` its
-    position in that file.  Unlike a generated id they do not depend on how
+    ``_row_file`` is the path below the table of the file holding the row
+    (partition folders may hold files of the same name) and ``_row_index`` its
+    position in that file.  A table copied elsewhere keeps both.  Unlike a generated id they do not depend on how
     the scan is split into partitions, so seeded per-row choices made from
     them repeat exactly on any cluster.
     """
     df = spark.read.parquet(path)
-    return df.select("*", F.col("_metadata.file_path").alias("_row_file"),
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    below = F.substring_index(F.col("_metadata.file_path"), f"/{name}", -1)
+    return df.select("*", below.alias("_row_file"),
                      F.col("_metadata.row_index").alias("_row_index"))
 
 
-def read_csv_inferred(spark: SparkSession, path: str, date_format: str | None = None) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, date_format: str | None = None,
+                      multi_line: bool = False) -> DataFrame:
     """Headed comma-separated files with column types inferred from their text.
 
     Inference reads the files once more before the query; prefer a declared
     schema for production jobs.  Dates are recognised in ISO form unless
-    ``date_format`` says otherwise.
+    ``date_format`` says otherwise.  ``multi_line`` reads line breaks inside
+    quotes; each file is then read by one task.
     """
     reader = (spark.read.option("header", True).option("inferSchema", True)
-              .option("multiLine", False).option("escape", '"')
+              .option("multiLine", multi_line).option("escape", '"')
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("preferDate", True))
     if date_format:
@@ -54,15 +58,16 @@ def read_csv_inferred(spark: SparkSession, path: str, date_format: str | None =
 
 
 def read_csv_strings(spark: SparkSession, path: str, columns: Sequence[str] | None = None,
-                     null_tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
+                     null_tokens: Sequence[str] = MISSING_TOKENS, multi_line: bool = False) -> DataFrame:
     """Headed comma-separated files with every column kept as text.
 
     A field that is empty or exactly one of ``null_tokens`` becomes NULL;
     every other value is returned as written, spaces and decimals included.
     With ``columns`` the header is not inferred: those names are declared as
-    strings in file order.
+    strings in file order.  ``multi_line`` reads line breaks inside quotes;
+    each file is then read by one task.
     """
-    reader = (spark.read.option("header", True).option("escape", '"')
+    reader = (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if columns is not None:
         reader = reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in columns]))

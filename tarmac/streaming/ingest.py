@@ -18,6 +18,7 @@ from tarmac.operators.lines import (ACCEPTED, delay_row_columns, judge_delay_lin
                                     judge_route_lines, route_row_columns, validated_lines)
 from tarmac.schema import LINES_SCHEMA
 from tarmac.sources.committed import latest_per_output, write_committed
+from tarmac.streaming.reports import ANY_FILE_AGE
 
 
 def _ingest(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
@@ -27,6 +28,7 @@ def _ingest(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_di
                         f"{table_dir.rstrip('/')}/batch-{batch_id:010d}")
 
     stream = (spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+              .option("maxFileAge", ANY_FILE_AGE)
               .parquet(landing_dir))
     query = (stream.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())

@@ -24,12 +24,19 @@ from tarmac.plans.carrier import CARRIER_KEY
 from tarmac.schema import LANDED_SCHEMA
 from tarmac.sources.committed import latest_per_output, write_committed
 
+# Longer than any landed file is old.
+ANY_FILE_AGE = "36500d"
+
 
 def landed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1,
                   schema=LANDED_SCHEMA) -> DataFrame:
-    """Landed Parquet files as a stream, oldest file first."""
+    """Landed Parquet files as a stream, oldest file first, whatever their age.
+
+    Copied or restored files keep old modification times; without
+    ``maxFileAge`` Spark would skip them after newer files.
+    """
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", False).parquet(landing_dir))
+            .option("latestFirst", False).option("maxFileAge", ANY_FILE_AGE).parquet(landing_dir))
 
 
 def carrier_month_state(rows: DataFrame) -> DataFrame:

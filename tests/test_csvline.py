@@ -23,3 +23,15 @@ def test_split_matches_python_csv(spark, lines):
     for i, line in enumerate(lines):
         expected = next(csv.reader([line])) if line else []
         assert got[i] == expected, line
+
+
+# Made-up damaged lines: text after a closing quote, quotes that are never
+# closed, a very long quoted field and Windows line ends.
+_DAMAGED = ['"a,b"c,d', '"a,b', 'x,"a"b"c,d', '"a""b,c', '"' + "long, " * 20_000 + '",end', "a,0\r", ',"']
+
+
+def test_damaged_lines_split_as_csv_does(spark):
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(_DAMAGED)], "i int, line string")
+    got = {r.i: list(r.f) for r in df.select("i", split_fields("line").alias("f")).collect()}
+    for i, line in enumerate(_DAMAGED):
+        assert got[i] == next(csv.reader([line])), line[:40]

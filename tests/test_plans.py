@@ -84,4 +84,4 @@ def test_lines_are_split_once(spark, small_dir):
 
 def test_duplicate_rows_join_streams_fact_rows(segments):
     plan = _plan(duplicate_key_rows(segments, SEGMENT_KEY))
-    assert "ShuffledHashJoin" in plan and "BroadcastExchange" not in plan
+    assert "BroadcastHashJoin" not in plan

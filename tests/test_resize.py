@@ -8,7 +8,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.operators import resize
 from tarmac.operators.resize import exact_sample_size, replicate_rows, sample_exact
 from tarmac.plans import carrier, ranking, study
 from tarmac.sources.files import read_with_row_identity
@@ -53,9 +52,7 @@ def test_sample_exact_repeatable_across_partitionings(spark, data_root, monkeypa
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
-def test_sample_exact_boundary_refinement(spark, data_root, monkeypatch):
-    # Force several histogram passes by capping the boundary group at a few rows.
-    monkeypatch.setattr(resize, "EXACT_SAMPLE_GROUP_LIMIT", 3)
+def test_sample_exact_boundary_refinement(spark, data_root):
     path = _seg_path(data_root, "odd")
     rows = spark.read.parquet(path)
     sample, size = sample_exact(read_with_row_identity(spark, path), 0.5, 7, study.ROW_ID)

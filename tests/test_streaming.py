@@ -111,3 +111,18 @@ def test_empty_landing_gives_empty_reports(spark, base):
     assert report.count() == 0 and "months_active" in report.columns
     ranked = run_airport_ranking_stream(spark, landing, f"{base}/p2", f"{base}/c2")
     assert ranked.count() == 0 and "rank" in ranked.columns
+
+
+def test_old_files_are_read_after_newer_ones(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    for number, age_days in ((1, 0), (2, 30)):
+        rows = spark.createDataFrame([(f"route_extract_{number}.csv", 1, "too,short")], LINES_SCHEMA)
+        rows.coalesce(1).write.mode("append").parquet(landing)
+        for name in os.listdir(landing):
+            path = os.path.join(landing, name)
+            if age_days and name.endswith(".parquet") and spark.read.parquet(path).first()["file_name"].endswith("2.csv"):
+                old = os.path.getmtime(path) - age_days * 86_400
+                os.utime(path, (old, old))
+        run_route_lines_ingest(spark, landing, os.path.join(scratch, "table"), os.path.join(scratch, "state"))
+    found = read_ingest_quarantine(spark, os.path.join(scratch, "table"), judge_route_lines, route_row_columns)
+    assert {row["file_name"] for row in found.collect()} == {"route_extract_1.csv", "route_extract_2.csv"}
