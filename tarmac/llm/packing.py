@@ -15,6 +15,7 @@ import os
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -29,6 +30,8 @@ END_OF_DOCUMENT = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Distinct words whose ids a Python worker keeps.
 CACHED_WORDS = 400_000
+#: Words encoded and documents cut at once; encodings take far more room than their ids.
+_ENCODED_TOGETHER, _CUT_TOGETHER = 4_000, 100
 #: Pieces of one length are ranked in groups of about this many.
 RANKED_TOGETHER = 100_000
 
@@ -53,13 +56,23 @@ class WordIds:
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         split = [text.split() for text in texts]
         missing = list(set().union(*split).difference(self._ids))
-        if len(self._ids) + len(missing) > CACHED_WORDS:
-            self._ids.clear()
-            missing = list(set().union(*split))
-        encoded = self._tokenizer.encode_batch([word.decode() for word in missing], add_special_tokens=False)
-        self._ids.update((word, np.array(found.ids, "<u4").tobytes())
-                         for word, found in zip(missing, encoded, strict=True))
-        return [b"".join(map(self._ids.__getitem__, words)) for words in split]
+        for start in range(0, len(missing), _ENCODED_TOGETHER):
+            words = missing[start:start + _ENCODED_TOGETHER]
+            encoded = self._tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
+            self._ids.update((word, np.array(found.ids, "<u4").tobytes())
+                             for word, found in zip(words, encoded, strict=True))
+        joined = [b"".join(map(self._ids.__getitem__, words)) for words in split]
+        if len(self._ids) > CACHED_WORDS:
+            # The words met first are mostly the frequent ones; later ones make way.
+            for word in missing:
+                del self._ids[word]
+        return joined
+
+
+@lru_cache(maxsize=1)
+def _word_ids(tokenizer_json: str) -> WordIds:
+    """The ids that a Python worker keeps from one task to the next."""
+    return WordIds(tokenizer_json)
 
 
 _PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
@@ -78,9 +91,9 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str | None = None, end_id:
     end, width = np.array([end_id], "<u4").tobytes(), 4 * window
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_ids = WordIds(tokenizer_json)
+        word_ids = _word_ids(tokenizer_json)
         for batch in batches:
-            for part in (batch.slice(start, 500) for start in range(0, batch.num_rows, 500)):
+            for part in (batch.slice(start, _CUT_TOGETHER) for start in range(0, batch.num_rows, _CUT_TOGETHER)):
                 rows = []
                 for doc_id, ids in zip(part.column(0).to_pylist(), word_ids(part.column(1).to_pylist()), strict=True):
                     ids += end
