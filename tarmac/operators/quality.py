@@ -121,8 +121,8 @@ def duplicate_key_rows(df: DataFrame, key: Sequence[str]) -> DataFrame:
     third of the rows adds one entry, not a third of the table.  Adaptive
     execution joins by hash where the counts of every partition are measured
     to be small, otherwise by sorting, which can spill, and splits a
-    partition that a hot key makes large.  Nothing
-    is broadcast, since the number of repeated keys grows with the data.
+    partition that a hot key makes large.  Spark broadcasts the counts only
+    while they are below its size limit.
     """
     repeated = key_counts(df, key).where(F.col("key_rows") > 1)
     renamed = repeated.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(key)], "key_rows")

@@ -82,6 +82,10 @@ def test_lines_are_split_once(spark, small_dir):
     assert len(details) == 1 and "Generate" in details[0]
 
 
-def test_duplicate_rows_join_streams_fact_rows(segments):
-    plan = _plan(duplicate_key_rows(segments, SEGMENT_KEY))
-    assert "BroadcastHashJoin" not in plan
+def test_duplicate_rows_join_can_spill_beyond_the_broadcast_limit(spark, segments):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(duplicate_key_rows(segments, SEGMENT_KEY))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
