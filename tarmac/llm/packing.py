@@ -31,7 +31,9 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 #: Distinct words whose ids a Python worker keeps.
 CACHED_WORDS = 400_000
 #: Words encoded and documents cut at once; encodings take far more room than their ids.
-_ENCODED_TOGETHER, _CUT_TOGETHER = 4_000, 100
+_ENCODED_TOGETHER, _CUT_TOGETHER = 1_000, 100
+#: A control character that is a token of its own, set between words that are encoded as one text.
+_MARK = "\x01"
 #: Pieces of one length are ranked in groups of about this many.
 RANKED_TOGETHER = 100_000
 
@@ -44,23 +46,38 @@ def default_tokenizer() -> str:
 class WordIds:
     """Token ids of texts, as little-endian unsigned 32-bit bytes.
 
-    For tokenizers that split at white space, the ids of a text are those of
-    its words one after another, so every distinct word is encoded once.
+    For tokenizers that split at white space and drop it, the ids of a text
+    are those of its words one after another, so every distinct word is
+    encoded once.  Other tokenizers are refused.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         from tokenizers import Tokenizer
 
         self._tokenizer, self._ids = Tokenizer.from_str(tokenizer_json), {}
+        mark, marked = self._encode(_MARK), self._encode(f"a {_MARK} b")
+        if len(mark) != 1 or marked.tolist() != [*self._encode("a"), *mark, *self._encode("b")]:
+            raise ValueError("the tokenizer does not split texts at white space")
+        self._mark = mark[0]
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode words as one text, which is far faster than one by one, and cut its ids at the marks between them."""
+        ids = self._encode(f" {_MARK} ".join(word.decode() for word in words))
+        marks, data = 4 * np.flatnonzero(ids == self._mark), ids.tobytes()
+        cuts = map(slice, [0, *(marks + 4).tolist()], [*marks.tolist(), len(data)])
+        self._ids.update(zip(words, map(data.__getitem__, cuts), strict=True))
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         split = [text.split() for text in texts]
         missing = list(set().union(*split).difference(self._ids))
-        for start in range(0, len(missing), _ENCODED_TOGETHER):
-            words = missing[start:start + _ENCODED_TOGETHER]
-            encoded = self._tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
-            self._ids.update((word, np.array(found.ids, "<u4").tobytes())
-                             for word, found in zip(words, encoded, strict=True))
+        plain = [word for word in missing if _MARK.encode() not in word]
+        for start in range(0, len(plain), _ENCODED_TOGETHER):
+            self._learn(plain[start:start + _ENCODED_TOGETHER])
+        for word in set(missing).difference(plain):
+            self._ids[word] = self._encode(word.decode()).tobytes()
         joined = [b"".join(map(self._ids.__getitem__, words)) for words in split]
         if len(self._ids) > CACHED_WORDS:
             # The words met first are mostly the frequent ones; later ones make way.
