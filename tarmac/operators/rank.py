@@ -62,7 +62,8 @@ def rank_against_airport(sums: DataFrame, origin: str = "origin",
     if rounded:
         avg_dep_out = round_half_even(avg_dep_out, 2)
         arr_out = round_half_even(arr_out, 2)
-        diff_out = round_half_even(diff_out, 2)
+        # Subtracting doubles leaves an error far below the 12th place, which must not decide exact halves.
+        diff_out = round_half_even(F.bround(diff_out, 12), 2)
         rate_out = round_half_even(rate_out, 4)
         airport_out = round_half_even(airport_out, 2)
     columns = [

@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from tarmac.functions.clean import (iso_date, missing_to_null, strip_decimals, stripped_int,
                                     text_to_int, whole_number)
 from tarmac.plans.carrier import carrier_report
-from tarmac.plans.ranking import airport_ranking
+from tarmac.plans.ranking import airport_ranking, carrier_sums_duckdb, ranking_duckdb
 from tarmac.schema import table_path
 from tarmac.session import input_fingerprint, job_dir
 from tarmac.sources.committed import Committed, ensure_committed
+from tarmac.sources.files import read_csv_strings
 
 
 def prepare_route_extract(raw: DataFrame) -> DataFrame:
@@ -56,6 +57,9 @@ def prepare_delay_extract(raw: DataFrame) -> DataFrame:
     )
 
 
+_PREPARE = {"route": prepare_route_extract, "delay": prepare_delay_extract}
+
+
 def extract_root(spark: SparkSession, raw_path: str, kind: str) -> str:
     """Output folder of one extract of one raw input."""
     return job_dir(spark, "extracts", input_fingerprint(spark, raw_path), kind)
@@ -63,10 +67,20 @@ def extract_root(spark: SparkSession, raw_path: str, kind: str) -> str:
 
 def materialize_extract(spark: SparkSession, raw_path: str, kind: str) -> Committed:
     """Write the ``'route'`` or ``'delay'`` extract of a raw table once."""
-    prepare = {"route": prepare_route_extract, "delay": prepare_delay_extract}[kind]
     committed, _ = ensure_committed(
         spark, extract_root(spark, raw_path, kind),
-        lambda: prepare(spark.read.parquet(raw_path)))
+        lambda: _PREPARE[kind](spark.read.parquet(raw_path)))
+    return committed
+
+
+def materialize_csv_extract(spark: SparkSession, csv_path: str, kind: str, multi_line: bool = False) -> Committed:
+    """Write the ``'route'`` or ``'delay'`` extract of headed raw CSV files once.
+
+    ``multi_line`` reads line breaks inside quotes; each file is then read by one task.
+    """
+    committed, _ = ensure_committed(
+        spark, extract_root(spark, csv_path, kind),
+        lambda: _PREPARE[kind](read_csv_strings(spark, csv_path, multi_line=multi_line)))
     return committed
 
 
@@ -146,23 +160,5 @@ CARRIER_REPORT_END_TO_END_DUCKDB = (
     "FROM (SELECT *, CASE WHEN arr_delay > 0 THEN arr_delay ELSE 0 END AS d "
     f"FROM ({PREPARE_ROUTE_EXTRACT_DUCKDB})) GROUP BY op_unique_carrier, origin"
 )
-AIRPORT_RANKING_END_TO_END_DUCKDB = f"""
-WITH s AS (
-  SELECT origin, op_unique_carrier, cancelled,
-         CASE WHEN dep_delay > 0 THEN dep_delay ELSE 0 END AS dep,
-         CASE WHEN arr_delay > 0 THEN arr_delay ELSE 0 END AS arr
-  FROM ({PREPARE_DELAY_EXTRACT_DUCKDB}) WHERE origin IS NOT NULL),
-c AS (
-  SELECT origin, op_unique_carrier, CAST(COUNT(*) AS BIGINT) AS num_flights,
-         CAST(SUM(dep) AS DOUBLE) / COUNT(*) AS avg_dep_delay,
-         CAST(SUM(arr) AS DOUBLE) / COUNT(*) AS avg_arr_delay,
-         CAST(SUM(cancelled) AS DOUBLE) / COUNT(*) AS cancellation_rate
-  FROM s GROUP BY origin, op_unique_carrier),
-a AS (SELECT origin, CAST(SUM(dep) AS DOUBLE) / COUNT(*) AS airport_avg_dep_delay
-      FROM s GROUP BY origin)
-SELECT c.origin, c.op_unique_carrier, c.num_flights, c.avg_dep_delay, c.avg_arr_delay,
-       c.cancellation_rate, a.airport_avg_dep_delay,
-       c.avg_dep_delay - a.airport_avg_dep_delay AS dep_delay_diff,
-       CAST(RANK() OVER (PARTITION BY c.origin ORDER BY c.avg_dep_delay) AS INTEGER) AS rank
-FROM c JOIN a ON c.origin = a.origin
-"""
+AIRPORT_RANKING_END_TO_END_DUCKDB = ranking_duckdb(carrier_sums_duckdb(
+    f"({PREPARE_DELAY_EXTRACT_DUCKDB}) WHERE origin IS NOT NULL"))

@@ -21,6 +21,7 @@ from tarmac.operators.lines import (ACCEPTED, delay_row_columns, judge_delay_lin
                                     judge_route_lines, outcome_counts, route_row_columns,
                                     split_route_lines, validated_lines)
 from tarmac.operators.rank import rank_against_airport
+from tarmac.plans.ranking import carrier_sums_duckdb, positions_duckdb
 from tarmac.session import job_dir
 from tarmac.sources.files import read_table, write_json_records
 
@@ -231,23 +232,10 @@ CARRIER_REPORT_TOLERANT_DUCKDB = (
     f"CASE WHEN regexp_full_match(f[2], {_INT}) THEN CAST(f[2] AS INTEGER) END AS month "
     f"FROM ({ROUTE_JUDGED_DUCKDB}) WHERE outcome = 'accepted') GROUP BY op_unique_carrier, origin"
 )
-AIRPORT_RANKING_COMPLETE_DUCKDB = f"""
-WITH s AS (
-  SELECT nullif(f[1], '') AS carrier, nullif(f[2], '') AS origin,
-         greatest(CAST(f[3] AS DOUBLE), 0.0) AS dep, greatest(CAST(f[4] AS DOUBLE), 0.0) AS arr,
-         CAST(f[5] AS DOUBLE) AS flag
-  FROM ({DELAY_JUDGED_DUCKDB}) WHERE outcome = 'accepted'),
-c AS (
-  SELECT origin, carrier, CAST(COUNT(*) AS BIGINT) AS num_flights, AVG(dep) AS avg_dep,
-         AVG(arr) AS avg_arr, SUM(flag) / COUNT(*) AS rate
-  FROM s GROUP BY origin, carrier),
-a AS (SELECT origin, AVG(dep) AS airport_avg FROM s GROUP BY origin)
-SELECT c.origin, c.carrier, c.num_flights,
-       round_even(c.avg_dep, 2) + 0.0 AS avg_dep_delay,
-       round_even(c.avg_arr, 2) + 0.0 AS avg_arr_delay,
-       round_even(c.rate, 4) + 0.0 AS cancellation_rate,
-       round_even(c.avg_dep - a.airport_avg, 2) + 0.0 AS dep_delay_diff,
-       CAST(ROW_NUMBER() OVER (PARTITION BY c.origin
-            ORDER BY c.avg_dep, c.carrier ASC NULLS FIRST) AS INTEGER) AS rank
-FROM c JOIN a ON c.origin IS NOT DISTINCT FROM a.origin
-"""
+# In whole tenths: the lines of the test tables have at most one decimal.
+AIRPORT_RANKING_COMPLETE_DUCKDB = positions_duckdb(carrier_sums_duckdb(f"""
+(SELECT nullif(f[1], '') AS op_unique_carrier, nullif(f[2], '') AS origin,
+        CAST(10 * CAST(f[3] AS DECIMAL(18, 6)) AS BIGINT) AS dep_delay,
+        CAST(10 * CAST(f[4] AS DECIMAL(18, 6)) AS BIGINT) AS arr_delay,
+        CAST(10 * CAST(f[5] AS DECIMAL(18, 6)) AS BIGINT) AS cancelled
+ FROM ({DELAY_JUDGED_DUCKDB}) WHERE outcome = 'accepted')""", "greatest({0}, 0)"), unit=10)

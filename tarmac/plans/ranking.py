@@ -120,86 +120,89 @@ def run_airport_ranking_quadruple(spark: SparkSession, data_dir: str) -> DataFra
 
 
 # ------------------------------------------------------- DuckDB oracles
-# Written in the two-aggregates-and-join form, independent of the window
-# rewrite used by the Spark plans.
+# Each figure is written as its definition says: a carrier's rank is one more
+# than the number of carriers at its airport with a smaller mean delay.
 
-def _ranking_duckdb(factor: int = 1, keep_airport_mean: bool = True) -> str:
-    mean_col = "a.airport_avg_dep_delay, " if keep_airport_mean else ""
+WHOLE_MINUTES = "CASE WHEN {0} >= 1 THEN CAST(floor({0}) AS BIGINT) ELSE 0 END"
+OBSERVED_MINUTES = "CASE WHEN {0} IS NOT NULL THEN " + WHOLE_MINUTES + " END"
+
+
+def carrier_sums_duckdb(rows: str, minutes: str = WHOLE_MINUTES) -> str:
+    """Sums and counts per airport and carrier, and the carrier's mean departure delay."""
     return f"""
-WITH s AS (
-  SELECT origin, op_unique_carrier, cancelled,
-         CASE WHEN dep_delay >= 1 THEN CAST(floor(dep_delay) AS BIGINT) ELSE 0 END AS dep,
-         CASE WHEN arr_delay >= 1 THEN CAST(floor(arr_delay) AS BIGINT) ELSE 0 END AS arr
-  FROM flight_segments WHERE origin IS NOT NULL),
-c AS (
-  SELECT origin, op_unique_carrier, CAST({factor} * COUNT(*) AS BIGINT) AS num_flights,
-         CAST(SUM(dep) AS DOUBLE) / COUNT(*) AS avg_dep_delay,
-         CAST(SUM(arr) AS DOUBLE) / COUNT(*) AS avg_arr_delay,
-         CAST(SUM(cancelled) AS DOUBLE) / COUNT(*) AS cancellation_rate
-  FROM s GROUP BY origin, op_unique_carrier),
-a AS (
-  SELECT origin, CAST(SUM(dep) AS DOUBLE) / COUNT(*) AS airport_avg_dep_delay
-  FROM s GROUP BY origin)
-SELECT c.origin, c.op_unique_carrier, c.num_flights, c.avg_dep_delay, c.avg_arr_delay,
-       c.cancellation_rate, {mean_col}c.avg_dep_delay - a.airport_avg_dep_delay AS dep_delay_diff,
-       CAST(RANK() OVER (PARTITION BY c.origin ORDER BY c.avg_dep_delay) AS INTEGER) AS rank
-FROM c JOIN a ON c.origin = a.origin
-"""
+SELECT origin, op_unique_carrier, COUNT(*) AS flights, SUM(cancelled) AS cancelled,
+       SUM({minutes.format("dep_delay")}) AS dep, COUNT({minutes.format("dep_delay")}) AS dep_flights,
+       SUM({minutes.format("arr_delay")}) AS arr, COUNT({minutes.format("arr_delay")}) AS arr_flights,
+       CAST(dep AS DOUBLE) / nullif(dep_flights, 0) AS mean_dep
+FROM {rows} GROUP BY origin, op_unique_carrier"""
 
 
-AIRPORT_RANKING_DUCKDB = _ranking_duckdb()
-AIRPORT_RANKING_SQL_DUCKDB = _ranking_duckdb(keep_airport_mean=False)
-AIRPORT_RANKING_QUADRUPLE_DUCKDB = _ranking_duckdb(factor=4)
-
-AIRPORT_RANKING_SKIP_MISSING_DUCKDB = """
-WITH s AS (
-  SELECT origin, op_unique_carrier, cancelled,
-         CASE WHEN dep_delay IS NULL THEN NULL WHEN dep_delay >= 1
-              THEN CAST(floor(dep_delay) AS BIGINT) ELSE 0 END AS dep,
-         CASE WHEN arr_delay IS NULL THEN NULL WHEN arr_delay >= 1
-              THEN CAST(floor(arr_delay) AS BIGINT) ELSE 0 END AS arr
-  FROM flight_segments WHERE origin IS NOT NULL),
-c AS (
-  SELECT origin, op_unique_carrier, CAST(COUNT(*) AS BIGINT) AS num_flights,
-         CAST(SUM(dep) AS DOUBLE) / COUNT(dep) AS avg_dep_delay,
-         CAST(SUM(arr) AS DOUBLE) / COUNT(arr) AS avg_arr_delay,
-         CAST(SUM(cancelled) AS DOUBLE) / COUNT(*) AS cancellation_rate
-  FROM s GROUP BY origin, op_unique_carrier),
-a AS (
-  SELECT origin, CAST(SUM(dep) AS DOUBLE) / COUNT(dep) AS airport_avg_dep_delay
-  FROM s GROUP BY origin)
-SELECT c.origin, c.op_unique_carrier, c.num_flights, c.avg_dep_delay, c.avg_arr_delay,
-       c.cancellation_rate, a.airport_avg_dep_delay,
-       c.avg_dep_delay - a.airport_avg_dep_delay AS dep_delay_diff,
-       CAST(RANK() OVER (PARTITION BY c.origin ORDER BY c.avg_dep_delay ASC NULLS LAST) AS INTEGER) AS rank
-FROM c JOIN a ON c.origin = a.origin
-"""
+AIRPORT_MEAN_DUCKDB = """(SELECT CAST(SUM(o.dep) AS DOUBLE) / nullif(SUM(o.dep_flights), 0) FROM sums o
+        WHERE o.origin IS NOT DISTINCT FROM sums.origin)"""
+SMALLER_MEANS_DUCKDB = """(SELECT COUNT(*) FROM sums o WHERE o.origin IS NOT DISTINCT FROM sums.origin
+        AND (o.mean_dep < sums.mean_dep OR o.mean_dep IS NOT NULL AND sums.mean_dep IS NULL))"""
 
-AIRPORT_RANKING_POSITIONS_DUCKDB = """
-WITH s AS (
-  SELECT origin, op_unique_carrier, cancelled,
-         CASE WHEN dep_delay >= 1 THEN CAST(floor(dep_delay) AS BIGINT) ELSE 0 END AS dep,
-         CASE WHEN arr_delay >= 1 THEN CAST(floor(arr_delay) AS BIGINT) ELSE 0 END AS arr
-  FROM flight_segments
-  WHERE dep_delay IS NOT NULL AND arr_delay IS NOT NULL AND cancelled IS NOT NULL),
-c AS (
-  SELECT origin, op_unique_carrier AS carrier, CAST(COUNT(*) AS BIGINT) AS num_flights,
-         CAST(SUM(dep) AS DOUBLE) / COUNT(*) AS avg_dep,
-         CAST(SUM(arr) AS DOUBLE) / COUNT(*) AS avg_arr,
-         CAST(SUM(cancelled) AS DOUBLE) / COUNT(*) AS rate
-  FROM s GROUP BY origin, op_unique_carrier),
-a AS (
-  SELECT origin, CAST(SUM(dep) AS DOUBLE) / COUNT(*) AS airport_avg
-  FROM s GROUP BY origin)
-SELECT c.origin, c.carrier, c.num_flights,
-       round_even(c.avg_dep, 2) + 0.0 AS avg_dep_delay,
-       round_even(c.avg_arr, 2) + 0.0 AS avg_arr_delay,
-       round_even(c.rate, 4) + 0.0 AS cancellation_rate,
-       round_even(c.avg_dep - a.airport_avg, 2) + 0.0 AS dep_delay_diff,
-       CAST(ROW_NUMBER() OVER (PARTITION BY c.origin
-            ORDER BY c.avg_dep, c.carrier ASC NULLS FIRST) AS INTEGER) AS rank
-FROM c JOIN a ON c.origin IS NOT DISTINCT FROM a.origin
-"""
+
+def ranking_duckdb(sums: str, factor: int = 1, keep_airport_mean: bool = True) -> str:
+    """The airport ranking over the rows of ``carrier_sums_duckdb``."""
+    return f"""
+WITH sums AS ({sums})
+SELECT origin, op_unique_carrier, {factor} * flights AS num_flights, mean_dep AS avg_dep_delay,
+       CAST(arr AS DOUBLE) / nullif(arr_flights, 0) AS avg_arr_delay,
+       CAST(cancelled AS DOUBLE) / flights AS cancellation_rate,
+       {AIRPORT_MEAN_DUCKDB + " AS airport_avg_dep_delay," if keep_airport_mean else ""}
+       mean_dep - {AIRPORT_MEAN_DUCKDB} AS dep_delay_diff,
+       1 + {SMALLER_MEANS_DUCKDB} AS rank
+FROM sums"""
+
+
+def half_even_duckdb(number: str, count: str, places: int) -> str:
+    """``number / count`` rounded in whole numbers, so that exact halves go to the even neighbour."""
+    scaled, count = f"(abs(CAST({number} AS HUGEINT)) * {10 ** places})", f"CAST({count} AS HUGEINT)"
+    whole, rest = f"({scaled} // {count})", f"(2 * ({scaled} % {count}))"
+    return (f"(sign({number}) * ({whole} + CASE WHEN {rest} > {count} OR {rest} = {count} AND {whole} % 2 = 1 "
+            f"THEN 1 ELSE 0 END) / {10.0 ** places} + 0.0)")
+
+
+def rounded_duckdb(sums: str, unit: int = 1) -> str:
+    """The ranking in rounded figures, with shared ranks and gapless positions.
+
+    Delays and flags in ``sums`` count in whole ``unit``-ths.  Positions put
+    equal means in carrier order, NULL first.
+    """
+    return f"""
+WITH sums AS ({sums}),
+airports AS (SELECT *, (SELECT SUM(o.dep) FROM sums o WHERE o.origin IS NOT DISTINCT FROM sums.origin) AS all_dep,
+                    (SELECT SUM(o.flights) FROM sums o WHERE o.origin IS NOT DISTINCT FROM sums.origin) AS all_flights,
+                    1 + {SMALLER_MEANS_DUCKDB} AS rank,
+                    (SELECT COUNT(*) FROM sums o
+                     WHERE o.origin IS NOT DISTINCT FROM sums.origin AND o.mean_dep = sums.mean_dep
+                     AND coalesce(o.op_unique_carrier < sums.op_unique_carrier, o.op_unique_carrier IS NULL
+                                  AND sums.op_unique_carrier IS NOT NULL)) AS tied_before FROM sums)
+SELECT origin, op_unique_carrier, flights AS num_flights,
+       {half_even_duckdb("dep", f"{unit} * flights", 2)} AS avg_dep_delay,
+       {half_even_duckdb("arr", f"{unit} * flights", 2)} AS avg_arr_delay,
+       {half_even_duckdb("cancelled", f"{unit} * flights", 4)} AS cancellation_rate,
+       {half_even_duckdb("all_dep", f"{unit} * all_flights", 2)} AS airport_avg_dep_delay,
+       {half_even_duckdb("(dep * all_flights - all_dep * flights)", f"({unit} * flights * all_flights)", 2)}
+         AS dep_delay_diff, rank, rank + tied_before AS position
+FROM airports"""
+
+
+def positions_duckdb(sums: str, unit: int = 1) -> str:
+    """Rounded figures with gapless positions as rank."""
+    return f"""SELECT origin, op_unique_carrier, num_flights, avg_dep_delay, avg_arr_delay, cancellation_rate,
+       dep_delay_diff, position AS rank FROM ({rounded_duckdb(sums, unit)})"""
+
+
+_KNOWN_ORIGIN = "flight_segments WHERE origin IS NOT NULL"
+AIRPORT_RANKING_DUCKDB = ranking_duckdb(carrier_sums_duckdb(_KNOWN_ORIGIN))
+AIRPORT_RANKING_SQL_DUCKDB = ranking_duckdb(carrier_sums_duckdb(_KNOWN_ORIGIN), keep_airport_mean=False)
+AIRPORT_RANKING_QUADRUPLE_DUCKDB = ranking_duckdb(carrier_sums_duckdb(_KNOWN_ORIGIN), factor=4)
+AIRPORT_RANKING_SKIP_MISSING_DUCKDB = ranking_duckdb(carrier_sums_duckdb(_KNOWN_ORIGIN, OBSERVED_MINUTES))
+AIRPORT_RANKING_ROUNDED_DUCKDB = rounded_duckdb(carrier_sums_duckdb(_KNOWN_ORIGIN))
+AIRPORT_RANKING_POSITIONS_DUCKDB = positions_duckdb(carrier_sums_duckdb(
+    "flight_segments WHERE dep_delay IS NOT NULL AND arr_delay IS NOT NULL AND cancelled IS NOT NULL"))
 
 AIRPORT_DELAY_MEANS_DUCKDB = """
 SELECT origin, CAST(COUNT(*) AS BIGINT) AS num_flights,

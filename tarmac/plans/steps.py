@@ -25,7 +25,7 @@ from tarmac.plans.carrier import CARRIER_KEY, carrier_report
 from tarmac.plans.extracts import MISSING_TOKENS_SQL
 from tarmac.plans.lines import ROUTE_JUDGED_DUCKDB
 from tarmac.plans.quality import COLUMN_PROFILE_DUCKDB
-from tarmac.plans.ranking import airport_delay_means
+from tarmac.plans.ranking import AIRPORT_RANKING_DUCKDB, AIRPORT_RANKING_ROUNDED_DUCKDB, airport_delay_means
 from tarmac.schema import DELAY_COLUMNS, ROUTE_STRIPPED
 from tarmac.session import job_dir
 from tarmac.sources.files import read_csv_strings, read_table, write_csv
@@ -199,23 +199,7 @@ def run_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------- DuckDB oracles
 
 _D = "CASE WHEN {c} >= 1 THEN CAST(floor({c}) AS BIGINT) ELSE 0 END"
-_PAIRS = f"""
-WITH s AS (
-  SELECT origin, op_unique_carrier, cancelled,
-         {_D.format(c='dep_delay')} AS dep, {_D.format(c='arr_delay')} AS arr
-  FROM flight_segments WHERE origin IS NOT NULL),
-c AS (
-  SELECT origin, op_unique_carrier, CAST(COUNT(*) AS BIGINT) AS num_flights,
-         CAST(SUM(dep) AS DOUBLE) / COUNT(*) AS avg_dep_delay,
-         CAST(SUM(arr) AS DOUBLE) / COUNT(*) AS avg_arr_delay,
-         CAST(SUM(cancelled) AS DOUBLE) / COUNT(*) AS cancellation_rate
-  FROM s GROUP BY origin, op_unique_carrier),
-a AS (SELECT origin, CAST(SUM(dep) AS DOUBLE) / COUNT(*) AS airport_avg_dep_delay
-      FROM s GROUP BY origin),
-j AS (SELECT c.*, a.airport_avg_dep_delay,
-             c.avg_dep_delay - a.airport_avg_dep_delay AS dep_delay_diff
-      FROM c JOIN a ON c.origin = a.origin)
-"""
+_PAIRS = f"WITH j AS ({AIRPORT_RANKING_DUCKDB}) "
 
 PROJECT_COLUMNS_DUCKDB = (
     "SELECT op_unique_carrier, origin, dep_delay, arr_delay, cancelled FROM flight_segments")
@@ -238,25 +222,18 @@ SORT_ROWS_DUCKDB = (
     "SELECT op_unique_carrier, origin, num_flights, min_arr_delay, max_arr_delay, avg_arr_delay, "
     f"cancellation_rate FROM ({_CARRIER}) ORDER BY avg_arr_delay DESC, "
     "op_unique_carrier ASC NULLS FIRST, origin ASC NULLS FIRST")
-GROUP_MEAN_DUCKDB = _PAIRS + "SELECT origin, op_unique_carrier, avg_dep_delay, avg_arr_delay FROM c"
+GROUP_MEAN_DUCKDB = _PAIRS + "SELECT origin, op_unique_carrier, avg_dep_delay, avg_arr_delay FROM j"
 TWO_LEVEL_MEANS_DUCKDB = _PAIRS + (
     "SELECT origin, op_unique_carrier, num_flights, avg_dep_delay, airport_avg_dep_delay FROM j")
 JOIN_GROUP_BASELINE_DUCKDB = _PAIRS + (
     "SELECT origin, op_unique_carrier, avg_dep_delay, avg_arr_delay, airport_avg_dep_delay FROM j")
 BASELINE_DIFFERENCE_DUCKDB = _PAIRS + "SELECT origin, op_unique_carrier, dep_delay_diff FROM j"
 RANK_IN_GROUP_DUCKDB = _PAIRS + (
-    "SELECT origin, op_unique_carrier, avg_dep_delay, CAST(RANK() OVER "
-    "(PARTITION BY origin ORDER BY avg_dep_delay) AS INTEGER) AS rank FROM c")
+    "SELECT origin, op_unique_carrier, avg_dep_delay, rank FROM j")
 POSITION_IN_GROUP_DUCKDB = _PAIRS + (
     "SELECT origin, op_unique_carrier, avg_dep_delay, CAST(ROW_NUMBER() OVER (PARTITION BY origin "
-    "ORDER BY avg_dep_delay, op_unique_carrier ASC NULLS FIRST) AS INTEGER) AS rank FROM c")
-ROUND_METRICS_DUCKDB = _PAIRS + (
-    "SELECT origin, op_unique_carrier, num_flights, round_even(avg_dep_delay, 2) + 0.0 AS avg_dep_delay, "
-    "round_even(avg_arr_delay, 2) + 0.0 AS avg_arr_delay, "
-    "round_even(cancellation_rate, 4) + 0.0 AS cancellation_rate, "
-    "round_even(airport_avg_dep_delay, 2) + 0.0 AS airport_avg_dep_delay, "
-    "round_even(dep_delay_diff, 2) + 0.0 AS dep_delay_diff, "
-    "CAST(RANK() OVER (PARTITION BY origin ORDER BY avg_dep_delay) AS INTEGER) AS rank FROM j")
+    "ORDER BY avg_dep_delay, op_unique_carrier ASC NULLS FIRST) AS INTEGER) AS rank FROM j")
+ROUND_METRICS_DUCKDB = f"SELECT * EXCLUDE (position) FROM ({AIRPORT_RANKING_ROUNDED_DUCKDB})"
 CLAMP_NON_NEGATIVE_DUCKDB = (
     f"SELECT CAST({_D.format(c='dep_delay')} AS INTEGER) AS dep_delay, "
     f"CAST({_D.format(c='arr_delay')} AS INTEGER) AS arr_delay FROM flight_segments")

@@ -57,15 +57,19 @@ def create_flights_table(spark: SparkSession, table: str, location: str) -> None
 
 
 def list_landed_files(spark: SparkSession, landing_dir: str, glob: str = "*.csv") -> list[tuple[str, str]]:
-    """``(file name, path)`` of the landed files, in name order.
+    """``(name, path)`` of everything landed in ``landing_dir``, oldest first, then by name.
 
-    Only the file listing is read (no file content); its size is the number
-    of landed files.
+    A landed file is a single file, or a folder of part files that bears its
+    name and counts as landed with its last part.  ``glob`` chooses among the
+    single files and the parts.  Only the file listing is read (no file
+    content), and one row for each landed file reaches the Spark driver.
     """
-    listing = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-               .load(landing_dir).select("path"))
-    paths = [r["path"] for r in listing.collect()]
-    return sorted((p.rstrip("/").rsplit("/", 1)[-1], p) for p in paths)
+    root = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", landing_dir).rstrip("/")
+    below = F.split_part("path", F.lit(f"{root}/"), F.lit(2))
+    found = (spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", True)
+             .load(landing_dir).groupBy(F.substring_index(below, "/", 1).alias("name"))
+             .agg(F.max("modificationTime").alias("landed_at")).orderBy("landed_at", "name"))
+    return [(row["name"], f"{landing_dir.rstrip('/')}/{row['name']}") for row in found.collect()]
 
 
 def loaded_files(spark: SparkSession, log_dir: str) -> set[str]:
@@ -122,7 +126,7 @@ def declared_rows(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
 def load_flights_table(spark: SparkSession, table: str, location: str, landing_dir: str,
                        glob: str = "*.csv") -> DataFrame:
     """Create the table if absent, load every landed file not yet loaded, one
-    load per file in name order, and return the table's declared columns."""
+    load per file in landing order, and return the table's declared columns."""
     create_flights_table(spark, table, location)
     log_dir = f"{location.rstrip('/')}_loads"
     quarantine_dir = f"{location.rstrip('/')}_quarantine"

@@ -18,18 +18,16 @@ from tarmac.operators.lines import (ACCEPTED, delay_row_columns, judge_delay_lin
                                     judge_route_lines, route_row_columns, validated_lines)
 from tarmac.schema import LINES_SCHEMA
 from tarmac.sources.committed import latest_per_output, write_committed
-from tarmac.streaming.reports import ANY_FILE_AGE
+from tarmac.streaming.reports import landed_stream
 
 
 def _ingest(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
-            judge, row_columns, files_per_batch: int) -> None:
+            judge, row_columns, files_per_batch: int | None) -> None:
     def ingest(batch: DataFrame, batch_id: int) -> None:
         write_committed(validated_lines(judge(batch), row_columns),
                         f"{table_dir.rstrip('/')}/batch-{batch_id:010d}")
 
-    stream = (spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-              .option("maxFileAge", ANY_FILE_AGE)
-              .parquet(landing_dir))
+    stream = landed_stream(spark, landing_dir, files_per_batch, LINES_SCHEMA)
     query = (stream.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -59,7 +57,7 @@ def read_ingest_quarantine(spark: SparkSession, table_dir: str, judge, row_colum
 
 
 def run_route_lines_ingest(spark: SparkSession, landing_dir: str, table_dir: str,
-                           checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
+                           checkpoint_dir: str, files_per_batch: int | None = 1) -> DataFrame:
     """Ingest every route-extract file not yet ingested; return the whole table."""
     _ingest(spark, landing_dir, table_dir, checkpoint_dir, judge_route_lines,
             route_row_columns, files_per_batch)
@@ -67,7 +65,7 @@ def run_route_lines_ingest(spark: SparkSession, landing_dir: str, table_dir: str
 
 
 def run_delay_lines_ingest(spark: SparkSession, landing_dir: str, table_dir: str,
-                           checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
+                           checkpoint_dir: str, files_per_batch: int | None = 1) -> DataFrame:
     """Ingest every delay-extract file not yet ingested; return the whole table."""
     _ingest(spark, landing_dir, table_dir, checkpoint_dir, judge_delay_lines,
             delay_row_columns, files_per_batch)

@@ -28,15 +28,18 @@ from tarmac.sources.committed import latest_per_output, write_committed
 ANY_FILE_AGE = "36500d"
 
 
-def landed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1,
+def landed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = 1,
                   schema=LANDED_SCHEMA) -> DataFrame:
     """Landed Parquet files as a stream, oldest file first, whatever their age.
 
     Copied or restored files keep old modification times; without
-    ``maxFileAge`` Spark would skip them after newer files.
+    ``maxFileAge`` Spark would skip them after newer files.  With None as
+    ``files_per_batch``, all files that have landed form one batch.
     """
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", False).option("maxFileAge", ANY_FILE_AGE).parquet(landing_dir))
+    reader = spark.readStream.schema(schema).option("latestFirst", False).option("maxFileAge", ANY_FILE_AGE)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing_dir)
 
 
 def carrier_month_state(rows: DataFrame) -> DataFrame:
@@ -83,7 +86,7 @@ def _current(spark: SparkSession, publish_dir: str, state_of, report_of_state) -
 
 
 def run_carrier_report_stream(spark: SparkSession, landing_dir: str, publish_dir: str,
-                              checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
+                              checkpoint_dir: str, files_per_batch: int | None = 1) -> DataFrame:
     """Consume every landed file not yet consumed and return the current report."""
     state = carrier_month_state(landed_stream(spark, landing_dir, files_per_batch))
     _run_published(state, carrier_report_from_state, publish_dir, checkpoint_dir)
@@ -91,7 +94,7 @@ def run_carrier_report_stream(spark: SparkSession, landing_dir: str, publish_dir
 
 
 def run_airport_ranking_stream(spark: SparkSession, landing_dir: str, publish_dir: str,
-                               checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
+                               checkpoint_dir: str, files_per_batch: int | None = 1) -> DataFrame:
     """Consume every landed file not yet consumed and return the current ranking."""
     state = airport_pair_state(landed_stream(spark, landing_dir, files_per_batch))
     _run_published(state, rank_against_airport, publish_dir, checkpoint_dir)

@@ -9,6 +9,7 @@ import pytest
 from tarmac.operators.quality import column_profile, duplicate_row_count
 from tarmac.operators.resize import replicate_rows, sample_exact
 from tarmac.plans.quality import late_rows_per_file
+from tarmac.plans.ranking import airport_ranking_positions
 from tarmac.schema import FLIGHT_KEY, RAW_COLUMNS, SEGMENT_KEY
 
 D = dt.date
@@ -67,3 +68,15 @@ def test_late_rows_per_file(spark):
            late_rows_per_file(spark.createDataFrame(rows, "fl_date date, source_file string")).collect()}
     assert got["ontime_2024_03.csv"] == (D(2024, 3, 1), 4, 2, 3, 1)
     assert got["ontime_2024_04.csv"] == (D(2024, 4, 1), 1, 0, 0, 0)
+
+
+def test_rates_keep_four_places_and_halves_go_to_even(spark):
+    # Invented flights: one of three cancelled, one of seven, and means of 0.125 and 0.375 minutes.
+    rows = [("XA", "AAA", float(i == 0), 0.0, int(i == 0)) for i in range(3)]
+    rows += [("XB", "BBB", 0.0, 0.0, int(i == 0)) for i in range(7)]
+    rows += [("XC", "CCC", float(i == 0), 3.0 * (i == 0), 0) for i in range(8)]
+    table = spark.createDataFrame(rows, "op_unique_carrier string, origin string, dep_delay double, "
+                                        "arr_delay double, cancelled int")
+    got = {r.origin: (r.avg_dep_delay, r.avg_arr_delay, r.cancellation_rate)
+           for r in airport_ranking_positions(table).collect()}
+    assert got == {"AAA": (0.33, 0.0, 0.3333), "BBB": (0.0, 0.0, 0.1429), "CCC": (0.12, 0.38, 0.0)}

@@ -18,23 +18,22 @@ from tarmac.plans import lines
 from tests.compare import assert_same_bag, duck_tables, rows_of_duck, rows_of_spark
 
 CASES = [
-    (lines.run_csv_scan_lines, lines.CSV_SCAN_LINES_DUCKDB, 1e-9),
-    (lines.run_route_line_audit, lines.ROUTE_LINE_AUDIT_DUCKDB, 1e-9),
-    (lines.run_delay_line_audit, lines.DELAY_LINE_AUDIT_DUCKDB, 1e-9),
-    (lines.run_validate_route_lines, lines.VALIDATE_ROUTE_LINES_DUCKDB, 1e-9),
-    (lines.run_validate_delay_lines, lines.VALIDATE_DELAY_LINES_DUCKDB, 1e-9),
-    (lines.run_carrier_report_tolerant, lines.CARRIER_REPORT_TOLERANT_DUCKDB, 1e-9),
-    # Rounded figures may differ by one unit in the last place on half-way values.
-    (lines.run_airport_ranking_complete, lines.AIRPORT_RANKING_COMPLETE_DUCKDB, 0.0101),
+    (lines.run_csv_scan_lines, lines.CSV_SCAN_LINES_DUCKDB),
+    (lines.run_route_line_audit, lines.ROUTE_LINE_AUDIT_DUCKDB),
+    (lines.run_delay_line_audit, lines.DELAY_LINE_AUDIT_DUCKDB),
+    (lines.run_validate_route_lines, lines.VALIDATE_ROUTE_LINES_DUCKDB),
+    (lines.run_validate_delay_lines, lines.VALIDATE_DELAY_LINES_DUCKDB),
+    (lines.run_carrier_report_tolerant, lines.CARRIER_REPORT_TOLERANT_DUCKDB),
+    (lines.run_airport_ranking_complete, lines.AIRPORT_RANKING_COMPLETE_DUCKDB),
 ]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("job,oracle,tol", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_duckdb(spark, data_root, folder, job, oracle, tol):
+@pytest.mark.parametrize("job,oracle", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_duckdb(spark, data_root, folder, job, oracle):
     data_dir = os.path.join(data_root, folder)
     con = duck_tables(data_dir, ["route_lines", "delay_lines"])
-    assert_same_bag(rows_of_spark(job(spark, data_dir)), rows_of_duck(con, oracle), abs_=tol)
+    assert_same_bag(rows_of_spark(job(spark, data_dir)), rows_of_duck(con, oracle))
 
 
 _DEC = re.compile(r"^[+-]?[0-9]+(\.[0-9]+)?$")

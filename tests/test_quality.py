@@ -32,8 +32,7 @@ def test_matches_duckdb(spark, data_root, folder, job, oracle, ordered):
     expected = rows_of_duck(con, oracle)
     got = rows_of_spark(job(spark, data_dir))
     if ordered and job is not quality.run_origin_value_counts:
-        # Rows with equal rounded percentages may differ in the last digit on halves.
-        assert_same_bag(got, expected, abs_=0.0101)
+        assert_same_bag(got, expected)
         assert [r[0] for r in got] == [r[0] for r in expected]
     else:
         assert_same_bag(got, expected, ordered=ordered)

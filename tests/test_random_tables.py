@@ -19,23 +19,22 @@ from tarmac.schema import LANDED_SCHEMA
 from tests.compare import assert_same_bag, duck_tables, rows_of_duck, rows_of_spark
 
 JOBS = [
-    (carrier.run_carrier_report, carrier.CARRIER_REPORT_DUCKDB, 1e-9),
-    (carrier.run_carrier_report_sql, carrier.CARRIER_REPORT_DUCKDB, 1e-9),
-    (carrier.run_carrier_report_observed, carrier.CARRIER_REPORT_OBSERVED_DUCKDB, 1e-9),
-    (carrier.run_carrier_totals, carrier.CARRIER_TOTALS_DUCKDB, 1e-9),
-    (carrier.run_carrier_route_report, carrier.CARRIER_ROUTE_REPORT_DUCKDB, 1e-9),
-    (ranking.run_airport_ranking, ranking.AIRPORT_RANKING_DUCKDB, 1e-9),
-    (ranking.run_airport_ranking_sql, ranking.AIRPORT_RANKING_SQL_DUCKDB, 1e-9),
-    (ranking.run_airport_ranking_skip_missing, ranking.AIRPORT_RANKING_SKIP_MISSING_DUCKDB, 1e-9),
-    # Rounded figures may differ by one unit in the last place on half-way values.
-    (ranking.run_airport_ranking_positions, ranking.AIRPORT_RANKING_POSITIONS_DUCKDB, 0.0101),
-    (quality.run_column_profile, quality.COLUMN_PROFILE_DUCKDB, 0.0101),
-    (quality.run_duplicate_segment_rows, quality.DUPLICATE_SEGMENT_ROWS_DUCKDB, 1e-9),
-    (quality.run_multi_segment_flights, quality.MULTI_SEGMENT_FLIGHTS_DUCKDB, 1e-9),
-    (steps.run_position_in_group, steps.POSITION_IN_GROUP_DUCKDB, 1e-9),
-    (ranking.run_airport_delay_means, ranking.AIRPORT_DELAY_MEANS_DUCKDB, 1e-9),
-    (carrier.run_carrier_report_preview, carrier.CARRIER_REPORT_PREVIEW_DUCKDB, 1e-9),
-    (quality.run_late_rows_per_file, quality.LATE_ROWS_PER_FILE_DUCKDB, 1e-9),
+    (carrier.run_carrier_report, carrier.CARRIER_REPORT_DUCKDB),
+    (carrier.run_carrier_report_sql, carrier.CARRIER_REPORT_DUCKDB),
+    (carrier.run_carrier_report_observed, carrier.CARRIER_REPORT_OBSERVED_DUCKDB),
+    (carrier.run_carrier_totals, carrier.CARRIER_TOTALS_DUCKDB),
+    (carrier.run_carrier_route_report, carrier.CARRIER_ROUTE_REPORT_DUCKDB),
+    (ranking.run_airport_ranking, ranking.AIRPORT_RANKING_DUCKDB),
+    (ranking.run_airport_ranking_sql, ranking.AIRPORT_RANKING_SQL_DUCKDB),
+    (ranking.run_airport_ranking_skip_missing, ranking.AIRPORT_RANKING_SKIP_MISSING_DUCKDB),
+    (ranking.run_airport_ranking_positions, ranking.AIRPORT_RANKING_POSITIONS_DUCKDB),
+    (quality.run_column_profile, quality.COLUMN_PROFILE_DUCKDB),
+    (quality.run_duplicate_segment_rows, quality.DUPLICATE_SEGMENT_ROWS_DUCKDB),
+    (quality.run_multi_segment_flights, quality.MULTI_SEGMENT_FLIGHTS_DUCKDB),
+    (steps.run_position_in_group, steps.POSITION_IN_GROUP_DUCKDB),
+    (ranking.run_airport_delay_means, ranking.AIRPORT_DELAY_MEANS_DUCKDB),
+    (carrier.run_carrier_report_preview, carrier.CARRIER_REPORT_PREVIEW_DUCKDB),
+    (quality.run_late_rows_per_file, quality.LATE_ROWS_PER_FILE_DUCKDB),
 ]
 
 
@@ -68,7 +67,7 @@ def random_dir(request, spark, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("job,oracle,tol", JOBS, ids=[j[0].__name__ for j in JOBS])
-def test_random_tables_match_duckdb(spark, random_dir, job, oracle, tol):
+@pytest.mark.parametrize("job,oracle", JOBS, ids=[j[0].__name__ for j in JOBS])
+def test_random_tables_match_duckdb(spark, random_dir, job, oracle):
     con = duck_tables(random_dir, ["flight_segments"])
-    assert_same_bag(rows_of_spark(job(spark, random_dir)), rows_of_duck(con, oracle), abs_=tol)
+    assert_same_bag(rows_of_spark(job(spark, random_dir)), rows_of_duck(con, oracle))

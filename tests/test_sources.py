@@ -12,7 +12,7 @@ import os
 
 from tarmac.schema import RAW_COLUMNS
 from tarmac.sources.files import read_csv_inferred, read_csv_strings, write_csv
-from tarmac.sources.tables import load_flights_table
+from tarmac.sources.tables import list_landed_files, load_flights_table
 
 HEADER = ",".join(RAW_COLUMNS)
 
@@ -83,3 +83,12 @@ def test_declared_table_loads_each_file_once(spark, scratch):
     fresh = load_flights_table(spark, "flights_sources_test", location, landing)
     assert fresh.count() == 2
     spark.sql("DROP TABLE flights_sources_test")
+
+
+def test_landed_files_come_in_landing_order(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    for age, name in enumerate(["a.csv", "c.csv/part-1.csv", "c.csv/part-0.csv", "b.csv"]):
+        path = os.path.join(landing, name)
+        _write(path, [HEADER])
+        os.utime(path, (1_700_000_000 - 60 * age,) * 2)
+    assert list_landed_files(spark, landing) == [(name, f"{landing}/{name}") for name in ("b.csv", "c.csv", "a.csv")]

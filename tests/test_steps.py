@@ -17,7 +17,6 @@ CASES = [(getattr(steps, f"run_{name}"), getattr(steps, f"{name.upper()}_DUCKDB"
                       "position_in_group", "sort_rows", "strip_decimals", "parse_numbers",
                       "fill_missing_zero", "clamp_non_negative", "baseline_difference",
                       "round_metrics"]]
-ROUNDED = {"distinct_profile", "round_metrics"}
 ORDERED = {"sort_rows"}
 
 
@@ -28,9 +27,7 @@ def test_matches_duckdb(spark, data_root, folder, job, oracle, name):
     con = duck_tables(data_dir, ["flight_segments", "segment_text", "route_lines"])
     got = rows_of_spark(job(spark, data_dir))
     expected = rows_of_duck(con, oracle)
-    # Rounded figures may differ by one unit on half-way values.
-    assert_same_bag(got, expected, abs_=0.0101 if name in ROUNDED else 1e-9,
-                    ordered=name in ORDERED and folder == "sf0.01")
+    assert_same_bag(got, expected, ordered=name in ORDERED and folder == "sf0.01")
 
 
 def test_csv_sink_round_trip(spark, data_root):
