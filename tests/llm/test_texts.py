@@ -155,3 +155,14 @@ def test_licences_are_stated_or_inherited(spark):
     assert sorted((row["path"] or "", row["license"], row["found_in"]) for row in found) == [
         ("", None, None), ("a/LICENSE", "MIT", "a/LICENSE"), ("a/b/c.py", "MIT", "a"), ("a/b/c.py", "MIT", "a"),
         ("a/b/d.py", "Apache-2.0", "a/b/d.py"), ("e.py", None, None)]
+
+
+def test_words_encoded_together_keep_their_ids():
+    from tokenizers import Tokenizer
+
+    # Made-up words with the mark that separates words, and with control tokens.
+    tokenizer = Tokenizer.from_file(packing.default_tokenizer())
+    word_ids = packing.WordIds(tokenizer.to_str())
+    texts = ["", " \x01 a", "x\x01y \x01\x01 <|endoftext|> b<|startoftext|>c", "é ́a b　c \x1c \x00 it's"]
+    expected = [np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+    assert word_ids([text.encode() for text in texts]) == expected
