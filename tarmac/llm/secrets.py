@@ -2,7 +2,7 @@
 
 Three patterns find assigned values, access keys and long hexadecimal strings.
 Other long strings are compared by two character Markov models, one of random
-strings and one of ordinary words and identifiers; where the log-likelihood
+strings and one of ordinary words, paths and identifiers; where the log-likelihood
 ratio outweighs how rare secrets are, the string is reported too.  Everything
 is a column expression over one row; no text is shuffled.
 """
@@ -15,11 +15,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.llm.identifier_words import IDENTIFIER_WORDS
 from tarmac.llm.markov import Alphabet, RatioModel, fit_ratio
 
 TOKEN_ALPHABET = Alphabet("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-", 2)
-#: Documents whose words teach the model of ordinary identifiers, and random strings made for the other.
+#: Documents whose words teach the model of ordinary strings, and random strings made for the other.
 SAMPLED_DOCUMENTS, RANDOM_STRINGS = 500, 1_000
+#: Paths and identifiers made for the model of ordinary strings, and lines drawn with each of some marks.
+JOINED_STRINGS, DRAWN_LINES = 20_000, 50
 #: The ratio a string must exceed: one secret is expected among so many long strings, as a logarithm.
 MIN_RATIO = 14.0
 MASK = "[SECRET]"
@@ -42,6 +45,9 @@ BASE_KINDS = (
     Kind("hex", "[0-9a-f]{32,}", lambda found: F.lit(True)),
 )
 _LONG_STRING = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+"
+#: Whole strings too short to be reported or of letters only, with the word that follows after a space.
+_ORDINARY_STRING = ("(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{3,15}|[A-Za-z]{16,})(?![A-Za-z0-9+/_-])"
+                    "(?: [A-Za-z]{3,}(?![A-Za-z0-9+/_-]))?")
 
 
 def random_kind(model: RatioModel) -> Kind:
@@ -70,13 +76,29 @@ def _spans(text: Column, kind: Kind, order: int) -> Column:
     return F.when(text.rlike(kind.pattern), found).otherwise(none)
 
 
+def joined_strings(spark: SparkSession) -> DataFrame:
+    """Made-up paths and identifiers (text): four common words each, joined in every usual way, some with a number."""
+    words = F.array(*map(F.lit, IDENTIFIER_WORDS))
+    parts = F.array(*(F.get(words, F.pmod(F.xxhash64("id", F.lit(place)), F.lit(len(IDENTIFIER_WORDS))).cast("int"))
+                      for place in range(4)))
+    number = F.substring(F.abs(F.xxhash64("id")).cast("string"), F.lit(1), (F.col("id") / 10 % 4 + 1).cast("int"))
+    path, hyphens, snake = (F.array_join(parts, mark) for mark in "/-_")
+    pascal = F.array_join(F.transform(parts, lambda word: F.concat(F.upper(F.substring(word, 1, 1)), F.substring(word, 2, 99))), "")
+    camel = F.concat(F.lower(F.substring(pascal, 1, 1)), F.substring(pascal, 2, 999))
+    forms = F.array(path, F.concat(F.lit("/"), path), F.concat_ws("/", path, number), hyphens, F.concat_ws("-", hyphens, number),
+                    snake, F.upper(snake), camel, pascal, F.concat(pascal, number))
+    return spark.range(JOINED_STRINGS).select(F.get(forms, (F.col("id") % 10).cast("int")).alias("text"))
+
+
 def labelled_strings(documents: DataFrame) -> DataFrame:
     """Samples (text, label) of random strings, true, and ordinary ones, false.
 
     Random strings are digests written in three alphabets.  Ordinary strings
-    are numbers, and the words of ``SAMPLED_DOCUMENTS`` documents, chosen by
-    hash, without the matches of the known kinds and joined in pairs where
-    only a space lies between, as in identifiers.
+    are numbers, drawn lines, paths and identifiers of common words, and the
+    whole strings of ``SAMPLED_DOCUMENTS`` documents, chosen by hash, without
+    the matches of the known kinds and joined with the next word where only a
+    space lies between.  Documents without any path or identifier thus do not
+    make those of later texts look random.
     """
     digest = F.sha2(F.col("id").cast("string"), 256)
     encoded = F.translate(F.base64(F.unhex(digest)), "=", "")
@@ -84,14 +106,17 @@ def labelled_strings(documents: DataFrame) -> DataFrame:
     random = ids.select(F.explode(F.array(
         F.substring(digest, 1, 40), encoded, F.translate(F.upper(encoded), "+/", ""))).alias("text"), F.lit(True).alias("label"))
     numbers = ids.select(F.abs(F.xxhash64("id")).cast("string").alias("text"), F.lit(False).alias("label"))
+    lines = ids.where(F.col("id") < DRAWN_LINES).select(F.explode(F.array(
+        *(F.lit(mark * (40 // len(mark))) for mark in ("-", "_", "/", "+", "+----")))).alias("text"))
+    made = lines.unionByName(joined_strings(documents.sparkSession)).withColumn("label", F.lit(False))
     rest = F.col("text")
     for kind in BASE_KINDS:
         rest = F.regexp_replace(rest, kind.pattern, " ")
     words = (documents.where("text IS NOT NULL").select("doc_id", "text")
              .orderBy(F.xxhash64("doc_id", F.length("text"))).limit(SAMPLED_DOCUMENTS)
              .repartition(SAMPLED_DOCUMENTS // 10, "doc_id")
-             .select(F.explode(F.regexp_extract_all(rest, F.lit("[A-Za-z]{3,}( [A-Za-z]{3,})?"), F.lit(0))).alias("text")))
-    return random.unionByName(numbers).unionByName(
+             .select(F.explode(F.regexp_extract_all(rest, F.lit(_ORDINARY_STRING), F.lit(0))).alias("text")))
+    return random.unionByName(numbers).unionByName(made).unionByName(
         words.select(F.translate("text", " ", "_").alias("text"), F.lit(False).alias("label")))
 
 

@@ -78,6 +78,18 @@ def test_random_strings_are_told_from_words(spark):
     assert rows[1] == "random:4:32" and rows[2] == ""
 
 
+def test_paths_and_identifiers_are_no_secrets(spark):
+    ordinary = ["src/main/resources", "see https://en.example.org/wiki/Special_Pages now", "/usr/local/share/doc", "getUserAccountById2",
+                "MAX_RETRY_COUNT_PER_HOST", "2024/01/15/some-post-title", "AbstractSingletonProxyFactoryBean", "x86_64-unknown-linux-gnu",
+                "org/apache/spark/sql/SparkSession", "+-----+--------+---+", "-" * 60, "/" * 60]
+    # Invented keys in the usual alphabets.
+    keys = ["q8Zx1LmV0tRk7PbW", "9f3b7c01de52a8846bf0", "wJq/rXU+nFEM1K7MDb0xRfiC", "K7QX2MZB5RTW4LHV6NCD"]
+    words = [(i, "the quick brown fox jumps over the lazy dog while nobody watches") for i in range(100, 150)]
+    texts = spark.createDataFrame([*enumerate(ordinary + keys), *words], "doc_id bigint, text string")
+    masked = {row["doc_id"]: row["text"] for row in secrets.mask_secrets(texts).collect()}
+    assert [masked[i] for i in range(len(ordinary + keys))] == ordinary + ["[SECRET]"] * len(keys)
+
+
 def test_mix_is_near_its_targets(spark, odd, none):
     rows = [(i, "w " * (i % 37 + 1), f"s{i % 4}" if i % 3 else None, "", 0) for i in range(3_000)]
     found = mixing.mixture_report(spark.createDataFrame(rows, SCHEMA)).toPandas()
