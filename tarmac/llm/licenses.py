@@ -1,7 +1,8 @@
 """The licence of every file, from its own text or from its folder.
 
-Texts are cut into sentences, and those that speak of licences are compared
-with template sentences by the cosine of their sparse TF-IDF vectors.  A file
+Texts are cut into sentences, and these into lines and short runs of lines, for
+notices often stand beside code or titles without a full stop.  Those that speak
+of licences are compared with template sentences by the cosine of their sparse TF-IDF vectors.  A file
 without a licence of its own inherits that of the nearest folder above it that
 has a licence file.  Each distinct sentence and each distinct folder is looked
 at once, however many files share it.
@@ -23,6 +24,8 @@ MIN_COSINE = 0.75
 LICENSE_FILE = r"(?i)^(un)?licen[cs]e|^copying|^copyright"
 _WORD = r"[\p{L}\p{N}]+"
 _SENTENCE_END = r"(?<=[.!?])\s+|\n\s*\n"
+#: Lines joined for comparison; a notice of another length is near enough to the next of these.
+LINES_JOINED = (1, 2, 3, 5, 8)
 
 
 def template_weights() -> tuple[list[tuple[int, str, str, float]], dict[str, float], float]:
@@ -42,10 +45,22 @@ def template_weights() -> tuple[list[tuple[int, str, str, float]], dict[str, flo
 
 
 def license_sentences(text: Column) -> Column:
-    """All sentences of ``text`` that hold licence vocabulary, with white space and comment marks evened out."""
-    sentences = F.transform(F.split(text, _SENTENCE_END), lambda one: F.trim(F.regexp_replace(one, r"[\s#*/;]+", " ")))
+    """What ``text`` says with licence vocabulary, with white space and comment marks evened out.
+
+    These are whole sentences, and every run of ``LINES_JOINED`` lines inside one.
+    """
     speaks = "(?i)" + "|".join(VOCABULARY)
-    return F.when(text.rlike(speaks), F.array_distinct(F.filter(sentences, lambda one: one.rlike(speaks))))
+
+    def runs(lines: Column) -> Column:
+        return F.flatten(F.transform(lines, lambda _, at: F.filter(F.transform(
+            F.array(*map(F.lit, LINES_JOINED)), lambda n: F.array_join(F.slice(lines, at + 1, n), " ")),
+            lambda run: run.rlike(speaks))))
+
+    sentences = F.filter(F.split(text, _SENTENCE_END), lambda one: one.rlike(speaks))
+    # The lines are an element of an array, so that they are split once and not for every run.
+    parts = F.flatten(F.transform(F.transform(sentences, lambda one: F.split(one, r"\s*[\n\r]\s*")), runs))
+    even = F.transform(F.concat(sentences, parts), lambda one: F.trim(F.regexp_replace(one, r"[\s#*/;]+", " ")))
+    return F.when(text.rlike(speaks), F.array_distinct(even))
 
 
 def match_sentences(sentences: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:

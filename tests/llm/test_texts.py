@@ -169,6 +169,18 @@ def test_licences_are_stated_or_inherited(spark):
         ("a/b/d.py", "Apache-2.0", "a/b/d.py"), ("e.py", None, None)]
 
 
+def test_licence_lines_need_no_full_stop(spark):
+    wrapped = ("/* Example parser\n * Copyright 2020 Example\n * This program is free software; you can redistribute it and/or\n"
+               " * modify it under the terms of the GNU General Public License\n * as published by the Free Software Foundation; either "
+               "version 2\n * of the License, or (at your option) any later version\n */\nint main() { return run(parser, input) }")
+    files = [("a.py", "# Released under the MIT License\nimport os\nimport sys\ndef main(argv):\n    return os.path.join(argv)"),
+             ("b.txt", "a title without an end\nLicensed under CC BY 4.0\nmore words follow here"), ("c.c", wrapped),
+             ("d.txt", "we ask for permission\nand go on")]
+    found = licenses.scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()
+    assert {row["path"]: row["license"] for row in found} == {
+        "a.py": "MIT", "b.txt": "CC-BY-4.0", "c.c": "GPL-2.0", "d.txt": None}
+
+
 def test_words_encoded_together_keep_their_ids():
     from tokenizers import Tokenizer
 
