@@ -17,11 +17,13 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.license_templates import TEMPLATES, VOCABULARY
+from tarmac.llm.license_templates import EXTENDED, TEMPLATES, VOCABULARY
 
 MIN_COSINE = 0.75
 #: File names whose licence holds for their folder and all below it.
 LICENSE_FILE = r"(?i)^(un)?licen[cs]e|^copying|^copyright"
+_DECLARED = (r"(?i)SPDX-License-Identifier:\s*(\(*[a-z0-9][\w.+-]*\)*"
+             r"(?:\s+(?-i:AND|OR|WITH)\s+\(*[a-z0-9][\w.+-]*\)*)*)")
 _WORD = r"[\p{L}\p{N}]+"
 _SENTENCE_END = r"(?<=[.!?])\s+|\n\s*\n"
 #: Lines joined for comparison; a notice of another length is near enough to the next of these.
@@ -63,11 +65,31 @@ def license_sentences(text: Column) -> Column:
     return F.when(text.rlike(speaks), F.array_distinct(even))
 
 
+def declared_license(sentence: Column) -> Column:
+    """The licence that an SPDX line in ``sentence`` names, null without one.
+
+    "Only" and "or later" are left off.  Of several licences in an expression
+    the last by name counts; exceptions to a licence are passed over.
+    """
+    stated = F.regexp_extract(sentence, _DECLARED, 1)
+    names = F.split(F.regexp_replace(stated, r"(?i)\s+WITH\s+[\w.+-]+|[()]", ""), r"(?i)\s+(?:AND|OR)\s+")
+    listed = F.create_map(*(F.lit(part) for name in sorted({name for name, _ in TEMPLATES}) for part in (name.lower(), name)))
+
+    def plain(name: Column) -> Column:
+        short = F.regexp_replace(F.trim(name), r"(?i)(-only|-or-later|\+)$", "")
+        return F.coalesce(F.try_element_at(listed, F.lower(short)), short)
+
+    return F.when(stated != "", F.array_max(F.transform(names, plain)))
+
+
 def match_sentences(sentences: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     """The licence of each distinct ``sentence``: sentence, license, cosine; others are absent.
 
-    Equally close templates are decided by the licence's name.
+    Equally close templates are decided by the licence's name.  An SPDX line
+    names its licence itself, listed or not, and has a cosine of 1.
     """
+    named = sentences.select("sentence", declared_license(F.col("sentence")).alias("license"), F.lit(1.0).alias("cosine"))
+    sentences = named.where("license IS NULL")
     rows, idf, unknown = template_weights()
     spark = sentences.sparkSession
     # The tables of templates have a fixed size.
@@ -82,7 +104,8 @@ def match_sentences(sentences: DataFrame, min_cosine: float = MIN_COSINE) -> Dat
             .select("sentence", "license", F.round(F.col("dot") / F.col("length"), 6).alias("cosine"))
             .where(F.col("cosine") >= min_cosine)
             .groupBy("sentence").agg(F.max(F.struct("cosine", "license")).alias("best"))
-            .select("sentence", "best.license", "best.cosine"))
+            .select("sentence", "best.license", "best.cosine")
+            .unionByName(named.where("license IS NOT NULL")))
 
 
 def _folder(path: Column) -> Column:
@@ -103,7 +126,8 @@ def scan_licenses(files: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame
     Returns one row per input row: path, license (null if none is found),
     cosine (of the sentence that decided, null if inherited) and found_in (the
     path itself, or the folder whose licence file holds).  Of several licences
-    in a text the closest match counts, then the later name.  Null texts have no licence of
+    in a text the closest match counts, then the later name; the terms that a
+    longer licence shares with a shorter one count for the longer.  Null texts have no licence of
     their own, null paths inherit none; rows with an equal path are one file
     and share a result; an empty table gives an empty result; other columns
     are ignored.
@@ -111,7 +135,12 @@ def scan_licenses(files: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame
     stated = (files.select("path", F.explode(license_sentences(F.col("text"))).alias("sentence"))
               .where("path IS NOT NULL"))
     matches = match_sentences(stated.select("sentence").distinct(), min_cosine)
-    own = (stated.join(matches, "sentence").groupBy("path").agg(F.max(F.struct("cosine", "license")).alias("own")))
+    found = F.struct("cosine", "license")
+    own = stated.join(matches, "sentence").groupBy("path").agg(F.max(found).alias("own"), *(
+        F.max(F.when(F.col("license") == longer, found)).alias(longer) for longer in EXTENDED))
+    for longer, shorter in EXTENDED.items():
+        own = own.withColumn("own", F.when(F.col("own.license") == shorter, F.coalesce(F.col(longer), "own")).otherwise(F.col("own")))
+    own = own.select("path", "own")
     by_folder = (own.where(F.element_at(F.split("path", "/"), -1).rlike(LICENSE_FILE))
                  .groupBy(_folder(F.col("path")).alias("above")).agg(F.max("own").alias("held")))
     folders = files.where("path IS NOT NULL").select(_folder(F.col("path")).alias("folder")).distinct()

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from tarmac.llm import licenses, mixing, packing, secrets, simhash, sketches, toxicity
+from tarmac.llm.license_templates import TEMPLATES
 
 SCHEMA = "doc_id bigint, text string, source string, score string, hash int"
 LONG = " ".join(f"word{i % 977} of {i}" for i in range(30_000))
@@ -181,6 +182,29 @@ def test_licence_lines_need_no_full_stop(spark):
         "a.py": "MIT", "b.txt": "CC-BY-4.0", "c.c": "GPL-2.0", "d.txt": None}
 
 
+def test_common_licence_headers_are_known(spark):
+    gnu = ("This {} is free software{} you can redistribute it and/or modify\nit under the terms of the GNU {} General Public License as "
+           "published by\nthe Free Software Foundation{} either version {} of the License, or\n(at your option) any later version.\n")
+    terms = ("Copyright (c) 2020, Example\nAll rights reserved.\n\nRedistribution and use in source and binary forms, with or without\n"
+             "modification, are permitted provided that the following conditions are met:\n\n")
+    texts = [("AGPL-3.0", gnu.format("program", ":", "Affero", ",", 3)), ("LGPL-2.1", gnu.format("library", ";", "Lesser", ";", 2.1)),
+             ("LGPL-3.0", gnu.format("library", ":", "Lesser", ",", 3)), ("GPL-3.0", gnu.format("program", ":", "", ",", 3)),
+             ("GPL-2.0", gnu.format("program", ";", "", ";", 2)), ("BSD-2-Clause", terms),
+             ("BSD-3-Clause", terms + "3. Neither the name of Example nor the names of its contributors may be used to endorse or\n"
+              "promote products derived from this software without specific prior written permission."),
+             ("GPL-2.0", "// SPDX-License-Identifier: GPL-2.0-or-later\n#include <stdio.h>"),
+             ("Apache-2.0", "/* SPDX-License-Identifier: Apache-2.0 WITH LLVM-exception */"),
+             ("MIT", "# SPDX-License-Identifier: (MIT OR Apache-2.0)\nimport os"), ("Zlib", "SPDX-License-Identifier: Zlib"),
+             ("GPL-3.0", "          GNU GENERAL PUBLIC LICENSE\n             Version 3, 29 June 2007\n\n Copyright (C) 2007"),
+             ("Apache-2.0", "    Apache License\n   Version 2.0, January 2004\n  http://www.apache.org/licenses/\n\n"),
+             ("MIT", "MIT License\n\nCopyright (c) 2020 Example"), ("CC0-1.0", "Creative Commons Legal Code\n\nCC0 1.0 Universal\n"),
+             (None, "The licence of this text is not stated. All permission is up to you.")]
+    texts += [(name, text) for name, text in TEMPLATES] + [(name, f"# SPDX-License-Identifier: {name}") for name, _ in TEMPLATES]
+    files = spark.createDataFrame([(f"{i}.txt", text) for i, (_, text) in enumerate(texts)], "path string, text string")
+    found = {row["path"]: row["license"] for row in licenses.scan_licenses(files).collect()}
+    assert [(found[f"{i}.txt"], text) for i, (_, text) in enumerate(texts)] == texts
+
+
 def test_words_encoded_together_keep_their_ids():
     from tokenizers import Tokenizer
 
