@@ -19,8 +19,6 @@ WEIGHTS = (5.0, 2.0, 1.0)
 MAX_PASSES = 3
 #: Bits of a hash digit; a document's hash has two digits.
 DIGIT_BITS = 12
-#: Searches for a source's budget; each fills what the ones before have left.
-SEARCHES = 3
 #: A table of sources up to this length is sent to every task.
 BROADCAST_SOURCES = 100_000
 
@@ -105,7 +103,8 @@ def _search(candidates: DataFrame, budgets: DataFrame) -> DataFrame:
 
 def _is_chosen() -> Column:
     """Whether any search found room for the document."""
-    return F.exists("searches", lambda found: (F.col("size") <= found["largest"]) & (F.col("hash") < found["below"]))
+    return F.exists("searches", lambda found: (F.col("size") <= found["largest"]) & (F.col("hash") > found["above"])
+                    & (F.col("hash") < found["below"]))
 
 
 def plan_mixture(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
@@ -113,23 +112,27 @@ def plan_mixture(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
     """One row per source: its size, target, whole passes and hash thresholds.
 
     ``sizes`` has source_key, size and hash.  The budget after whole passes is
-    searched for several times: a document that overruns it is left out, and
-    the next search fills the gap from documents that are small enough.
+    searched for until no document fits any more: one that overruns it is left
+    out, and the next search goes on behind it with documents that are small
+    enough.  Those before it are taken or too large, for budgets only shrink.
     """
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     plan = checkpointed(
         source_targets(sizes, weights, max_passes).withColumn("whole_passes", passes.cast("bigint"))
         .withColumn("left", F.floor(F.col("target") - F.col("whole_passes") * F.col("source_size")))
-        .withColumn("searches", F.expr("CAST(array() AS array<struct<largest: bigint, below: bigint>>)")))
-    for _ in range(SEARCHES):
-        candidates = (with_plan(sizes, plan).where(~_is_chosen() & (F.col("size") <= F.col("left")))
+        .withColumn("searches", F.expr("CAST(array() AS array<struct<largest: bigint, above: bigint, below: bigint>>)")))
+    above = F.coalesce(F.try_element_at("searches", F.lit(-1))["below"], F.lit(-1)).cast("bigint")
+    while True:
+        candidates = (with_plan(sizes, plan).where((F.col("hash") > above) & (F.col("size") <= F.col("left")))
                       .select("source_key", "size", "hash"))
+        if candidates.isEmpty():
+            return plan
         found = _search(candidates, plan.select("source_key", "left")).withColumnRenamed("left", "rest")
         plan = checkpointed(plan.join(found, "source_key", "left").select(
             "source_key", "source_size", "target", "whole_passes", F.coalesce("rest", "left").alias("left"),
             F.when(F.col("below").isNull(), F.col("searches")).otherwise(F.array_append("searches", F.struct(
-                F.col("left").alias("largest"), F.col("below").alias("below")))).alias("searches")))
-    return plan
+                F.col("left").alias("largest"), above.alias("above"), F.col("below").cast("bigint").alias("below"))))
+            .alias("searches")))
 
 
 def with_plan(sizes: DataFrame, plan: DataFrame) -> DataFrame:

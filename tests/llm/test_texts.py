@@ -101,6 +101,17 @@ def test_mix_is_near_its_targets(spark, odd, none):
     assert mixing.mix_documents(odd).columns == odd.columns
 
 
+def test_mix_leaves_no_room_for_another_document(spark):
+    # Lengths spread over four powers of ten, and equal rows that only fit together.
+    rows = [(i, "w " * int(10 ** (i * 7919 % 400 / 100)), f"s{i % 6}") for i in range(900)] + [(-1, "w " * 40, "s0")] * 30
+    found = mixing.mixture_report(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).toPandas()
+    found["source"] = found.doc_id.map(lambda i: max(i, 0) % 6)
+    for _, source in found[found.doc_id >= 0].groupby("source"):
+        left = source.target.iloc[0] - found.taken[found.source == source.source.iloc[0]].sum()
+        passes = source.taken // source["size"]
+        assert left >= 0 and (passes.nunique() == 1 or source["size"][passes == passes.min()].min() > left)
+
+
 def test_sequences_hold_every_token_once(odd, none):
     from tokenizers import Tokenizer
 
