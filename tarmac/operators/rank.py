@@ -10,7 +10,7 @@ carrier means.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tarmac.functions.clean import round_half_even, safe_ratio
@@ -19,7 +19,7 @@ from tarmac.functions.clean import round_half_even, safe_ratio
 def rank_against_airport(sums: DataFrame, origin: str = "origin",
                          carrier: str = "op_unique_carrier", ties: str = "rank",
                          keep_airport_mean: bool = True, rounded: bool = False,
-                         carrier_alias: str | None = None) -> DataFrame:
+                         carrier_alias: str | None = None, wide: bool = False) -> DataFrame:
     """Means, difference from the airport mean and position within the airport.
 
     ``ties='rank'`` gives equal means the same rank (1, 1, 3); a NULL mean
@@ -29,35 +29,49 @@ def rank_against_airport(sums: DataFrame, origin: str = "origin",
     so that equal means compare equal whatever the partitioning.  With
     ``rounded``, delays and the difference are rounded to 2 places and the
     rate to 4, halves to even, after ranking.
+
+    With ``wide``, a sum is NULL where its exact type cannot hold it, and
+    ``dep_wide``, ``arr_wide`` and ``flag_wide`` hold every sum as a double,
+    which then takes its place.
     """
     per_airport = Window.partitionBy(origin)
-    avg_dep = safe_ratio(F.col("dep_sum"), F.col("dep_count"))
-    avg_arr = safe_ratio(F.col("arr_sum"), F.col("arr_count"))
-    airport_avg = safe_ratio(F.sum("dep_sum").over(per_airport),
-                             F.sum("dep_count").over(per_airport))
+
+    def ratio(name: str, count: str, over: WindowSpec | None = None) -> tuple[Column, Column]:
+        """A mean by its exact sum, and the same as a double."""
+        total, wider, n = F.col(f"{name}_sum"), F.col(f"{name}_wide") if wide else None, F.col(count)
+        if over is not None:
+            # A carrier without an exact sum leaves its airport without one.
+            complete = F.count(total).over(over) == F.count(F.lit(1)).over(over) if wide else F.lit(True)
+            total = F.when(complete, F.try_sum(total).over(over))
+            wider, n = F.sum(wider).over(over) if wide else None, F.sum(n).over(over)
+        exact = safe_ratio(total, n)
+        return exact, F.coalesce(exact.cast("double"), safe_ratio(wider, n)) if wide else exact.cast("double")
+
+    avg_dep, airport_avg = ratio("dep", "dep_count"), ratio("dep", "dep_count", per_airport)
     ranked = sums.select(
         origin, carrier, "num_flights",
-        avg_dep.alias("_avg_dep"),
-        avg_arr.cast("double").alias("avg_arr_delay"),
-        safe_ratio(F.col("flag_sum"), F.col("num_flights")).cast("double").alias("cancellation_rate"),
-        airport_avg.alias("_airport_avg"),
+        avg_dep[0].alias("_avg_dep"), avg_dep[1].alias("_avg_dep_double"),
+        ratio("arr", "arr_count")[1].alias("avg_arr_delay"),
+        ratio("flag", "num_flights")[1].alias("cancellation_rate"),
+        airport_avg[0].alias("_airport_avg"), airport_avg[1].alias("_airport_avg_double"),
     )
+    # An exact mean is never greater than another whose double is smaller, so the doubles decide first.
+    means = [F.col("_avg_dep_double").asc_nulls_last(), F.col("_avg_dep").asc_nulls_last()]
     if ties == "rank":
-        order = Window.partitionBy(origin).orderBy(F.col("_avg_dep").asc_nulls_last())
+        order = Window.partitionBy(origin).orderBy(*means)
         position = F.rank().over(order)
     elif ties == "row_number":
-        order = Window.partitionBy(origin).orderBy(F.col("_avg_dep").asc_nulls_last(),
-                                                   F.col(carrier).asc_nulls_first())
+        order = Window.partitionBy(origin).orderBy(*means, F.col(carrier).asc_nulls_first())
         position = F.row_number().over(order)
     else:
         raise ValueError(f"unknown ties rule: {ties!r}")
     ranked = ranked.select(
         "*",
-        (F.col("_avg_dep") - F.col("_airport_avg")).cast("double").alias("dep_delay_diff"),
+        F.coalesce(F.try_subtract("_avg_dep", "_airport_avg").cast("double"),
+                   F.col("_avg_dep_double") - F.col("_airport_avg_double")).alias("dep_delay_diff"),
         position.alias("rank"),
     )
-    avg_dep_out = F.col("_avg_dep").cast("double")
-    airport_out = F.col("_airport_avg").cast("double")
+    avg_dep_out, airport_out = F.col("_avg_dep_double"), F.col("_airport_avg_double")
     diff_out, arr_out, rate_out = F.col("dep_delay_diff"), F.col("avg_arr_delay"), F.col("cancellation_rate")
     if rounded:
         avg_dep_out = round_half_even(avg_dep_out, 2)

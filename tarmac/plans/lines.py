@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.clean import clamp_non_negative, empty_to_null, is_integer
 from tarmac.functions.csvline import field
-from tarmac.operators.aggregate import carrier_airport_sums, delay_report
+from tarmac.operators.aggregate import delay_report
 from tarmac.operators.lines import (ACCEPTED, delay_row_columns, judge_delay_lines,
                                     judge_route_lines, outcome_counts, route_row_columns,
                                     split_route_lines, validated_lines)
@@ -25,9 +25,9 @@ from tarmac.plans.ranking import carrier_sums_duckdb, positions_duckdb
 from tarmac.session import job_dir
 from tarmac.sources.files import read_table, write_json_records
 
-# Exact decimal types, so that equal means tie exactly.  A value that does not
-# fit stops the job.  The sizes of sums and counts leave a mean 18 decimals.
-_EXACT, _EXACT_SUM, _EXACT_COUNT = "decimal(28,10)", "decimal(30,10)", "decimal(12,0)"
+# Exact decimal types, so that equal means tie exactly.  They hold 20 whole
+# digits and leave a mean 18 decimals; what does not fit is summed as double.
+_EXACT, _EXACT_COUNT = "decimal(38,18)", "decimal(12,0)"
 
 
 def carrier_report_tolerant(route_lines: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def carrier_report_tolerant(route_lines: DataFrame) -> DataFrame:
     f = F.col("_f")
     kept = judge_route_lines(route_lines).where(F.col("outcome") == ACCEPTED)
     arr = F.coalesce(empty_to_null(field(f, 7)).try_cast("double"), F.lit(0.0))
-    flag = F.coalesce(empty_to_null(field(f, 8)).try_cast("int"), F.lit(0))
+    flag = F.coalesce(empty_to_null(field(f, 8)).try_cast("double"), F.lit(0.0))
     month = field(f, 1)
     rows = kept.select(empty_to_null(field(f, 2)).alias("op_unique_carrier"),
                        empty_to_null(field(f, 4)).alias("origin"),
@@ -54,22 +54,23 @@ def airport_ranking_complete(delay_lines: DataFrame) -> DataFrame:
     """Ranking from delay lines using complete, well-formed lines only.
 
     Delays keep their decimals and are clamped at zero; sums are exact
-    decimals so ties are exact.  Positions are gapless (ties by carrier) and
-    figures are rounded after ranking.  A blank airport is its own group.
+    decimals so ties are exact, and doubles where a sum has over 20 whole
+    digits.  Positions are gapless (ties by carrier) and figures are rounded
+    after ranking.  A blank airport is its own group.
     """
     f = F.col("_f")
     kept = judge_delay_lines(delay_lines).where(F.col("outcome") == ACCEPTED)
-    rows = kept.select(empty_to_null(field(f, 0)).alias("carrier"),
-                       empty_to_null(field(f, 1)).alias("origin"),
-                       clamp_non_negative(field(f, 2).cast(_EXACT)).alias("dep"),
-                       clamp_non_negative(field(f, 3).cast(_EXACT)).alias("arr"),
-                       field(f, 4).cast(_EXACT).alias("flag"))
-    sums = carrier_airport_sums(rows, F.col("dep"), F.col("arr"), F.col("flag"),
-                                carrier="carrier")
-    sums = sums.withColumns({f"{name}_{part}": F.col(f"{name}_{part}").cast(kind) for name in ("dep", "arr")
-                             for part, kind in (("sum", _EXACT_SUM), ("count", _EXACT_COUNT))})
+    delay = clamp_non_negative
+    values = {"dep": (field(f, 2), delay), "arr": (field(f, 3), delay), "flag": (field(f, 4), lambda value: value)}
+    rows = kept.select(empty_to_null(field(f, 0)).alias("carrier"), empty_to_null(field(f, 1)).alias("origin"),
+                       *(clean(text.try_cast(kind)).alias(f"{name}{suffix}") for name, (text, clean) in values.items()
+                         for kind, suffix in ((_EXACT, ""), ("double", "_wide"))))
+    n = F.count(F.lit(1))
+    sums = rows.groupBy("origin", "carrier").agg(n.alias("num_flights"), *(column for name in values for column in (
+        F.when(F.count(name) == n, F.try_sum(name)).alias(f"{name}_sum"), n.cast(_EXACT_COUNT).alias(f"{name}_count"),
+        F.sum(f"{name}_wide").alias(f"{name}_wide"))))
     return rank_against_airport(sums, carrier="carrier", ties="row_number",
-                                keep_airport_mean=False, rounded=True)
+                                keep_airport_mean=False, rounded=True, wide=True)
 
 
 # ---------------------------------------------------------------- jobs

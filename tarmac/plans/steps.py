@@ -175,7 +175,7 @@ def run_fill_missing_zero(spark: SparkSession, data_dir: str) -> DataFrame:
         "file_name", "line_no",
         F.coalesce(empty_to_null(field(f, 6)).try_cast("double"), F.lit(0.0)).alias("dep_delay"),
         F.coalesce(empty_to_null(field(f, 7)).try_cast("double"), F.lit(0.0)).alias("arr_delay"),
-        F.coalesce(empty_to_null(field(f, 8)).try_cast("int"), F.lit(0)).alias("cancelled"))
+        F.coalesce(empty_to_null(field(f, 8)).try_cast("double"), F.lit(0.0)).alias("cancelled"))
 
 
 def run_clamp_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
