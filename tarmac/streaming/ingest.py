@@ -11,7 +11,7 @@ stream checkpoint makes a restart continue with the next file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.lines import (ACCEPTED, delay_row_columns, judge_delay_lines,
@@ -33,13 +33,23 @@ def _ingest(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_di
     query.awaitTermination()
 
 
+def _batch_folder(path: str, below: int) -> Column:
+    """Batch and data folder in a path that ends ``below`` levels under them."""
+    return F.array_join(F.slice(F.split(path, "/"), -2 - below, 2), "/")
+
+
 def _batches(spark: SparkSession, table_dir: str, judge, row_columns) -> DataFrame:
-    """Every committed batch of an ingest, all outcomes."""
+    """Every committed batch of an ingest, all outcomes.
+
+    All batches are read as one table, joined to the folders that commit
+    records name; no list of them reaches the Spark driver.
+    """
     schema = validated_lines(judge(spark.createDataFrame([], LINES_SCHEMA)), row_columns).schema
-    paths = [r["data"] for r in latest_per_output(spark, table_dir).collect()]
-    if not paths:
+    committed = latest_per_output(spark, table_dir).select(_batch_folder("data", 0).alias("_folder"))
+    if committed.isEmpty():
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    rows = spark.read.schema(schema).parquet(f"{table_dir.rstrip('/')}/batch-*/data-*")
+    return rows.withColumn("_folder", _batch_folder("_metadata.file_path", 1)).join(committed, "_folder", "left_semi").drop("_folder")
 
 
 def read_ingested(spark: SparkSession, table_dir: str, judge, row_columns) -> DataFrame:
