@@ -14,23 +14,25 @@ extract, so the report reads exactly what was published.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.clean import (iso_date, missing_to_null, strip_decimals, stripped_int,
-                                    text_to_int, whole_number)
+from tarmac.functions.clean import (clamped_whole, is_missing, iso_date, missing_to_null, strip_decimals,
+                                    stripped_int, text_to_int, whole_number)
+from tarmac.operators.aggregate import carrier_airport_sums
+from tarmac.operators.rank import rank_against_airport
 from tarmac.plans.carrier import carrier_report
 from tarmac.plans.ranking import airport_ranking, carrier_sums_duckdb, ranking_duckdb
-from tarmac.schema import table_path
+from tarmac.schema import ROUTE_COLUMNS, table_path
 from tarmac.session import input_fingerprint, job_dir
 from tarmac.sources.committed import Committed, ensure_committed
 from tarmac.sources.files import read_csv_strings
 
 
-def prepare_route_extract(raw: DataFrame) -> DataFrame:
-    """The 11-column route extract, typed, one row per raw row."""
+def _route_values(raw: DataFrame) -> list[Column]:
+    """The typed columns of the route extract."""
     v = {c: missing_to_null(F.col(c)) for c in raw.columns}
-    return raw.select(
+    return [
         iso_date(v["fl_date"]).alias("fl_date"),
         text_to_int(v["month"]).alias("month"),
         v["op_unique_carrier"].alias("op_unique_carrier"),
@@ -42,7 +44,12 @@ def prepare_route_extract(raw: DataFrame) -> DataFrame:
         whole_number(v["cancelled"]).alias("cancelled"),
         v["cancellation_code"].alias("cancellation_code"),
         stripped_int(v["distance"]).alias("distance"),
-    )
+    ]
+
+
+def prepare_route_extract(raw: DataFrame) -> DataFrame:
+    """The 11-column route extract, typed, one row per raw row."""
+    return raw.select(*_route_values(raw))
 
 
 def prepare_delay_extract(raw: DataFrame) -> DataFrame:
@@ -60,6 +67,35 @@ def prepare_delay_extract(raw: DataFrame) -> DataFrame:
 _PREPARE = {"route": prepare_route_extract, "delay": prepare_delay_extract}
 
 
+def extract_value_audit(raw: DataFrame) -> DataFrame:
+    """Per column of the route extract: raw values that are missing, lost because they do not convert, and kept.
+
+    A value is lost where the extract has NULL although the raw text is not
+    missing.  All columns are counted in one pass over the raw rows.
+    """
+    wide = raw.select(*(is_missing(name).alias(f"{name}_missing") for name in ROUTE_COLUMNS), *_route_values(raw))
+    counts = wide.agg(F.count(F.lit(1)).alias("rows"), *(F.count(name).alias(name) for name in ROUTE_COLUMNS), *(
+        F.count_if(f"{name}_missing").alias(f"{name}_missing") for name in ROUTE_COLUMNS))
+    return counts.select(F.inline(F.array(*(F.struct(
+        F.lit(name).alias("column_name"), F.col(f"{name}_missing").alias("missing_count"),
+        (F.col("rows") - F.col(f"{name}_missing") - F.col(name)).alias("lost_count"), F.col(name).alias("kept_count"))
+        for name in ROUTE_COLUMNS))))
+
+
+def study_report(routes: DataFrame, delays: DataFrame) -> DataFrame:
+    """The carrier report of the route extract beside the airport ranking of the delay extract.
+
+    Rows without an airport have no airport mean to be compared with, so
+    their last three figures are NULL.
+    """
+    sums = carrier_airport_sums(delays, clamped_whole("dep_delay"), clamped_whole("arr_delay"), F.col("cancelled"))
+    ranking = rank_against_airport(sums).select(
+        F.col("op_unique_carrier").alias("_carrier"), F.col("origin").alias("_origin"), "avg_dep_delay",
+        *(F.when(F.col("origin").isNotNull(), F.col(name)).alias(name) for name in ("airport_avg_dep_delay", "dep_delay_diff", "rank")))
+    same = F.col("op_unique_carrier").eqNullSafe(F.col("_carrier")) & F.col("origin").eqNullSafe(F.col("_origin"))
+    return carrier_report(routes).join(ranking, same).drop("_carrier", "_origin")
+
+
 def extract_root(spark: SparkSession, raw_path: str, kind: str) -> str:
     """Output folder of one extract of one raw input."""
     return job_dir(spark, "extracts", input_fingerprint(spark, raw_path), kind)
@@ -108,6 +144,20 @@ def run_airport_ranking_end_to_end(spark: SparkSession, data_dir: str) -> DataFr
     return airport_ranking(extract.read(spark))
 
 
+def run_extract_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the route extract loses of the raw text rows, column by column."""
+    return extract_value_audit(spark.read.parquet(table_path(data_dir, "segment_text")))
+
+
+def study_from_csv(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Headed raw CSV files -> both extracts, each written once -> both reports side by side.
+
+    The files are read with line breaks inside quotes allowed, one task per file.
+    """
+    routes, delays = (materialize_csv_extract(spark, csv_path, kind, multi_line=True).read(spark) for kind in ("route", "delay"))
+    return study_report(routes, delays)
+
+
 # ------------------------------------------------------- DuckDB oracles
 
 # The missing-value tokens as a SQL list, written out independently of the
@@ -162,3 +212,21 @@ CARRIER_REPORT_END_TO_END_DUCKDB = (
 )
 AIRPORT_RANKING_END_TO_END_DUCKDB = ranking_duckdb(carrier_sums_duckdb(
     f"({PREPARE_DELAY_EXTRACT_DUCKDB}) WHERE origin IS NOT NULL"))
+EXTRACT_VALUE_AUDIT_DUCKDB = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, COUNT(*) FILTER (raw IS NULL) AS missing_count, "
+    "COUNT(*) FILTER (raw IS NOT NULL AND value IS NULL) AS lost_count, COUNT(value) AS kept_count "
+    f"FROM (SELECT {_m('r.' + c)} AS raw, e.{c} AS value FROM segment_text r POSITIONAL JOIN ({PREPARE_ROUTE_EXTRACT_DUCKDB}) e)"
+    for c in ("fl_date", "month", "op_unique_carrier", "op_carrier_fl_num", "origin", "dest", "dep_delay", "arr_delay",
+              "cancelled", "cancellation_code", "distance"))
+STUDY_FROM_CSV_DUCKDB = f"""
+WITH means AS (
+  SELECT op_unique_carrier, origin, COUNT(*) AS n, SUM(greatest(coalesce(dep_delay, 0), 0)) AS total
+  FROM ({PREPARE_DELAY_EXTRACT_DUCKDB}) GROUP BY op_unique_carrier, origin),
+compared AS (
+  SELECT op_unique_carrier, origin, total / n AS dep, CASE WHEN origin IS NOT NULL THEN
+         SUM(total) OVER (PARTITION BY origin) / SUM(n) OVER (PARTITION BY origin) END AS airport FROM means)
+SELECT r.*, c.dep AS avg_dep_delay, c.airport AS airport_avg_dep_delay, c.dep - c.airport AS dep_delay_diff,
+       CASE WHEN c.origin IS NOT NULL THEN CAST(1 + (SELECT COUNT(*) FROM compared o WHERE o.origin = c.origin AND o.dep < c.dep)
+       AS INTEGER) END AS rank
+FROM ({CARRIER_REPORT_END_TO_END_DUCKDB}) r JOIN compared c
+ON r.op_unique_carrier IS NOT DISTINCT FROM c.op_unique_carrier AND r.origin IS NOT DISTINCT FROM c.origin"""
