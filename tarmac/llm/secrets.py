@@ -44,6 +44,8 @@ BASE_KINDS = (
     Kind("access", "AKIA[A-Z0-9]+", lambda found: F.length(found) >= 16),
     Kind("hex", "[0-9a-f]{32,}", lambda found: F.lit(True)),
 )
+#: Lengths that are added up one after another.
+_SUMMED_TOGETHER = 256
 _LONG_STRING = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+"
 #: Whole strings too short to be reported or of letters only, with the word that follows after a space.
 _ORDINARY_STRING = ("(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{3,15}|[A-Za-z]{16,})(?![A-Za-z0-9+/_-])"
@@ -55,25 +57,47 @@ def random_kind(model: RatioModel) -> Kind:
     return Kind("random", _LONG_STRING, lambda found: model.score(found) >= MIN_RATIO)
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _totals_before(lengths: Column) -> Column:
+    """The sum of all elements before each one.
+
+    Appending copies an array, so the sums are made in groups: the time grows
+    with the number of elements, not with its square.
+    """
+    def running(values: Column, start: Column) -> Column:
+        def step(state: Column, value: Column) -> Column:
+            return F.struct((state["at"] + value).alias("at"), F.array_append(state["found"], state["at"]).alias("found"))
+
+        return F.aggregate(values, F.struct(start.alias("at"), F.expr("CAST(array() AS array<int>)").alias("found")), step,
+                           lambda state: state["found"])
+
+    groups = F.transform(F.sequence(F.lit(0), F.floor(F.size(lengths) / _SUMMED_TOGETHER).cast("int")),
+                         lambda group: F.slice(lengths, group * _SUMMED_TOGETHER + 1, F.lit(_SUMMED_TOGETHER)))
+    total = lambda values: F.aggregate(values, F.lit(0), lambda sum_, value: sum_ + value)
+    return _bound(groups, lambda groups: F.flatten(F.zip_with(groups, running(F.transform(groups, total), F.lit(0)), running)))
+
+
 def _spans(text: Column, kind: Kind, order: int) -> Column:
     """Matches of one kind as (start, order, end) in code points, end exclusive.
 
     The text is split at the matches, and the lengths of both are added up.
     """
-    none = F.expr("CAST(array() AS array<struct<start: int, order: int, end: int>>)")
-    matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    parts = F.arrays_zip(F.split(text, kind.pattern, -1).alias("before"), matches.alias("found"))
+    def span(match: Column, start: Column) -> Column:
+        return F.when(kind.holds(match), F.struct(start.alias("start"), F.lit(order).alias("order"), (start + F.length(match)).alias("end")))
 
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["before"])
-        end = start + F.coalesce(F.length(part["found"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"))
-        return F.struct(end.alias("at"), F.when(part["found"].isNotNull() & kind.holds(part["found"]),
-                                                F.array_append(state["spans"], span))
-                        .otherwise(state["spans"]).alias("spans"))
+    def all_spans(matches: Column) -> Column:
+        before = F.transform(F.split(text, kind.pattern, -1), F.length)
+        lengths = F.flatten(F.zip_with(before, F.transform(matches, F.length), lambda gap, match: F.array(gap, F.coalesce(match, F.lit(0)))))
+        # Gaps and matches take turns: a match follows every gap but the last.
+        starts = F.filter(_bound(lengths, _totals_before), lambda _, i: i % 2 == 1)
+        return F.filter(F.zip_with(matches, F.slice(starts, F.lit(1), F.size(matches)), span), lambda found: found.isNotNull())
 
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda state: state["spans"])
-    return F.when(text.rlike(kind.pattern), found).otherwise(none)
+    none = F.expr("CAST(array() AS array<struct<start: int, order: int, end: int>>)")
+    return F.when(text.rlike(kind.pattern), _bound(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), all_spans)).otherwise(none)
 
 
 def joined_strings(spark: SparkSession) -> DataFrame:
@@ -95,7 +119,7 @@ def labelled_strings(documents: DataFrame) -> DataFrame:
 
     Random strings are digests written in three alphabets.  Ordinary strings
     are numbers, drawn lines, paths and identifiers of common words, and the
-    whole strings of ``SAMPLED_DOCUMENTS`` documents, chosen by hash, without
+    whole strings of about ``SAMPLED_DOCUMENTS`` documents, chosen by hash where they are read, without
     the matches of the known kinds and joined with the next word where only a
     space lies between.  Documents without any path or identifier thus do not
     make those of later texts look random.
@@ -112,10 +136,8 @@ def labelled_strings(documents: DataFrame) -> DataFrame:
     rest = F.col("text")
     for kind in BASE_KINDS:
         rest = F.regexp_replace(rest, kind.pattern, " ")
-    words = (documents.where("text IS NOT NULL").select("doc_id", "text")
-             .orderBy(F.xxhash64("doc_id", F.length("text"))).limit(SAMPLED_DOCUMENTS)
-             .repartition(SAMPLED_DOCUMENTS // 10, "doc_id")
-             .select(F.explode(F.regexp_extract_all(rest, F.lit(_ORDINARY_STRING), F.lit(0))).alias("text")))
+    chosen = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(max(documents.count(), 1))) < SAMPLED_DOCUMENTS
+    words = (documents.where("text IS NOT NULL").where(chosen).select(F.explode(F.regexp_extract_all(rest, F.lit(_ORDINARY_STRING), F.lit(0))).alias("text")))
     return random.unionByName(numbers).unionByName(made).unionByName(
         words.select(F.translate("text", " ", "_").alias("text"), F.lit(False).alias("label")))
 
@@ -125,8 +147,17 @@ def fit_random_strings(documents: DataFrame) -> RatioModel:
     return fit_ratio(labelled_strings(documents), TOKEN_ALPHABET)
 
 
+def _replaced(text: Column, kind: Kind, by: Callable[[Column], Column]) -> Column:
+    """``text`` with every match of one kind replaced."""
+    def join(before: Column, found: Column) -> Column:
+        return F.concat(before, F.when(found.isNull(), "").when(kind.holds(found), by(found)).otherwise(found))
+
+    parts = F.zip_with(F.split(text, kind.pattern, -1), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), join)
+    return F.when(text.rlike(kind.pattern), F.array_join(parts, "")).otherwise(text)
+
+
 def find_secrets(documents: DataFrame) -> DataFrame:
-    """Add ``base`` and ``extra`` to every row: spans of the known kinds, and of random strings elsewhere.
+    """Add ``base`` and ``extra`` to every row: spans of the known kinds, and of random strings in the rest of the text.
 
     ``documents`` needs doc_id and text; its row is returned in ``row``.
     Spans are (start, order, end), sorted, with ``order`` the position of their
@@ -134,10 +165,11 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     searched alike; an empty table gives an empty result.
     """
     text = F.coalesce(F.col("row.text"), F.lit(""))
-    apart = lambda span: ~F.exists("base", lambda base: (span["start"] < base["end"]) & (base["start"] < span["end"]))
-    return (documents.select(F.struct("*").alias("row"))
-            .withColumn("base", F.array_sort(F.concat(*(_spans(text, kind, order) for order, kind in enumerate(BASE_KINDS)))))
-            .withColumn("extra", F.filter(_spans(text, random_kind(fit_random_strings(documents)), len(BASE_KINDS)), apart)))
+    found = documents.select(F.struct("*").alias("row")).withColumn("rest", text).withColumn(
+        "base", F.array_sort(F.concat(*(_spans(text, kind, order) for order, kind in enumerate(BASE_KINDS)))))
+    for kind in BASE_KINDS:
+        found = found.withColumn("rest", _replaced(F.col("rest"), kind, lambda match: F.repeat(F.lit(" "), F.length(match))))
+    return found.withColumn("extra", _spans(F.col("rest"), random_kind(fit_random_strings(documents)), len(BASE_KINDS))).drop("rest")
 
 
 def _listed(spans: Column) -> Column:
@@ -152,27 +184,25 @@ def secret_report(documents: DataFrame) -> DataFrame:
     ``spans`` lists kind:start:end by start, joined by commas; ``base_sha256``
     is the digest of that list without the random strings.
     """
-    counts = [F.size(F.filter("base", lambda span, order=order: span["order"] == order)).cast("bigint")
-              .alias(f"n_{kind.name}") for order, kind in enumerate(BASE_KINDS)]
+    def count(order: int) -> Column:
+        return F.size(F.filter("base", lambda span: span["order"] == order)).cast("bigint")
+
+    counts = [count(order).alias(f"n_{kind.name}") for order, kind in enumerate(BASE_KINDS)]
     return find_secrets(documents.select("doc_id", "text")).select(
         "row.doc_id", *counts, F.sha2(_listed(F.col("base")), 256).alias("base_sha256"),
         _listed(F.array_sort(F.concat("base", "extra"))).alias("spans"))
 
 
-def _masked(text: Column, kind: Kind) -> Column:
-    """``text`` with the matches of one kind replaced."""
-    def join(before: Column, found: Column) -> Column:
-        return F.concat(before, F.when(found.isNull(), "").when(kind.holds(found), MASK).otherwise(found))
-
-    parts = F.zip_with(F.split(text, kind.pattern, -1), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), join)
-    return F.when(text.rlike(kind.pattern), F.array_join(parts, "")).otherwise(text)
-
-
 def mask_secrets(documents: DataFrame) -> DataFrame:
-    """``documents`` with every secret in ``text`` replaced by ``MASK``; no row is dropped."""
+    """``documents`` with every secret in ``text`` replaced by ``MASK``; no row is dropped.
+
+    Null and empty texts stay as they are; long texts are searched whole;
+    repeated rows are masked alike; an empty table gives an empty result; all
+    other columns, whatever their names, are returned unchanged.
+    """
     text = F.col("text")
     for kind in (*BASE_KINDS, random_kind(fit_random_strings(documents))):
-        text = _masked(text, kind)
+        text = _replaced(text, kind, lambda _: F.lit(MASK))
     return documents.withColumn("text", text)
 
 

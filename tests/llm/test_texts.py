@@ -58,13 +58,29 @@ def test_crowded_variants_lose_no_link(spark, monkeypatch, limit, distance):
     assert [found.get(i, i) for i in range(len(values))] == group
 
 
-def test_secrets_match_a_plain_search(odd, none):
-    texts = {row[0]: row[1] or "" for row in ROWS}
-    pattern = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
-    for row in secrets.secret_report(odd).collect():
-        spans = [f"assign:{m.start()}:{m.end()}" for m in pattern.finditer(texts[row["doc_id"]]) if len(m[2]) >= 8]
-        assert row["base_sha256"] == hashlib.sha256(",".join(spans).encode()).hexdigest()
-        assert row["n_assign"] == len(spans)
+_ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+
+
+def _known_spans(text):
+    """Spans of the three known kinds by a plain search, as (start, kind's place, end)."""
+    return sorted([(m.start(), 0, m.end()) for m in _ASSIGNED.finditer(text) if len(m[2]) >= 8]
+                  + [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
+                  + [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32])
+
+
+def test_secrets_match_a_plain_search(spark, odd, none):
+    # Invented credentials: each kind alone, several in one text, kinds inside each other, and matches that are too short.
+    key, digest = "AKIA" + "Q7Z2" * 4, hashlib.sha256(b"made up").hexdigest()
+    texts = [digest, key, "token: abcdefgh", f"é {digest} {key} {digest[:40]} Secret='a' api_key=\"{digest}\" AKIA123 {digest[:31]} passwd = {key}",
+             f"{digest} " * 700, f"{key}\npassword:12345678 " * 300, f"x{digest}y\U0001f600{digest}"]
+    table = odd.unionByName(spark.createDataFrame([(100 + i, text, "", "", 0) for i, text in enumerate(texts)], SCHEMA))
+    expected = {row[0]: row[1] or "" for row in ROWS} | {100 + i: text for i, text in enumerate(texts)}
+    for row in secrets.secret_report(table).collect():
+        spans = _known_spans(expected[row["doc_id"]])
+        listed = [f"{('assign', 'access', 'hex')[kind]}:{start}:{end}" for start, kind, end in spans]
+        assert [row["n_assign"], row["n_access"], row["n_hex"]] == [sum(kind == place for _, kind, _ in spans) for place in range(3)]
+        assert row["base_sha256"] == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert set(listed) <= set(row["spans"].split(",")) or not listed
     assert secrets.secret_report(none).count() == 0
     masked = {row["doc_id"]: row for row in secrets.mask_secrets(odd).collect()}
     assert masked[9]["text"] == "[SECRET] and <|im_end|>" and masked[5]["text"] == LONG and masked[3]["text"] is None
