@@ -25,6 +25,8 @@ from tarmac.session import job_dir
 FREQUENT_SHARE = 1_000
 #: Documents that are compared with one copy of their original.
 COMPARED_TOGETHER = 10_000
+#: Size of the table of bits that tells most texts without copies, in words of 64 bits.
+FILTER_WORDS = 1 << 16
 _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -82,9 +84,25 @@ def _is_first() -> Column:
     return (F.col("file") == F.col("first.file")) & (F.col("row") == F.col("first.row"))
 
 
+def _may_have_copies(entries: DataFrame) -> Column:
+    """False only for digests of one document, so that few of their texts are sent anywhere.
+
+    A table of bits, of one size whatever the corpus, marks the digests that
+    occur more than once.
+    """
+    place = F.pmod(F.xxhash64("digest"), F.lit(64 * FILTER_WORDS))
+    word, bit = F.floor(place / 64).cast("int"), (place % 64).cast("int")
+    marked = (entries.where("n > 1").groupBy(word.alias("word"))
+              .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))).collect())
+    words = ["0"] * FILTER_WORDS
+    for number, bits in marked:
+        words[number] = str(bits)
+    return F.call_function("getbit", F.get(F.split(F.lit(",".join(words)), ",").cast("array<bigint>"), word), bit) == 1
+
+
 def _false_hits(rows: DataFrame, entries: DataFrame, documents: int) -> DataFrame:
     """Digests of rows whose text is not that of the document first seen with the same digest."""
-    hits = _with_entries(rows, entries.where("n > 1"), documents).withColumn("parts", F.col("n") / COMPARED_TOGETHER + 1)
+    hits = _with_entries(rows.where(_may_have_copies(entries)), entries.where("n > 1"), documents).withColumn("parts", F.col("n") / COMPARED_TOGETHER + 1)
     originals = hits.where(_is_first()).select(
         "digest", F.col("text").alias("original"), F.explode(F.sequence(F.lit(0), F.col("parts").cast("int") - 1)).alias("part"))
     copies = hits.where(~_is_first()).select("digest", "text", F.pmod(F.xxhash64("file", "row"), F.col("parts").cast("int")).cast("int").alias("part"))
