@@ -12,6 +12,7 @@ rank among the pieces of equal length.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -29,7 +30,7 @@ WINDOW = 4096
 END_OF_DOCUMENT = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Distinct words whose ids a Python worker keeps.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 #: Words encoded and documents cut at once; encodings take far more room than their ids.
 _ENCODED_TOGETHER, _CUT_TOGETHER = 1_000, 100
 #: A control character that is a token of its own, set between words that are encoded as one text.
@@ -38,6 +39,20 @@ _MARK = "\x01"
 RANKED_TOGETHER = 100_000
 
 
+#: ASCII punctuation between a letter or digit and white space.
+_ENDING = re.compile(rb"([0-9a-z])([!-/:-@\[-`{-~]+)(?=\s|\Z)")
+
+
+def plain_words(text: bytes) -> list[bytes]:
+    """The words of a text as few different ones: A-Z in lower case, and punctuation that ends a word apart from it.
+
+    Tokenizers that ignore case and never join letters with punctuation give
+    them the same ids.  Texts with special tokens, which are written in lower
+    case, or with combining accents, which join some small letters only, stay as they are.
+    """
+    return (text if b"<|" in text or b"\xcc" in text else _ENDING.sub(rb"\1 \2", text.lower())).split()
+
+
 def default_tokenizer() -> str:
     """The tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -59,6 +74,9 @@ class WordIds:
         if len(mark) != 1 or marked.tolist() != [*self._encode("a"), *mark, *self._encode("b")]:
             raise ValueError("the tokenizer does not split texts at white space")
         self._mark = mark[0]
+        sample = "Abc, DEF... X9) it's"
+        same = self._encode(sample).tolist() == self._encode(" ".join(word.decode() for word in plain_words(sample.encode()))).tolist()
+        self._words = plain_words if same else bytes.split
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
@@ -71,7 +89,7 @@ class WordIds:
         self._ids.update(zip(words, map(data.__getitem__, cuts), strict=True))
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
-        split = [text.split() for text in texts]
+        split = list(map(self._words, texts))
         missing = list(set().union(*split).difference(self._ids))
         plain = [word for word in missing if _MARK.encode() not in word]
         for start in range(0, len(plain), _ENCODED_TOGETHER):

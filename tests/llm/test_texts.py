@@ -238,6 +238,7 @@ def test_words_encoded_together_keep_their_ids():
     # Made-up words with the mark that separates words, and with control tokens.
     tokenizer = Tokenizer.from_file(packing.default_tokenizer())
     word_ids = packing.WordIds(tokenizer.to_str())
-    texts = ["", " \x01 a", "x\x01y \x01\x01 <|endoftext|> b<|startoftext|>c", "é ́a b　c \x1c \x00 it's"]
+    texts = ["", " \x01 a", "x\x01y \x01\x01 <|endoftext|> b<|startoftext|>c", "é ́a b　c \x1c \x00 it's",
+             "Blend, BLEND. (Blend) x!?, dogs' s it's. 3.14, a\x1c. A-b- _c_ é, É. \"", "J\u030c, T\u0308. h\u0331", "A<|ENDOFTEXT|>, b<|endoftext|>. C"]
     expected = [np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
     assert word_ids([text.encode() for text in texts]) == expected
