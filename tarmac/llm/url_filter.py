@@ -17,7 +17,7 @@ from tarmac.llm.markov import Alphabet, RatioModel, fit_ratio
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Letters, one symbol for all digits, and the marks that structure an address.
-ADDRESS_ALPHABET = Alphabet(_LOWER + "0./-_=%~:@", 3)
+ADDRESS_ALPHABET = Alphabet(_LOWER + "0./-_=%~:@?&#", 3)
 #: Scores are counted in steps of this width to find the threshold.
 _STEP = 0.01
 
@@ -62,8 +62,8 @@ def _longest_rule(rules: tuple[Rule, ...], value: str) -> Column:
 
 
 def _address() -> Column:
-    """Host and path as the models read them: lower case, every digit as 0."""
-    return F.translate(F.concat("host", "path"), _UPPER + "123456789", _LOWER + "000000000")
+    """The whole url as the models read it: lower case, every digit as 0."""
+    return F.translate(F.coalesce("url", F.lit("")), _UPPER + "123456789", _LOWER + "000000000")
 
 
 def _per_character(model: RatioModel) -> Column:
@@ -71,7 +71,7 @@ def _per_character(model: RatioModel) -> Column:
 
 
 def fit_filter(judged: DataFrame) -> tuple[RatioModel, float]:
-    """Models and threshold from rows with host, path and ``allow`` (null rows are not used).
+    """Models and threshold from rows with url, host, path and ``allow`` (null rows are not used).
 
     The threshold leaves the smallest sum of the two error rates.  With one
     class or none it is 0.
@@ -93,12 +93,12 @@ def filter_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
     Returns page_id, host, path, rule (the longest that fits, else null),
     score (log-likelihood ratio per character, positive like accepted
-    addresses) and verdict (``allow`` or ``block``).  A null url or one without
-    ``://`` has an empty host and path, fits no rule and scores 0; repeated rows
-    are judged alike; an empty table gives an empty result; other columns are
+    addresses) and verdict (``allow`` or ``block``).  The models read the whole
+    url, query and fragment included.  A null url or one without ``://`` has an
+    empty host and path and fits no rule; a null or empty one scores 0; repeated rows are judged alike; an empty table gives an empty result; other columns are
     ignored.
     """
-    judged = (pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
+    judged = (pages.select("page_id", "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
               .withColumn("rule", _longest_rule(rules, "rule").cast("string"))
               .withColumn("allow", _longest_rule(rules, "allow").cast("boolean")))
     model, threshold = fit_filter(judged)

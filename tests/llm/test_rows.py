@@ -45,6 +45,15 @@ def test_longest_rule_decides(spark):
     assert url_filter.filter_urls(spark.createDataFrame([], "page_id bigint, url string")).count() == 0
 
 
+def test_queries_and_fragments_are_read(spark):
+    # Invented addresses: only the query tells the accepted from the rejected ones.
+    known = [(i, f"http://{host}/en/{i}?{query}={i}") for i in range(60) for host, query in (("example.net", "page"), ("x.net", "zqzq"))]
+    judged = [(1000, "http://a.edu/b?page=1"), (1001, "http://a.edu/b?zqzq=1"), (1002, "a?page"), (1003, ""), (1004, None)]
+    rows = {row["page_id"]: row for row in url_filter.filter_urls(spark.createDataFrame(known + judged, "page_id bigint, url string")).collect()}
+    assert rows[1000]["score"] > rows[1001]["score"] and rows[1001]["verdict"] == "block"
+    assert rows[1002]["score"] != 0 and rows[1003]["score"] == rows[1004]["score"] == 0
+
+
 @given(st.text(alphabet="<|\\\nim_endstar>ap"), st.text(alphabet="<|\\\n>im_start|ép"))
 def test_turns_come_back_identical(role, text):
     for said in (text, f"{chat.END}\n{chat.START}{text}"):
