@@ -1,11 +1,10 @@
 """Document fingerprints that estimate likeness and containment.
 
 A fingerprint keeps every shingle hash below a fixed fraction of the hash
-range.  It grows with its text, so a short text can be found inside a long
-one, and the fingerprint of several texts is the union of theirs.  A short
-text would keep few or no hashes; its limit is raised until ``LEAST_HASHES``
-are kept or the text has no more.  Two fingerprints are compared below the
-lower of their limits, where both are complete.
+range, the same for all texts.  It grows with its text, so a short text can be
+found inside a long one, and the fingerprint of several texts is the union of
+theirs.  A very short text may keep no hash; then there is nothing to compare
+and no estimate.
 """
 
 from __future__ import annotations
@@ -24,8 +23,7 @@ from tarmac.llm.simhash import shingle_hashes
 
 SHINGLE_WORDS = 5
 #: One hash in so many is kept.
-SCALE = 16
-LEAST_HASHES = 64
+SCALE = 4
 #: Documents in an interval of ids, and the most intervals.
 INTERVAL_DOCUMENTS, MOST_INTERVALS = 1_000, 10_000
 _TOP = 1 << 64
@@ -33,51 +31,39 @@ _TOP = 1 << 64
 
 @dataclass(frozen=True)
 class Sketch:
-    """All distinct shingle hashes below ``limit``, in ascending order."""
+    """All distinct shingle hashes in the lowest ``1 / SCALE`` of the hash range, in ascending order."""
 
-    limit: int
     hashes: np.ndarray
 
     @classmethod
-    def of(cls, text: bytes, scale: int = SCALE, least: int = LEAST_HASHES) -> Sketch:
-        hashes = np.unique(shingle_hashes(text, SHINGLE_WORDS))
-        limit = _TOP // scale
-        kept = int(np.searchsorted(hashes, np.uint64(limit)))
-        if kept < least:
-            kept = min(least, len(hashes))
-            limit = _TOP if kept == len(hashes) else int(hashes[kept])
-        return cls(limit, hashes[:kept])
-
-    def below(self, limit: int) -> np.ndarray:
-        return self.hashes if limit >= self.limit else self.hashes[:np.searchsorted(self.hashes, np.uint64(limit))]
+    def of(cls, text: bytes) -> Sketch:
+        hashes = shingle_hashes(text, SHINGLE_WORDS)
+        return cls(np.unique(hashes[hashes < np.uint64(_TOP // SCALE)]))
 
     def merge(self, other: Sketch) -> Sketch:
         """The sketch of both texts together."""
-        limit = min(self.limit, other.limit)
-        return Sketch(limit, np.union1d(self.below(limit), other.below(limit)))
-
-    def likeness(self, other: Sketch) -> float:
-        """Estimated share of common shingles among all of both; 1 for two texts without any."""
-        limit = min(self.limit, other.limit)
-        mine, theirs = self.below(limit), other.below(limit)
-        common = len(np.intersect1d(mine, theirs, assume_unique=True))
-        every = len(mine) + len(theirs) - common
-        return common / every if every else float(self.limit == other.limit)
-
-    def contained_in(self, other: Sketch) -> float:
-        """Estimated share of this text's shingles that the other has too; 1 for a text without any."""
-        limit = min(self.limit, other.limit)
-        mine = self.below(limit)
-        return len(np.intersect1d(mine, other.below(limit), assume_unique=True)) / len(mine) if len(mine) else 1.0
+        return Sketch(np.union1d(self.hashes, other.hashes))
+
+    def _common(self, other: Sketch) -> int:
+        return len(np.intersect1d(self.hashes, other.hashes, assume_unique=True))
+
+    def likeness(self, other: Sketch) -> float | None:
+        """Estimated share of common shingles among all of both; None if neither text kept any."""
+        common = self._common(other)
+        every = len(self.hashes) + len(other.hashes) - common
+        return common / every if every else None
+
+    def contained_in(self, other: Sketch) -> float | None:
+        """Estimated share of this text's shingles that the other has too; None if this text kept none."""
+        return self._common(other) / len(self.hashes) if len(self.hashes) else None
 
     def __str__(self) -> str:
-        """The limit, a colon and the hashes, in hexadecimal digits."""
-        return f"{self.limit:x}:{self.hashes.astype('>u8').tobytes().hex()}"
+        """The hashes, 16 hexadecimal digits each."""
+        return self.hashes.astype(">u8").tobytes().hex()
 
     @classmethod
     def parse(cls, text: str) -> Sketch:
-        limit, _, hashes = text.partition(":")
-        return cls(int(limit, 16), np.frombuffer(bytes.fromhex(hashes), ">u8").astype(np.uint64))
+        return cls(np.frombuffer(bytes.fromhex(text), ">u8").astype(np.uint64))
 
 
 def fingerprint_documents(documents: DataFrame) -> DataFrame:
@@ -122,7 +108,7 @@ def _with_successors(documents: DataFrame) -> DataFrame:
         "position bigint, interval bigint")
     following = texts.join(F.broadcast(extra), "position").withColumn("follows", F.lit(True))
     return (dealt.withColumn("follows", F.lit(False)).unionByName(following)
-            .repartition("interval").sortWithinPartitions("interval", "follows", "position", "text")
+            .repartition(len(firsts) // 2 + 1, "interval").sortWithinPartitions("interval", "follows", "position", "text")
             .select("interval", "follows", "doc_id", "text"))
 
 
@@ -136,8 +122,13 @@ def _edit_row(doc_id: int | None, text: str, sketch: Sketch, next_text: str, nex
     replaced = len(text) // 4
     edited = (text[:len(text) - replaced] + next_text[:replaced]).encode()
     edited_sketch = Sketch.of(edited)
+
+    def likeness(other: Sketch, same: bool) -> float:
+        estimate = sketch.likeness(other)
+        return float(same) if estimate is None else estimate
+
     return (doc_id, len(text), hashlib.sha256(edited).hexdigest(), str(sketch), str(edited_sketch),
-            sketch.likeness(edited_sketch), sketch.likeness(next_sketch))
+            likeness(edited_sketch, text.encode() == edited), likeness(next_sketch, text == next_text))
 
 
 def edit_likeness(documents: DataFrame) -> DataFrame:
@@ -147,7 +138,8 @@ def edit_likeness(documents: DataFrame) -> DataFrame:
     replaced by the first as many of the next document by doc_id.  Returns
     doc_id, n_chars, edited_sha256, both fingerprints, ``near_edited`` (likeness
     to the edited text) and ``near_next`` (likeness to the next document).
-    Null texts count as empty; rows with an equal doc_id follow each other by
+    Where neither text is long enough for an estimate, equal texts have
+    likeness 1 and others 0.  Null texts count as empty; rows with an equal doc_id follow each other by
     text; a single document is its own next; an empty table gives an empty
     result; other columns are ignored.
     """

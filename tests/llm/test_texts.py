@@ -156,17 +156,39 @@ def test_windows_are_filled_as_far_as_lengths_allow():
     assert placed == counts
 
 
-def test_sketches_estimate_likeness(odd, none):
+def _shingles(text):
+    words = text.lower().split()
+    return {" ".join(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+
+
+def test_sketches_estimate_likeness(spark, odd, none):
     rows = sketches.edit_likeness(odd).collect()
     assert len(rows) == len(ROWS) and sketches.edit_likeness(none).count() == 0
     found = {row["doc_id"]: row for row in rows}
     assert found[1]["fingerprint"] == found[2]["fingerprint"] and found[1]["near_next"] == 1
-    edited = LONG[:len(LONG) - len(LONG) // 4] + ROWS[7][1]
-    assert hashlib.sha256(edited.encode()).hexdigest() in {row["edited_sha256"] for row in rows if row["doc_id"] == 5}
-    half = sketches.Sketch.of(" ".join(LONG.split()[:20_000]).encode())
-    whole = sketches.Sketch.of(LONG.encode())
-    assert half.contained_in(whole) == 1 and 0.15 < half.likeness(whole) < 0.3
+    assert found[3]["near_next"] == 1 and found[4]["near_next"] == 0
+    # Every column against a plain computation, likeness within the error of its estimate.
+    random = np.random.default_rng(2)
+    texts = [" ".join(random.choice(["ab", "cd é", "ef", "gh", "ij", "kl"], random.integers(0, 900))) for _ in range(60)]
+    table = spark.createDataFrame([(3 * i, text, "", "", 0) for i, text in enumerate(texts)], SCHEMA)
+    for row in sketches.edit_likeness(table.repartition(3)).collect():
+        text, after = (texts[(row["doc_id"] // 3 + step) % len(texts)] for step in (0, 1))
+        edited = text[:len(text) - len(text) // 4] + after[:len(text) // 4]
+        assert row["n_chars"] == len(text) and row["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
+        for near, other in (("near_edited", edited), ("near_next", after)):
+            mine, theirs = _shingles(text), _shingles(other)
+            every = len(mine | theirs)
+            if every > 100:
+                assert abs(row[near] - len(mine & theirs) / every) < 4 / (every / 4) ** 0.5
+
+
+def test_sketches_find_short_texts_in_long_ones():
+    half, whole = (sketches.Sketch.of(" ".join(LONG.split()[:n]).encode()) for n in (20_000, 90_000))
+    short, other = sketches.Sketch.of(b"a b c d"), sketches.Sketch.of(b" ".join(b"z%d" % i for i in range(200)))
+    assert half.contained_in(whole) == 1 and 0.15 < half.likeness(whole) < 0.3 and other.contained_in(whole) == 0
     assert str(half.merge(whole)) == str(whole) == str(sketches.Sketch.parse(str(whole)))
+    empty = sketches.Sketch.of(b"")
+    assert empty.contained_in(whole) is None and empty.likeness(empty) is None and len(short.hashes) <= 1
 
 
 def test_toxic_words_are_learnt(spark, monkeypatch):
