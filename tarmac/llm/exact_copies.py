@@ -27,7 +27,11 @@ FREQUENT_SHARE = 1_000
 COMPARED_TOGETHER = 10_000
 #: Size of the table of bits that tells most texts without copies, in words of 64 bits.
 FILTER_WORDS = 1 << 16
-_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk; without allocating in advance, which would take megabytes for every partition of a small state.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -55,14 +59,17 @@ def remember_texts(spark: SparkSession, path: str, schema: StructType, state_dir
     doc_id, null last: doc_id, file and row) and ``n``, the documents that have it.
     """
     own = spark.newSession()
-    own.conf.set("spark.sql.streaming.stateStore.providerClass", _STATE_STORE)
-    own.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    for name, value in (_STATE_STORE | {"spark.sql.shuffle.partitions": spark.conf.get("spark.sql.shuffle.partitions")}).items():
+        own.conf.set(name, value)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "file", "row"))
     seen = _located(own.readStream.schema(schema).parquet(path)).groupBy("digest").agg(first.alias("first"), F.count(F.lit(1)).alias("n"))
     (seen.writeStream.format("noop").outputMode("update").option("checkpointLocation", state_dir)
      .trigger(availableNow=True).start().awaitTermination())
-    return spark.read.format("statestore").load(state_dir).select(
-        "key.digest", F.col("value.min").alias("first"), F.col("value.count").alias("n"))
+    # The state is read once, by the session with its settings.
+    entries = job_dir(spark, "remembered_texts", uuid.uuid4().hex)
+    own.read.format("statestore").load(state_dir).select(
+        "key.digest", F.col("value.min").alias("first"), F.col("value.count").alias("n")).write.parquet(entries)
+    return spark.read.parquet(entries)
 
 
 def _with_entries(rows: DataFrame, entries: DataFrame, documents: int) -> DataFrame:
