@@ -13,6 +13,9 @@ Each module holds one operator with its own interface and, at its end, a
 ``mixing``        source shares by target weight
 ``packing``       fixed-length token sequences
 ``chat``          chat transcripts with a loss mask
+``manifest``      Merkle manifest with a proof for every record
+``lexical_search``  documents ranked by the rare words they share with a query
+``exact_copies``  groups of equal texts, by a stream with disk-backed state
 
 Nothing outside this subpackage imports it.
 """
