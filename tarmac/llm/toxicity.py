@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.llm.checkpoints import checkpointed
+
 #: Words in a window, and from one window to the next.
 WINDOW, STEP = 48, 32
 #: Hidden units of each direction, and numbers that stand for a word and for its characters.
@@ -26,6 +28,8 @@ HIDDEN, WORD_DIMS, CHAR_DIMS = 8, 8, 8
 WORD_BUCKETS, TRIGRAM_BUCKETS = 1 << 13, 1 << 13
 #: Labelled documents of each class that the network learns from at most, chosen by hash.
 TRAINED_PER_CLASS = 1_500
+#: Bytes of text that the chosen documents of a class have at most, all together.
+TRAINED_BYTES_PER_CLASS = 128 << 20
 TRAINING_STEPS, BATCH_DOCUMENTS, BATCH_WINDOWS = 500, 64, 6
 #: Distinct words that a Python worker keeps ready.
 CACHED_WORDS = 300_000
@@ -323,12 +327,24 @@ def calibrate(logits: np.ndarray, toxic: np.ndarray, prior: float) -> tuple[floa
     return float(max(line[0], 0.05)), float(line[1])
 
 
+def within_budget(sizes: Iterable[tuple[int, int, int]], budget: int) -> list[int]:
+    """Ranks of the (class, rank, bytes) that fit ``budget`` for each class, lowest ranks first."""
+    left, fitting = {}, []
+    for label, rank, size in sorted(sizes):
+        if size <= left.setdefault(label, budget):
+            left[label] -= size
+            fitting.append(rank)
+    return fitting
+
+
 def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Train on documents (doc_id, text) that ``labels`` (doc_id, toxic) marks with 0 or 1.
 
     At most ``TRAINED_PER_CLASS`` documents of each class are used, chosen by
-    a hash of their id; a fifth of them is kept from training to calibrate the
-    scores.  Without both classes every score is one half.
+    a hash of their id, and of these only as many as have
+    ``TRAINED_BYTES_PER_CLASS`` together, so that the sample fits the Spark
+    driver however long texts are.  A fifth of them is kept from training to
+    calibrate the scores.  Without both classes every score is one half.
     """
     known = (labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
              .select("doc_id", F.col("toxic").cast("int").alias("toxic")))
@@ -336,8 +352,11 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     rank = F.xxhash64("doc_id")
     chosen = [known.where(F.col("toxic") == label).orderBy(rank, "doc_id").limit(TRAINED_PER_CLASS) for label in (0, 1)]
     # Two bounded samples: small enough to send to every task.
-    rows = (documents.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-            .join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").select("text", "toxic", rank.alias("rank")).collect())
+    sample = checkpointed(documents.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+                          .join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").select("text", "toxic", rank.alias("rank")))
+    sizes = sample.groupBy("toxic", "rank").agg(F.sum(F.octet_length("text")).alias("size")).collect()
+    fitting = within_budget([(row["toxic"], row["rank"], row["size"]) for row in sizes], TRAINED_BYTES_PER_CLASS)
+    rows = sample.where(F.col("rank").isin(fitting)).select("text", "toxic", "rank").collect()
     rows.sort(key=lambda row: (row["rank"], row["text"]))
     texts, toxic = [bytes(row["text"]) for row in rows], np.array([row["toxic"] for row in rows], np.int64)
     held = np.arange(len(rows)) % 5 == 0

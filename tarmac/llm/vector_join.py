@@ -20,7 +20,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.checkpoints import checkpointed
@@ -32,6 +32,8 @@ EXTENT_AXES, ORDER_AXES = 16, 4
 BLOCK_VECTORS = 512
 #: Intervals this short are compared without halving them again.
 COMPARED_AT_ONCE = 64
+#: Leading axes whose cells spread blocks over tasks, and shares that the blocks of a cell are dealt into.
+MEETING_AXES, SHARES = 2, 16
 #: Slack for rounding when distances on the axes are compared.
 _SLACK = 1e-9
 
@@ -193,17 +195,47 @@ def _compare(pairs: DataFrame, dims: int, axes: np.ndarray, min_cosine: float) -
     return pairs.mapInArrow(compare, "node bigint, links bigint, other bigint")
 
 
+def _cells(name: str, reach: float, ahead: int = 0) -> list[Column]:
+    """Grid cells, on the leading axes, of the corner ``name`` of a block's extent; slightly wider than ``reach``."""
+    return [F.floor(F.coalesce(F.get(name, F.lit(axis)), F.lit(0.0)) / (reach + 1e-6)).cast("int") + ahead
+            for axis in range(MEETING_AXES)]
+
+
 def _near_pairs(blocks: DataFrame, reach: float) -> DataFrame:
-    """Pairs of blocks of a label, itself included, whose extents are within ``reach``."""
+    """Pairs of blocks of a label, itself included, whose extents are within ``reach``.
+
+    Blocks meet in the grid cells that one of them covers and the other covers
+    or borders on, so distant blocks never meet.  Of several common cells the
+    lowest counts.  Extents of one side are dealt over ``SHARES`` within a
+    cell, and the other side has a copy for each, so a hot label or a crowded
+    cell is no single task's work.
+    """
     extents = blocks.select("block_id", "label", "low", "high")
-    other = extents.select(F.col("block_id").alias("other_id"), "label", F.col("low").alias("other_low"),
-                           F.col("high").alias("other_high"))
+
+    def covered(first: list[Column], last: list[Column]) -> list[Column]:
+        return [F.sequence(low, high) for low, high in zip(first, last, strict=True)]
+
+    def placed(rows: DataFrame, sides: list[Column], share: Column) -> DataFrame:
+        """A copy of each row for every cell and share."""
+        rows = rows.select("*", share.alias("share"))
+        for axis, side in enumerate(sides):
+            rows = rows.select("*", F.explode(side).alias(f"cell_{axis}"))
+        return rows
+
+    one = placed(extents, covered(_cells("low", reach), _cells("high", reach)),
+                 F.pmod(F.xxhash64("block_id"), F.lit(SHARES)).cast("int"))
+    two = placed(extents, covered(_cells("low", reach, -1), _cells("high", reach, 1)),
+                 F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)))).select(
+        F.col("block_id").alias("other_id"), "label", F.col("low").alias("other_low"), F.col("high").alias("other_high"),
+        "share", *(f"cell_{axis}" for axis in range(MEETING_AXES)))
     gaps = F.zip_with(F.zip_with("low", "other_high", lambda a, b: a - b),
                       F.zip_with("other_low", "high", lambda a, b: a - b), lambda a, b: F.greatest(a, b, F.lit(0.0)))
     distance = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
-    return (extents.join(other, "label").where((F.col("block_id") <= F.col("other_id"))
-                                               & (distance <= reach * reach + _SLACK))
-            .select("block_id", "other_id"))
+    met = one.join(two, ["label", "share", *(f"cell_{axis}" for axis in range(MEETING_AXES))]).where(
+        (F.col("block_id") <= F.col("other_id")) & (distance <= reach * reach + _SLACK))
+    for axis, (low, other_low) in enumerate(zip(_cells("low", reach), _cells("other_low", reach, -1), strict=True)):
+        met = met.where(F.col(f"cell_{axis}") == F.greatest(low, other_low))
+    return met.select("block_id", "other_id")
 
 
 def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:

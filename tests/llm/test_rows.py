@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -19,7 +20,7 @@ def test_vector_links_match_brute_force(spark, monkeypatch):
     labels = random.integers(0, 2, 400)
     rows = [(i, vector.tolist(), int(label), "x") for i, (vector, label) in enumerate(zip(vectors, labels, strict=True))]
     odd = [(900, None, 1, ""), (901, [0.0] * 20, 1, ""), (902, [float("nan")] * 20, 1, ""), (903, vectors[50].tolist(), None, ""),
-           (904, [1.0], 1, "")]
+           (904, [1.0], 1, ""), (905, [2.0], 1, ""), (906, [-1.0], 1, "")]
     table = spark.createDataFrame(rows + odd, "vec_id bigint, embedding array<double>, label int, links string")
     found = vector_join.link_vectors(table).toPandas().set_index("vec_id").sort_index()
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -28,10 +29,26 @@ def test_vector_links_match_brute_force(spark, monkeypatch):
     for _ in range(400):
         group = np.where(linked, group, 400).min(axis=1)
     assert linked.sum() > 2_000 and (found.n_links[:400] == linked.sum(axis=1) - 1).all()
-    assert (found.component_id[:400] == group).all() and (found.n_links[400:] == 0).all() and found.kept[400:].all()
+    assert (found.component_id[:400] == group).all() and found.n_links[400:].tolist() == [0, 0, 0, 0, 1, 1, 0]
+    assert found.component_id[400:].tolist() == [900, 901, 902, 903, 904, 904, 906]
     assert vector_join.link_vectors(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("reach", [0.05, 0.374])
+def test_near_blocks_meet_once(spark, reach):
+    random = np.random.default_rng(5)
+    low = random.uniform(-1, 0.9, (120, 3))
+    high = low + random.exponential(0.1, (120, 3))
+    high[:4], low[:4] = 1.0, -1.0
+    labels = random.integers(0, 2, 120)
+    blocks = spark.createDataFrame([(i, int(labels[i]), low[i].tolist(), high[i].tolist()) for i in range(120)],
+                                   "block_id bigint, label int, low array<double>, high array<double>")
+    gaps = np.maximum(0, np.maximum(low[:, None] - high, low - high[:, None]))
+    near = ((gaps ** 2).sum(axis=2) <= reach ** 2) & (labels[:, None] == labels)
+    found = [tuple(row) for row in vector_join._near_pairs(blocks, reach).collect()]
+    assert sorted(found) == [(i, j) for i in range(120) for j in range(i, 120) if near[i, j]]
+
+
 def test_longest_rule_decides(spark):
     urls = ["http://a.Example.NET/en/1?x", "https://example.net/de/", "http://x.example.com/de/1", "http://b.org/fr/#t",
             "http://b.org/en/", "http://net", "nothing", None, "http://notexample.net/en/"]

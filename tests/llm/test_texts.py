@@ -206,6 +206,12 @@ def test_toxic_words_are_learnt(spark, monkeypatch):
     assert toxicity.score_toxicity(documents.limit(0), labels.limit(0)).count() == 0
 
 
+def test_training_texts_fit_their_budget():
+    sizes = [(0, 5, 60), (0, 1, 50), (0, 9, 40), (0, 3, 500), (1, 2, 100), (1, 4, 1)]
+    assert toxicity.within_budget(sizes, 100) == [1, 9, 2]
+    assert toxicity.within_budget([], 100) == []
+
+
 def test_licences_are_stated_or_inherited(spark):
     files = [("a/LICENSE", "MIT License\n\nPermission is hereby granted, free of charge, to any person obtaining a copy of this "
               "software and associated documentation files (the \"Software\"), to deal in the Software without restriction, "
