@@ -2,65 +2,52 @@
 
 Each landed file of raw lines (columns file_name, line_no, line) is one
 micro-batch, in arrival order.  Every line is judged alone by the same
-validators as the batch jobs, and each batch is written once as a committed
-output with an ``outcome`` column: accepted rows form the table, the others
-the quarantine (raw line and reason).  Readers take the newest commit of
-each batch, so a batch replayed after a failure is counted once, and the
-stream checkpoint makes a restart continue with the next file.
+validators as the batch jobs, and each batch is appended once to one table
+with an ``outcome`` column: accepted rows form the table, the others the
+quarantine (raw line and reason).  The table's log names the files of every
+finished batch, so a batch replayed after a failure is counted once, and the
+stream checkpoint makes a restart continue with the next file.  A batch costs
+the same however many files came before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.lines import (ACCEPTED, delay_row_columns, judge_delay_lines,
                                     judge_route_lines, route_row_columns, validated_lines)
 from tarmac.schema import LINES_SCHEMA
-from tarmac.sources.committed import latest_per_output, write_committed
 from tarmac.streaming.reports import landed_stream
 
-
 def _ingest(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
             judge, row_columns, files_per_batch: int | None) -> None:
-    def ingest(batch: DataFrame, batch_id: int) -> None:
-        write_committed(validated_lines(judge(batch), row_columns),
-                        f"{table_dir.rstrip('/')}/batch-{batch_id:010d}")
-
     stream = landed_stream(spark, landing_dir, files_per_batch, LINES_SCHEMA)
-    query = (stream.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint_dir)
+    query = (validated_lines(judge(stream), row_columns).writeStream.format("parquet")
+             .option("path", table_dir).option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def _batch_folder(path: str, below: int) -> Column:
-    """Batch and data folder in a path that ends ``below`` levels under them."""
-    return F.array_join(F.slice(F.split(path, "/"), -2 - below, 2), "/")
-
-
 def _batches(spark: SparkSession, table_dir: str, judge, row_columns) -> DataFrame:
-    """Every committed batch of an ingest, all outcomes.
-
-    All batches are read as one table, joined to the folders that commit
-    records name; no list of them reaches the Spark driver.
-    """
+    """Every finished batch of an ingest, all outcomes."""
     schema = validated_lines(judge(spark.createDataFrame([], LINES_SCHEMA)), row_columns).schema
-    committed = latest_per_output(spark, table_dir).select(_batch_folder("data", 0).alias("_folder"))
-    if committed.isEmpty():
+    try:
+        return spark.read.schema(schema).parquet(table_dir)
+    except AnalysisException:
         return spark.createDataFrame([], schema)
-    rows = spark.read.schema(schema).parquet(f"{table_dir.rstrip('/')}/batch-*/data-*")
-    return rows.withColumn("_folder", _batch_folder("_metadata.file_path", 1)).join(committed, "_folder", "left_semi").drop("_folder")
 
 
 def read_ingested(spark: SparkSession, table_dir: str, judge, row_columns) -> DataFrame:
-    """The accepted rows of every committed batch."""
+    """The accepted rows of every finished batch."""
     names = [name for name, _ in row_columns(F.col("_f"))]
     return (_batches(spark, table_dir, judge, row_columns)
             .where(F.col("outcome") == ACCEPTED).select("file_name", "line_no", *names))
 
 
 def read_ingest_quarantine(spark: SparkSession, table_dir: str, judge, row_columns) -> DataFrame:
-    """The rejected non-header lines of every committed batch, with their reason."""
+    """The rejected non-header lines of every finished batch, with their reason."""
     return (_batches(spark, table_dir, judge, row_columns)
             .where(F.col("outcome") != ACCEPTED)
             .select("file_name", "line_no", "line", F.col("outcome").alias("reason")))

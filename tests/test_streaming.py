@@ -102,6 +102,8 @@ def test_ingest_lands_each_line_once(spark, base):
     assert table.count() == 2
     rejected = read_ingest_quarantine(spark, f"{base}/t", judge_route_lines, route_row_columns)
     assert sorted((r.line_no, r.reason) for r in rejected.collect()) == [(1, "bad_delay"), (3, "short")]
+    # The table is read by its own log: no commit record of each batch is listed or collected.
+    assert os.path.isdir(f"{base}/t/_spark_metadata") and not [name for name in os.listdir(f"{base}/t") if name.startswith("batch-")]
 
 
 def test_empty_landing_gives_empty_reports(spark, base):
