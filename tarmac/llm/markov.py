@@ -64,16 +64,17 @@ class RatioModel:
 
 
 def fit_ratio(labelled: DataFrame, alphabet: Alphabet) -> RatioModel:
-    """Fit both models on ``labelled`` (text, label boolean), every row counting once.
+    """Fit both models on ``labelled`` (text, label boolean), every row counting once or by its ``weight``, if there is one.
 
     Counts of long contexts are interpolated with those of shorter ones, down
     to single symbols and an even distribution.  Only the finished table, of
     fixed length, reaches the Spark driver.
     """
     size, order = alphabet.size, alphabet.order
+    weight = F.col("weight") if "weight" in labelled.columns else F.lit(1)
     counts = (labelled.where("label IS NOT NULL AND text IS NOT NULL")
-              .select("label", F.explode(alphabet.grams(F.col("text"))).alias("gram"))
-              .groupBy("label", "gram").agg(F.count(F.lit(1)).alias("n")))
+              .select("label", weight.alias("weight"), F.explode(alphabet.grams(F.col("text"))).alias("gram"))
+              .groupBy("label", "gram").agg(F.sum("weight").alias("n")))
     model = (labelled.sparkSession.range(size ** order).select(F.col("id").cast("int").alias("gram"))
              .select("gram", F.explode(F.array(F.lit(True), F.lit(False))).alias("label"))
              .join(counts, ["label", "gram"], "left").fillna(0, ["n"])

@@ -9,6 +9,7 @@ is a column expression over one row; no text is shuffled.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -19,8 +20,8 @@ from tarmac.llm.identifier_words import IDENTIFIER_WORDS
 from tarmac.llm.markov import Alphabet, RatioModel, fit_ratio
 
 TOKEN_ALPHABET = Alphabet("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-", 2)
-#: Documents whose words teach the model of ordinary strings, and random strings made for the other.
-SAMPLED_DOCUMENTS, RANDOM_STRINGS = 500, 1_000
+#: How many documents' worth of words all documents together weigh at most, and random strings made for the other model.
+WEIGHED_DOCUMENTS, RANDOM_STRINGS = 500, 1_000
 #: Paths and identifiers made for the model of ordinary strings, and lines drawn with each of some marks.
 JOINED_STRINGS, DRAWN_LINES = 20_000, 50
 #: The ratio a string must exceed: one secret is expected among so many long strings, as a logarithm.
@@ -115,14 +116,16 @@ def joined_strings(spark: SparkSession) -> DataFrame:
 
 
 def labelled_strings(documents: DataFrame) -> DataFrame:
-    """Samples (text, label) of random strings, true, and ordinary ones, false.
+    """Strings (text, label, weight) to learn from: random ones, true, and ordinary ones, false.
 
     Random strings are digests written in three alphabets.  Ordinary strings
     are numbers, drawn lines, paths and identifiers of common words, and the
-    whole strings of about ``SAMPLED_DOCUMENTS`` documents, chosen by hash where they are read, without
-    the matches of the known kinds and joined with the next word where only a
-    space lies between.  Documents without any path or identifier thus do not
-    make those of later texts look random.
+    whole strings of all documents, without the matches of the known kinds and
+    joined with the next word where only a space lies between.  Each different
+    string is one row, weighed by how often it occurs.  All documents together
+    weigh no more than ``WEIGHED_DOCUMENTS`` average ones, so the made paths and
+    identifiers keep their share however many documents there are, and
+    documents without any do not make those of later texts look random.
     """
     digest = F.sha2(F.col("id").cast("string"), 256)
     encoded = F.translate(F.base64(F.unhex(digest)), "=", "")
@@ -136,10 +139,13 @@ def labelled_strings(documents: DataFrame) -> DataFrame:
     rest = F.col("text")
     for kind in BASE_KINDS:
         rest = F.regexp_replace(rest, kind.pattern, " ")
-    chosen = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(max(documents.count(), 1))) < SAMPLED_DOCUMENTS
-    words = (documents.where("text IS NOT NULL").where(chosen).select(F.explode(F.regexp_extract_all(rest, F.lit(_ORDINARY_STRING), F.lit(0))).alias("text")))
-    return random.unionByName(numbers).unionByName(made).unionByName(
-        words.select(F.translate("text", " ", "_").alias("text"), F.lit(False).alias("label")))
+    # A power of two: sums of such weights are exact, in whatever order tasks add them.
+    weight = 0.5 ** max(0, math.ceil(math.log2(max(documents.count(), 1) / WEIGHED_DOCUMENTS)))
+    words = (documents.where("text IS NOT NULL")
+             .select(F.explode(F.regexp_extract_all(rest, F.lit(_ORDINARY_STRING), F.lit(0))).alias("text"))
+             .groupBy("text").agg((F.count(F.lit(1)) * weight).alias("weight")))
+    return random.unionByName(numbers).unionByName(made).withColumn("weight", F.lit(1.0)).unionByName(
+        words.select(F.translate("text", " ", "_").alias("text"), F.lit(False).alias("label"), "weight"))
 
 
 def fit_random_strings(documents: DataFrame) -> RatioModel:

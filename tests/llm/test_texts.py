@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tarmac.llm import licenses, mixing, packing, secrets, simhash, sketches, toxicity
 from tarmac.llm.license_templates import TEMPLATES
@@ -107,6 +108,14 @@ def test_paths_and_identifiers_are_no_secrets(spark):
     assert [masked[i] for i in range(len(ordinary + keys))] == ordinary + ["[SECRET]"] * len(keys)
 
 
+def test_every_document_teaches_the_ordinary_strings(spark):
+    # Made-up words, one to a document.
+    texts = spark.range(2_100).select(F.col("id").alias("doc_id"), F.concat(F.lit("word"), "id").alias("text"))
+    learnt = secrets.labelled_strings(texts).where("text LIKE 'word%' AND NOT label")
+    assert learnt.select("text").distinct().count() == 2_100
+    assert learnt.agg(F.sum("weight")).first()[0] == 2_100 / 8
+
+
 def test_mix_is_near_its_targets(spark, odd, none):
     rows = [(i, "w " * (i % 37 + 1), f"s{i % 4}" if i % 3 else None, "", 0) for i in range(3_000)]
     found = mixing.mixture_report(spark.createDataFrame(rows, SCHEMA)).toPandas()
