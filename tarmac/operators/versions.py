@@ -15,10 +15,14 @@ def latest_versions(rows: DataFrame, key: Sequence[str], newest: Sequence[str],
     smallest value and text compares by code point.  Identical rows give one.
     ``count`` names an extra column with the number of rows per key.
 
-    The choice is a maximum, so each task keeps one row per key before the
-    shuffle: a key that was sent very often costs no more than any other.
+    A maximum of rows with text is found by sorting, and a task that reads a
+    well-compressed file would sort many millions of rows at once.  So the rows
+    are first dealt over small tasks by key and by the task that read them.
+    The choice is made there and again where a key's remaining rows meet: a key
+    that was sent very often costs no more than any other.
     """
     compared = [*newest, *(name for name in rows.columns if name not in {*newest, *key})]
     counted = [F.count(F.lit(1)).alias(count)] if count else []
-    return (rows.groupBy(*key).agg(F.max(F.struct(*compared)).alias("_latest"), *counted)
+    dealt = rows.withColumn("_read_by", F.spark_partition_id()).repartition(*key, "_read_by")
+    return (dealt.groupBy(*key).agg(F.max(F.struct(*compared)).alias("_latest"), *counted)
             .select(*(F.col(name if name in key else f"_latest.{name}") for name in rows.columns), *filter(None, [count])))

@@ -56,6 +56,13 @@ def test_latest_version_is_whole_and_null_is_smallest(spark):
     assert segments.latest_segment_versions(rows.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("job", [segments.latest_segment_versions])
+def test_versions_are_sorted_in_small_tasks(spark, job):
+    """Rows are dealt by key before any task sorts them."""
+    plan = job(landed(spark, {}))._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_COL" in plan and plan.rindex("Sort [") < plan.index("REPARTITION_BY_COL")
+
+
 def test_latest_versions_keep_their_laws(spark, data_root):
     rows = spark.read.parquet(os.path.join(data_root, "odd", "flight_segments.parquet"))
     latest = segments.latest_segment_versions(rows)
