@@ -56,7 +56,7 @@ def test_latest_version_is_whole_and_null_is_smallest(spark):
     assert segments.latest_segment_versions(rows.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("job", [segments.latest_segment_versions, segments.trusted_segments])
+@pytest.mark.parametrize("job", [segments.latest_segment_versions, segments.trusted_segments, segments.stopover_flights])
 def test_versions_are_sorted_in_small_tasks(spark, job):
     """Rows are dealt by key before any task sorts them."""
     plan = job(landed(spark, {}))._jdf.queryExecution().executedPlan().toString()
