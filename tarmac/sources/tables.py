@@ -17,7 +17,6 @@ import datetime as dt
 import re
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,21 +133,17 @@ def load_flights_table(spark: SparkSession, table: str, location: str, landing_d
     for name, path in list_landed_files(spark, landing_dir, glob):
         if name in done:
             continue
-        # The file is parsed once for both outputs; a lost cached block is
-        # recomputed from the file.
-        landed = read_landed_file(spark, path).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            good, quarantine = declared_rows(landed)
-            view = f"_landed_{uuid.uuid4().hex[:12]}"
-            good.select(*_DECLARED_NAMES).createOrReplaceTempView(view)
-            # A static partition spec replaces only this file's partition.
-            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({LOAD_COLUMN} = '{_quoted(name)}') "
-                      f"SELECT * FROM {view}")
-            spark.catalog.dropTempView(view)
-            rejected = f"{quarantine_dir}/{name}/attempt-{uuid.uuid4().hex[:12]}"
-            quarantine.write.parquet(rejected)
-        finally:
-            landed.unpersist()
+        # The file is parsed for each output: its rows as text take many times
+        # the room of the file, in memory or on disk, if they are kept between.
+        good, quarantine = declared_rows(read_landed_file(spark, path))
+        view = f"_landed_{uuid.uuid4().hex[:12]}"
+        good.select(*_DECLARED_NAMES).createOrReplaceTempView(view)
+        # A static partition spec replaces only this file's partition.
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({LOAD_COLUMN} = '{_quoted(name)}') "
+                  f"SELECT * FROM {view}")
+        spark.catalog.dropTempView(view)
+        rejected = f"{quarantine_dir}/{name}/attempt-{uuid.uuid4().hex[:12]}"
+        quarantine.write.parquet(rejected)
         num_rows = spark.table(table).where(F.col(LOAD_COLUMN) == name).count()
         record = spark.createDataFrame(
             [(name, num_rows, rejected, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],

@@ -85,6 +85,16 @@ def test_declared_table_loads_each_file_once(spark, scratch):
     spark.sql("DROP TABLE flights_sources_test")
 
 
+def test_table_load_keeps_no_rows_between_its_outputs(spark, scratch, monkeypatch):
+    landing = os.path.join(scratch, "landing")
+    _write(os.path.join(landing, "a.csv"), [HEADER, "2024-01-05,1,5,Q7,4744.0,AAA,a,BBB,b,12.0,-3.5,0,,1229.0"])
+    kept = []
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda rows, *_: kept.append(rows) or rows)
+    assert load_flights_table(spark, "flights_unkept_test", os.path.join(scratch, "table"), landing).count() == 1
+    assert not kept
+    spark.sql("DROP TABLE flights_unkept_test")
+
+
 def test_landed_files_come_in_landing_order(spark, scratch):
     landing = os.path.join(scratch, "landing")
     for age, name in enumerate(["a.csv", "c.csv/part-1.csv", "c.csv/part-0.csv", "b.csv"]):
