@@ -6,7 +6,9 @@ loaded, with the version that replaced it, and any report can be rerun as of a
 past moment by reading the versions that were valid then.
 
 Files are merged one load at a time.  A load rewrites only the flight months
-that it has rows for; other months stay where earlier loads wrote them.  Each
+that it has rows for; other months stay where earlier loads wrote them.  Only
+segments that were sent more than once are brought together and numbered; all
+other rows are copied by the task that reads them.  Each
 load is one committed output, so a stop leaves either the whole load or none
 of it, and a rerun goes on with the first load that is missing.
 """
@@ -46,12 +48,28 @@ def number_versions(segments: DataFrame) -> DataFrame:
         "*", F.row_number().over(order).alias("version"), F.lead("loaded_at").over(order).alias("valid_to"))
 
 
+def _merged(stored: DataFrame, landed: DataFrame, known: list[str], keys_root: str) -> DataFrame:
+    """``stored`` versions and the ``landed`` rows of one load as one history.
+
+    A landed segment may have other versions if it repeats within the load or
+    its month is ``known``, that is, has stored rows.  The hashes of such keys
+    are written below ``keys_root``, so that Spark knows their size and can
+    send them to the rows instead of shuffling the months.  Keys that share a
+    hash are numbered together, each by itself.
+    """
+    key = F.xxhash64(*SEGMENT_KEY).alias("_key")
+    sent = landed.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.max(_period().isin(known)).alias("known"))
+    again = write_committed(sent.where("n > 1 OR known").select("_key"), keys_root).read(landed.sparkSession)
+    rows = stored.unionByName(landed.select("*", F.lit(1).alias("version"), F.lit(None).cast("timestamp").alias("valid_to"))).select("*", key)
+    return rows.join(again, "_key", "left_anti").drop("_key").unionByName(number_versions(rows.join(again, "_key", "left_semi")))
+
+
 def merge_loads(segments: DataFrame, root: str) -> DataFrame:
     """Merge each source file of ``segments`` into the history below ``root``, oldest first, and return the history.
 
     Loads that are already there are not merged again.  Files may repeat rows,
-    overlap in time or come late: the versions of a touched month are numbered
-    anew, and a version that a newer one replaces is closed.  The filter on
+    overlap in time or come late: the versions of a segment that is sent again are
+    numbered anew, and a version that a newer one replaces is closed.  The filter on
     source_file reaches the scan, which skips the row groups of other files.
     One row per file, with its months, reaches the Spark driver.  Without rows
     the history is empty.
@@ -71,8 +89,14 @@ def merge_loads(segments: DataFrame, root: str) -> DataFrame:
         done = find_committed(spark, output)
         if done is None:
             landed = segments.where(F.col("source_file") == name).select(*LANDED_COLUMNS)
-            merged = number_versions(history(periods).select(*LANDED_COLUMNS).unionByName(landed))
-            done = write_committed(merged.withColumn("period", _period()), output, ["period"])
+            merged = _merged(history(periods), landed, [period for period in periods if period in stored], f"{output}-keys")
+            # With one open file per month, no task sorts its rows by month to write them.
+            writers = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+            spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", str(len(periods)))
+            try:
+                done = write_committed(merged.withColumn("period", _period()), output, ["period"])
+            finally:
+                spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", writers)
         stored |= {period: f"{done.data}/period={period}" for period in periods}
     return history(list(stored))
 

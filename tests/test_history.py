@@ -46,6 +46,18 @@ def test_loads_close_what_they_replace(spark, scratch):
     assert history.merge_loads(landed(spark, {}).limit(0), f"{scratch}/c").isEmpty()
 
 
+def test_only_segments_sent_again_are_numbered(spark, scratch, monkeypatch):
+    """Made-up loads: ten segments, then one of them again with another delay."""
+    numbered, number = [], history.number_versions
+    monkeypatch.setattr(history, "number_versions", lambda rows: numbered.append(rows.count()) or number(rows))
+    first = [{"op_carrier_fl_num": str(n)} for n in range(10)]
+    again = {"op_carrier_fl_num": "3", "arr_delay": 5.0, "source_file": "f2", "loaded_at": START + DAY}
+    found = history.merge_loads(landed(spark, *first, again), f"{scratch}/a")
+    assert numbered == [0, 2]
+    assert found.count() == 11 and found.where("version = 2").first()["arr_delay"] == 5.0
+    assert found.where("valid_to IS NOT NULL").count() == 1
+
+
 def test_forecast_beats_the_mean_and_reads_no_arrival(spark, small_dir):
     table = spark.read.parquet(f"{small_dir}/flight_segments.parquet")
     later = F.col("fl_date") >= forecast.FORECAST_FROM
