@@ -27,6 +27,10 @@ from tarmac.sources.committed import latest_per_output, write_committed
 # Longer than any landed file is old.
 ANY_FILE_AGE = "36500d"
 
+#: Tasks that share the running state.  Each one saves its part in every batch, and the
+#: state has one row per report key however many rows land, so more tasks only add saves.
+STATE_PARTITIONS = 8
+
 
 def landed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = 1,
                   schema=LANDED_SCHEMA) -> DataFrame:
@@ -64,8 +68,15 @@ def _run_published(state: DataFrame, report_of_state, publish_dir: str,
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_committed(report_of_state(batch), f"{publish_dir.rstrip('/')}/batch-{batch_id:010d}")
 
-    query = (state.writeStream.outputMode("complete").foreachBatch(publish)
-             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+    # A stream takes the session's settings when it starts.
+    conf = state.sparkSession.conf
+    partitions = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(min(int(partitions), STATE_PARTITIONS)))
+    try:
+        query = (state.writeStream.outputMode("complete").foreachBatch(publish)
+                 .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+    finally:
+        conf.set("spark.sql.shuffle.partitions", partitions)
     query.awaitTermination()
 
 

@@ -19,7 +19,7 @@ from tarmac.plans import carrier, ranking
 from tarmac.schema import LANDED_SCHEMA, LINES_SCHEMA
 from tarmac.session import job_dir
 from tarmac.streaming.ingest import read_ingest_quarantine, run_route_lines_ingest
-from tarmac.streaming.reports import (latest_published, run_airport_ranking_stream,
+from tarmac.streaming.reports import (STATE_PARTITIONS, latest_published, run_airport_ranking_stream,
                                       run_carrier_report_stream)
 
 _T0 = dt.datetime(2024, 2, 3)
@@ -79,6 +79,19 @@ def test_reports_continue_after_restart(spark, base):
     assert _bag(latest_published(spark, f"{base}/pub")) == _bag(final)
 
 
+@pytest.mark.parametrize("job", [run_carrier_report_stream])
+def test_state_is_kept_by_few_tasks(spark, base, job):
+    _land(spark, os.path.join(base, "landing"), list(FILES), 0)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        assert job(spark, f"{base}/landing", f"{base}/pub", f"{base}/ckpt").count() > 0
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([name for name in os.listdir(f"{base}/ckpt/state/0") if name.isdigit()]) == STATE_PARTITIONS
+
+
 def test_ingest_lands_each_line_once(spark, base):
     # Invented extract lines: a header, good rows, a short row and a bad delay.
     files = {
