@@ -79,7 +79,7 @@ def test_reports_continue_after_restart(spark, base):
     assert _bag(latest_published(spark, f"{base}/pub")) == _bag(final)
 
 
-@pytest.mark.parametrize("job", [run_carrier_report_stream])
+@pytest.mark.parametrize("job", [run_carrier_report_stream, run_airport_ranking_stream])
 def test_state_is_kept_by_few_tasks(spark, base, job):
     _land(spark, os.path.join(base, "landing"), list(FILES), 0)
     before = spark.conf.get("spark.sql.shuffle.partitions")
