@@ -75,9 +75,12 @@ def read_csv_strings(spark: SparkSession, path: str, columns: Sequence[str] | No
     return df.select(*[missing_to_null(F.col(c), null_tokens).alias(c) for c in df.columns])
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Headed CSV part files; NULL as an empty field, text quoted only when needed."""
-    (df.write.mode(mode).option("header", True).option("escape", '"')
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> None:
+    """Headed CSV part files; NULL as an empty field, text quoted only when needed.
+
+    ``partition_by`` writes them as a partitioned folder.
+    """
+    (df.write.mode(mode).partitionBy(*partition_by).option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", "").option("emptyValue", '""').csv(path))
 
