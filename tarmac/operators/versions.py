@@ -8,7 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_versions(rows: DataFrame, key: Sequence[str], newest: Sequence[str], count: str | None = None) -> DataFrame:
+#: Rows that one task sorts.  More rows make more tasks, not larger ones.
+ROWS_PER_TASK = 250_000
+
+
+def even_tasks(rows: DataFrame) -> int:
+    """How many tasks share ``rows`` at ``ROWS_PER_TASK`` each; counting a Parquet table reads only its file footers."""
+    return max(1, -(-rows.count() // ROWS_PER_TASK))
+
+
+def latest_versions(rows: DataFrame, key: Sequence[str], newest: Sequence[str], count: str | None = None,
+                    tasks: int | None = None, together: Sequence[str] | None = None) -> DataFrame:
     """One row per ``key``, whole and unchanged: the greatest by ``newest``, then by all columns in table order.
 
     NULL key values are equal to each other.  When comparing, NULL is the
@@ -20,9 +30,15 @@ def latest_versions(rows: DataFrame, key: Sequence[str], newest: Sequence[str],
     are first dealt over small tasks by key and by the task that read them.
     The choice is made there and again where a key's remaining rows meet: a key
     that was sent very often costs no more than any other.
+
+    Both times ``tasks`` share the rows, by default as many as
+    :func:`even_tasks` finds for them.  The result is dealt by ``together``,
+    some of the key's columns, where rows equal in those are grouped next.
     """
     compared = [*newest, *(name for name in rows.columns if name not in {*newest, *key})]
-    counted = [F.count(F.lit(1)).alias(count)] if count else []
-    dealt = rows.withColumn("_read_by", F.spark_partition_id()).repartition(*key, "_read_by")
-    return (dealt.groupBy(*key).agg(F.max(F.struct(*compared)).alias("_latest"), *counted)
+    tasks = tasks or even_tasks(rows)
+    dealt = rows.withColumn("_read_by", F.spark_partition_id()).repartition(tasks, *key, "_read_by")
+    first = dealt.groupBy(*key, "_read_by").agg(F.max(F.struct(*compared)).alias("_latest"), F.count(F.lit(1)).alias("_n"))
+    counted = [F.sum("_n").alias(count)] if count else []
+    return (first.repartition(tasks, *(together or key)).groupBy(*key).agg(F.max("_latest").alias("_latest"), *counted)
             .select(*(F.col(name if name in key else f"_latest.{name}") for name in rows.columns), *filter(None, [count])))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.clean import empty_to_null, strip_decimals
-from tarmac.operators.versions import latest_versions
+from tarmac.operators.versions import even_tasks, latest_versions
 from tarmac.schema import LANDED_COLUMNS, SEGMENT_KEY
 from tarmac.session import job_dir
 from tarmac.sources.files import read_table
@@ -37,11 +37,13 @@ def stopover_flights(segments: DataFrame) -> DataFrame:
     date, carrier, number or city.
 
     Of two rows the smaller and the greater are both, so a flight is put
-    together by one aggregation, without joining the table to itself.
+    together by one aggregation, without joining the table to itself.  The
+    latest segments are already dealt by flight, so they stay where they are.
     """
     flight = ["fl_date", "op_unique_carrier", "flight_number"]
     key = [*flight, "origin_city_name", "dest_city_name"]
-    legs = latest_versions(segments.withColumn("flight_number", strip_decimals("op_carrier_fl_num")).dropna(subset=key), key, NEWEST)
+    legs = latest_versions(segments.withColumn("flight_number", strip_decimals("op_carrier_fl_num")).dropna(subset=key), key, NEWEST,
+                           tasks=even_tasks(segments), together=flight)
     leg = F.struct("origin_city_name", "dest_city_name", "dep_delay", "arr_delay")
     pairs = (legs.groupBy(*flight).agg(F.count(F.lit(1)).alias("n"), F.min(leg).alias("one"), F.max(leg).alias("two"))
              .where("n = 2"))

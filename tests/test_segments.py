@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from tarmac.operators import versions
 from tarmac.plans import distortions, extracts, segments
 from tarmac.schema import LANDED_SCHEMA, SEGMENT_KEY
 from tarmac.sources.files import write_csv
@@ -60,7 +62,16 @@ def test_latest_version_is_whole_and_null_is_smallest(spark):
 def test_versions_are_sorted_in_small_tasks(spark, job):
     """Rows are dealt by key before any task sorts them."""
     plan = job(landed(spark, {}))._jdf.queryExecution().executedPlan().toString()
-    assert "REPARTITION_BY_COL" in plan and plan.rindex("Sort [") < plan.index("REPARTITION_BY_COL")
+    assert "REPARTITION_BY_NUM" in plan and plan.rindex("Sort [") < plan.rindex("REPARTITION_BY_NUM")
+
+
+@pytest.mark.parametrize("job", [segments.latest_segment_versions, segments.trusted_segments, segments.stopover_flights])
+def test_more_segments_make_more_tasks(spark, monkeypatch, job):
+    """Every shuffle has tasks by the number of rows, so that none of them grows with the table."""
+    monkeypatch.setattr(versions, "ROWS_PER_TASK", 2)
+    plan = job(landed(spark, *[{}] * 5))._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), (\w+)", plan) == [("3", "REPARTITION_BY_NUM")] * 2
+    assert plan.count("Exchange") == 2
 
 
 def test_latest_versions_keep_their_laws(spark, data_root):
