flights_table_load: parse each landed file once

Symptom: the load read every landed CSV file twice and then counted the loaded rows in the table.
Evidence: over 3.6 million rows it read 25.2 million rows; parsing CSV took about half of its CPU time.
Fix: the insert itself counts accepted and rejected rows, and only a file with rejected rows is parsed again for its quarantine.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 857 -> 784 s, shuffle 2.56 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 7.45 -> 4.20 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3754 -> 3073 s, shuffle 15.47 -> 15.47 GB, spill 14.61 -> 14.91 GB, read 46.10 -> 25.89 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 1174 -> 1107 MB; with hot keys, at 1 GB of input CPU 778 -> 719 s, shuffle 2.53 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 7.53 -> 4.24 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -18,7 +18,7 @@ import re
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,11 +88,13 @@ def read_landed_file(spark: SparkSession, path: str) -> DataFrame:
             .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
-def declared_rows(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def declared_rows(landed: DataFrame, counts: Observation | None = None) -> tuple[DataFrame, DataFrame]:
     """Split landed rows into declared-table rows and quarantined rows.
 
     A header line repeated inside the file is dropped.  A row is quarantined
     when the reader marked it malformed or a numeric field does not convert.
+    Writing the declared rows fills ``counts`` with how many rows were
+    ``accepted`` and how many ``rejected``.
     """
     def num(c, t):
         return F.col(c).try_cast(t)
@@ -112,12 +114,16 @@ def declared_rows(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
            | (F.col("arr_delay").isNotNull() & F.col("_arr").isNull())
            | (F.col("cancelled").isNotNull() & F.col("_cancelled").isNull())
            | (F.col("distance").isNotNull() & F.col("_distance").isNull()))
-    good = typed.where(~bad).select(
+    checked = typed.select(
         F.col("_fl_date").alias("fl_date"), F.col("_month").alias("month"),
         "op_unique_carrier", "op_carrier_fl_num", "origin", "dest",
         F.col("_dep").alias("dep_delay"), F.col("_arr").alias("arr_delay"),
         F.col("_cancelled").alias("cancelled"), "cancellation_code",
-        F.col("_distance").alias("distance"))
+        F.col("_distance").alias("distance"),
+        (~bad).alias("_accepted"), (bad & ~header).alias("_rejected"))
+    if counts:
+        checked = checked.observe(counts, F.count_if("_accepted").alias("accepted"), F.count_if("_rejected").alias("rejected"))
+    good = checked.where("_accepted").drop("_accepted", "_rejected")
     quarantine = typed.where(bad & ~header).select(*RAW_COLUMNS, "_corrupt")
     return good, quarantine
 
@@ -133,9 +139,10 @@ def load_flights_table(spark: SparkSession, table: str, location: str, landing_d
     for name, path in list_landed_files(spark, landing_dir, glob):
         if name in done:
             continue
-        # The file is parsed for each output: its rows as text take many times
-        # the room of the file, in memory or on disk, if they are kept between.
-        good, quarantine = declared_rows(read_landed_file(spark, path))
+        # Only a file with rejected rows is parsed again, for its quarantine: its rows as text
+        # take many times the room of the file, in memory or on disk, if they are kept between.
+        counts = Observation(f"loaded_{uuid.uuid4().hex[:12]}")
+        good, quarantine = declared_rows(read_landed_file(spark, path), counts)
         view = f"_landed_{uuid.uuid4().hex[:12]}"
         good.select(*_DECLARED_NAMES).createOrReplaceTempView(view)
         # A static partition spec replaces only this file's partition.
@@ -143,10 +150,10 @@ def load_flights_table(spark: SparkSession, table: str, location: str, landing_d
                   f"SELECT * FROM {view}")
         spark.catalog.dropTempView(view)
         rejected = f"{quarantine_dir}/{name}/attempt-{uuid.uuid4().hex[:12]}"
-        quarantine.write.parquet(rejected)
-        num_rows = spark.table(table).where(F.col(LOAD_COLUMN) == name).count()
+        found = counts.get
+        (quarantine if found["rejected"] else quarantine.limit(0)).write.parquet(rejected)
         record = spark.createDataFrame(
-            [(name, num_rows, rejected, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
+            [(name, found["accepted"], rejected, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
             _LOG_SCHEMA)
         record.coalesce(1).write.mode("append").json(log_dir)
     spark.catalog.refreshTable(table)

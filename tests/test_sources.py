@@ -10,7 +10,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from tarmac.schema import RAW_COLUMNS
+from tarmac.sources import tables
 from tarmac.sources.files import read_csv_inferred, read_csv_strings, write_csv
 from tarmac.sources.tables import list_landed_files, load_flights_table
 
@@ -95,6 +98,24 @@ def test_table_load_keeps_no_rows_between_its_outputs(spark, scratch, monkeypatc
     spark.sql("DROP TABLE flights_unkept_test")
 
 
+def test_only_files_with_rejected_rows_are_parsed_for_the_quarantine(spark, scratch, monkeypatch):
+    """Made-up files: one that fits, one with only a header, one with a row that does not fit."""
+    landing, location, split = os.path.join(scratch, "landing"), os.path.join(scratch, "table"), tables.declared_rows
+    fits = "2024-01-05,1,5,Q7,4744.0,AAA,a,BBB,b,12.0,-3.5,0,,1229.0"
+    _write(os.path.join(landing, "a.csv"), [HEADER, fits, HEADER, fits])
+    _write(os.path.join(landing, "b.csv"), [HEADER])
+    unread = spark.range(1).select(F.raise_error(F.lit("parsed again")).cast("string").alias("fl_date"))
+    monkeypatch.setattr(tables, "declared_rows", lambda *given: (split(*given)[0], unread))
+    assert load_flights_table(spark, "flights_parsed_test", location, landing).count() == 2
+    monkeypatch.undo()
+    _write(os.path.join(landing, "c.csv"), [HEADER, fits, "2024-01-06,oops,6,Q7,4744.0,AAA,a,BBB,b,1,2,0,,3"])
+    assert load_flights_table(spark, "flights_parsed_test", location, landing).count() == 3
+    log = {row["file_name"]: row for row in spark.read.json(f"{location}_loads").collect()}
+    assert {name: (row["num_rows"], spark.read.parquet(row["quarantine"]).count()) for name, row in log.items()} == {
+        "a.csv": (2, 0), "b.csv": (0, 0), "c.csv": (1, 1)}
+    spark.sql("DROP TABLE flights_parsed_test")
+
+
 def test_landed_files_come_in_landing_order(spark, scratch):
     landing = os.path.join(scratch, "landing")
     for age, name in enumerate(["a.csv", "c.csv/part-1.csv", "c.csv/part-0.csv", "b.csv"]):
