trusted_segments: shuffle rows once to choose their latest version

Symptom: every row was shuffled twice to find the latest version of its segment, so that a very common key could not fill one task.
Evidence: for 3.6 million rows, 563 MB were shuffled from a 57 MB table.
Fix: a pass over the key counts how many rows each task would get; only rows of overfull tasks are shuffled twice, all others once. Nothing is broadcast.
Effect: at 1 GB of input CPU 1213 -> 1145 s, shuffle 5.81 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 2.02 GB, longest task 40 -> 39 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 6290 -> 5500 s, shuffle 36.79 -> 16.87 GB, spill 16.02 -> 15.94 GB, read 10.93 -> 12.11 GB, longest task 56 -> 56 s, peak JVM execution memory of a task 1208 -> 1174 MB; with hot keys, at 1 GB of input CPU 1344 -> 1000 s, shuffle 5.74 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 2.01 GB, longest task 41 -> 33 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -27,18 +27,35 @@ def latest_versions(rows: DataFrame, key: Sequence[str], newest: Sequence[str],
 
     A maximum of rows with text is found by sorting, and a task that reads a
     well-compressed file would sort many millions of rows at once.  So the rows
-    are first dealt over small tasks by key and by the task that read them.
-    The choice is made there and again where a key's remaining rows meet: a key
-    that was sent very often costs no more than any other.
+    are dealt over small tasks by key, and sorted there.  Each row is sent once,
+    unless its task would get far more rows than the others, as with a key that
+    was sent very often.  The rows of such tasks are first dealt by the task that
+    read them too, and reduced to one per key there, before a key's remaining rows
+    meet.  One pass over the key counts the rows of each task beforehand.
 
-    Both times ``tasks`` share the rows, by default as many as
+    All steps share the rows over ``tasks``, by default as many as
     :func:`even_tasks` finds for them.  The result is dealt by ``together``,
     some of the key's columns, where rows equal in those are grouped next.
     """
     compared = [*newest, *(name for name in rows.columns if name not in {*newest, *key})]
-    tasks = tasks or even_tasks(rows)
-    dealt = rows.withColumn("_read_by", F.spark_partition_id()).repartition(tasks, *key, "_read_by")
-    first = dealt.groupBy(*key, "_read_by").agg(F.max(F.struct(*compared)).alias("_latest"), F.count(F.lit(1)).alias("_n"))
-    counted = [F.sum("_n").alias(count)] if count else []
-    return (first.repartition(tasks, *(together or key)).groupBy(*key).agg(F.max("_latest").alias("_latest"), *counted)
-            .select(*(F.col(name if name in key else f"_latest.{name}") for name in rows.columns), *filter(None, [count])))
+    latest, number = F.max(F.struct(*compared)).alias("_latest"), F.count(F.lit(1)).alias("_n")
+    tasks, dealt_by = tasks or even_tasks(rows), together or key
+    task = F.pmod(F.hash(*dealt_by), F.lit(tasks))
+    crowded = F.col("n") > ROWS_PER_TASK * 5 // 4
+    shares = (rows.groupBy(task.alias("task")).agg(F.count(F.lit(1)).alias("n"))
+              .agg(F.collect_list(F.when(crowded, F.col("task"))).alias("crowded"), F.count_if(~crowded).alias("others")).first())
+
+    def even(part: DataFrame) -> DataFrame:
+        return part.repartition(tasks, *dealt_by).groupBy(*key).agg(latest, number)
+
+    def spread(part: DataFrame) -> DataFrame:
+        first = part.withColumn("_read_by", F.spark_partition_id()).repartition(tasks, *key, "_read_by").groupBy(*key, "_read_by").agg(latest, number)
+        return first.repartition(tasks, *dealt_by).groupBy(*key).agg(F.max("_latest").alias("_latest"), F.sum("_n").alias("_n"))
+
+    if not shares["crowded"]:
+        found = even(rows)
+    elif not shares["others"]:
+        found = spread(rows)
+    else:
+        found = even(rows.where(~task.isin(shares["crowded"]))).unionByName(spread(rows.where(task.isin(shares["crowded"]))))
+    return found.select(*(F.col(name if name in key else f"_latest.{name}") for name in rows.columns), *([F.col("_n").alias(count)] if count else []))

@@ -74,6 +74,22 @@ def test_more_segments_make_more_tasks(spark, monkeypatch, job):
     assert plan.count("Exchange") == 2
 
 
+@pytest.mark.parametrize("job", [segments.latest_segment_versions, segments.trusted_segments, segments.stopover_flights])
+def test_rows_are_sent_once_unless_a_key_repeats_very_often(spark, monkeypatch, job):
+    """Made-up segments: twenty numbers, then one of them and a missing carrier forty times more."""
+    rows = [{"op_carrier_fl_num": str(n), "dest_city_name": city} for n in range(20) for city in "BC"]
+    often = [{"op_carrier_fl_num": "3", "arr_delay": float(n)} for n in range(40)] + [{"op_unique_carrier": None, "arr_delay": float(n)} for n in range(40)]
+    monkeypatch.setattr(versions, "ROWS_PER_TASK", 20)
+    hot = landed(spark, *rows, *often)
+    found = rows_of_spark(job(hot))
+    monkeypatch.setattr(versions, "ROWS_PER_TASK", 1000)
+    once = job(hot)
+    assert once._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert_same_bag(found, rows_of_spark(once))
+    if job is segments.trusted_segments:
+        assert {row["num_landed_rows"] for row in once.collect()} == {1, 41}
+
+
 def test_only_spaces_or_decimals_make_no_key(spark):
     """Values are told to be empty without being cleaned; both ways must agree."""
     rows = landed(spark, *({"op_carrier_fl_num": value} for value in (None, "", " ", "   ", ".0", "  .5", " 7  .0", "7 ", "\t")))
